@@ -176,18 +176,24 @@ def insert_categories(batch: DataFrame, max_chars: int = 100) -> DataFrame:
     """
     local = (F.when(F.col("name").isNull(), "not_null")
              .when(F.char_length("name") > max_chars, "too_long"))
-    state = batch.select("category_id", "parent_id", ci_ai("name").alias("_v"),
-                         local.alias("reason"))
-    state = state.withColumn("status", F.when(F.col("reason").isNotNull(), F.lit("R"))).checkpoint()
+    rows = batch.select("category_id", "parent_id", ci_ai("name").alias("_v"),
+                        local.alias("reason"))
+    # Resolve each name to an integer group once, so the rounds join on longs only.
+    groups = (rows.filter(F.col("_v").isNotNull()).groupBy("_v")
+              .agg(F.min("category_id").alias("_grp")))
+    state = (rows.join(groups, "_v", "left")
+             .select("category_id", "parent_id", "_grp", "reason",
+                     F.when(F.col("reason").isNotNull(), F.lit("R")).alias("status"))
+             .checkpoint())
     while not state.filter(F.col("status").isNull()).isEmpty():
         open_rows = state.filter(F.col("status").isNull())
-        first_open = open_rows.groupBy("_v").agg(F.min("category_id").alias("_open_min"))
-        first_taken = (state.filter(F.col("status") == "A").groupBy("_v")
+        first_open = open_rows.groupBy("_grp").agg(F.min("category_id").alias("_open_min"))
+        first_taken = (state.filter(F.col("status") == "A").groupBy("_grp")
                        .agg(F.min("category_id").alias("_taken_min")))
         parent = state.select(F.col("category_id").alias("parent_id"),
                               F.col("status").alias("_pstatus"),
                               F.lit(True).alias("_pexists"))
-        df = (state.join(first_open, "_v", "left").join(first_taken, "_v", "left")
+        df = (state.join(first_open, "_grp", "left").join(first_taken, "_grp", "left")
               .join(parent, "parent_id", "left"))
         me = F.col("category_id")
         undecided = F.col("status").isNull()
@@ -206,7 +212,7 @@ def insert_categories(batch: DataFrame, max_chars: int = 100) -> DataFrame:
                       .when(name_taken, F.lit("unique"))
                       .when(parent_ok, F.lit(None).cast("string"))
                       .when(parent_bad, F.lit("foreign_key")))
-        state = df.select("category_id", "parent_id", "_v", new_reason.alias("reason"),
+        state = df.select("category_id", "parent_id", "_grp", new_reason.alias("reason"),
                           new_status.alias("status")).checkpoint()
     return state.select("category_id", (F.col("status") == "A").alias("accepted"), "reason")
 

@@ -1,0 +1,7 @@
+"""Reference SQL (DuckDB dialect) stating what several jobs return.
+
+Each statement runs over views named after the tables and is used by the tests
+to check the Spark jobs on small inputs.
+"""
+
+REFERENCE_SQL: dict[str, str] = {}
