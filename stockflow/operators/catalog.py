@@ -104,12 +104,14 @@ def match_categories(products: DataFrame, keywords: DataFrame, categories: DataF
     lengths = sorted(r[0] for r in phrases.select("words").distinct().collect())
     text = F.concat_ws(" ", F.col("name"), F.coalesce(F.col("description"), F.lit("")))
     prod = products.select("product_id", normalized_words(text).alias("_w"))
+    def gram_of_length(n: int):
+        return lambda i: F.array_join(F.slice(F.col("_w"), i, n), " ")
+
     grams = []
     for n in lengths:
         starts = F.sequence(F.lit(1), F.size("_w") - n + 1)
-        grams.append(F.when(F.size("_w") >= n, F.transform(
-            starts, lambda i, n=n: F.array_join(F.slice(F.col("_w"), i, n), " ")))
-            .otherwise(F.array().cast("array<string>")))
+        grams.append(F.when(F.size("_w") >= n, F.transform(starts, gram_of_length(n)))
+                     .otherwise(F.array().cast("array<string>")))
     if grams:
         exploded = prod.select("product_id", F.explode(F.array_distinct(F.flatten(F.array(*grams))))
                                .alias("phrase"))

@@ -47,3 +47,44 @@ def purge_deleted_roles(spark: SparkSession, source_dir: str, out_dir: str | Non
     store(roles, f"{out}/staff_roles")
     store(grants, f"{out}/role_permissions")
     return outcomes
+
+
+# --- reference SQL (DuckDB) --------------------------------------------------------------
+
+USER_PERMISSIONS_SQL = """WITH per_role AS (
+  SELECT g.role_id, string_agg(p.permission_name, ', ' ORDER BY p.permission_id) AS permissions
+  FROM role_permissions g JOIN permissions p USING (permission_id) GROUP BY g.role_id)
+SELECT u.user_id, u.usermail, r.role_name, pr.permissions
+FROM users u JOIN staff_roles r ON r.role_id = u.user_roleid
+JOIN per_role pr ON pr.role_id = r.role_id"""
+
+ACTIVE_USERS_SQL = """SELECT user_id, usermail, user_roleid FROM users
+WHERE coalesce(is_active, true) AND NOT coalesce(is_deleted, false)"""
+
+USERS_WITHOUT_PERMISSIONS_SQL = """SELECT * FROM (
+  SELECT user_id, user_roleid,
+         CASE WHEN user_roleid IS NULL THEN 'no_role'
+              WHEN user_roleid NOT IN (SELECT role_id FROM staff_roles) THEN 'unknown_role'
+              WHEN user_roleid NOT IN (SELECT role_id FROM role_permissions) THEN 'no_grant'
+         END AS reason
+  FROM users) WHERE reason IS NOT NULL"""
+
+UNAUTHORIZED_ACTIONS_SQL = """WITH holders AS (
+  SELECT DISTINCT u.user_id, p.permission_name FROM users u
+  JOIN role_permissions g ON g.role_id = u.user_roleid
+  JOIN permissions p USING (permission_id))
+SELECT DISTINCT 'movement' AS action, movement_id AS action_id, created_by FROM stock_movements m
+WHERE NOT EXISTS (SELECT 1 FROM holders h WHERE h.user_id = m.created_by
+                  AND h.permission_name = 'ledger_post')
+UNION ALL
+SELECT DISTINCT 'transfer', transfer_id, created_by FROM stock_transfers t
+WHERE NOT EXISTS (SELECT 1 FROM holders h WHERE h.user_id = t.created_by
+                  AND h.permission_name = 'transfer_run')"""
+
+PURGE_DELETED_ROLES_SQL = """SELECT r.role_id,
+       CASE WHEN r.role_id IN (SELECT user_roleid FROM users WHERE user_roleid IS NOT NULL)
+            THEN 'blocked' ELSE 'deleted' END AS outcome,
+       CASE WHEN r.role_id IN (SELECT user_roleid FROM users WHERE user_roleid IS NOT NULL) THEN 0
+            ELSE (SELECT COUNT(*) FROM role_permissions g WHERE g.role_id = r.role_id) END::BIGINT
+         AS grants_removed
+FROM (SELECT DISTINCT role_id FROM staff_roles WHERE is_delete) r"""

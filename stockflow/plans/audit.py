@@ -42,3 +42,21 @@ def audit_as_of(spark: SparkSession, source_dir: str, table_name: str = "product
 
 def audit_activity_by_user(spark: SparkSession, source_dir: str) -> DataFrame:
     return audit.audit_activity_by_user(Tables(spark, source_dir)["audit_log"])
+
+
+# --- reference SQL (DuckDB) --------------------------------------------------------------
+
+AUDIT_AS_OF_SQL = """WITH e AS (
+  SELECT DISTINCT * FROM audit_log
+  WHERE table_name = 'products' AND action_timestamp <= TIMESTAMP '2026-01-01 00:00:00'
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY record_id
+                               ORDER BY action_timestamp DESC, audit_id DESC) AS k
+  FROM e)
+SELECT record_id, audit_id, action_timestamp, new_values AS image
+FROM ranked WHERE k = 1 AND upper(action_type) <> 'DELETE'"""
+
+AUDIT_ACTIVITY_BY_USER_SQL = """SELECT CAST(action_timestamp AS DATE) AS day, user_id, table_name,
+       upper(action_type) AS action, COUNT(*)::BIGINT AS entries
+FROM (SELECT DISTINCT * FROM audit_log WHERE action_timestamp IS NOT NULL)
+GROUP BY ALL"""

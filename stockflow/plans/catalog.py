@@ -61,3 +61,66 @@ def touch_products(before: DataFrame, after: DataFrame, now: str = "2026-07-01 0
                    ) -> DataFrame:
     """``updated_at`` of every product after an edit from ``before`` to ``after``."""
     return catalog.touch_updated_at(before, after, F.lit(now).cast("timestamp_ntz"))
+
+
+# --- reference SQL (DuckDB) --------------------------------------------------------------
+
+CATEGORY_TREE_SQL = """WITH RECURSIVE t(category_id, root_id, depth, path) AS (
+  SELECT category_id, category_id, 0, [category_id] FROM categories WHERE parent_id IS NULL
+  UNION ALL
+  SELECT c.category_id, t.root_id, t.depth + 1, list_append(t.path, c.category_id)
+  FROM categories c JOIN t ON c.parent_id = t.category_id WHERE c.category_id <> c.parent_id)
+SELECT c.category_id, t.root_id, CAST(t.depth AS INTEGER) AS depth, t.path
+FROM categories c LEFT JOIN t USING (category_id)"""
+
+CATEGORY_ROLLUP_SQL = f"""WITH tree AS ({CATEGORY_TREE_SQL}),
+reached AS (SELECT * FROM tree WHERE root_id IS NOT NULL),
+units AS (SELECT product_id, SUM(quantity) AS u FROM stock_levels GROUP BY product_id),
+belongs AS (SELECT p.product_id, unnest(r.path) AS ancestor
+            FROM products p JOIN reached r ON r.category_id = p.category_id),
+per AS (SELECT b.ancestor, COUNT(DISTINCT b.product_id) AS products, SUM(un.u) AS units
+        FROM belongs b LEFT JOIN units un USING (product_id) GROUP BY b.ancestor)
+SELECT r.category_id, coalesce(per.products, 0)::BIGINT AS products,
+       coalesce(per.units, 0)::BIGINT AS units
+FROM reached r LEFT JOIN per ON per.ancestor = r.category_id"""
+
+PURGE_DELETED_CATEGORIES_SQL = """WITH doomed AS (
+  SELECT DISTINCT category_id,
+         category_id IN (SELECT category_id FROM category_keywords WHERE category_id IS NOT NULL)
+           AS used
+  FROM categories WHERE is_delete)
+SELECT d.category_id, CASE WHEN d.used THEN 'blocked' ELSE 'deleted' END AS outcome,
+       CASE WHEN d.used THEN 0 ELSE (SELECT COUNT(*) FROM products p
+                                     WHERE p.category_id = d.category_id) END::BIGINT
+         AS products_cleared,
+       CASE WHEN d.used THEN 0 ELSE (SELECT COUNT(*) FROM categories c
+                                     WHERE c.parent_id = d.category_id) END::BIGINT
+         AS children_cleared
+FROM doomed d"""
+
+MATCH_CATEGORIES_SQL = """WITH kw AS (
+  SELECT DISTINCT k.category_id,
+         regexp_extract_all(lower(replace(trim(k.keyword), 'İ', 'i')), '[\\p{L}\\p{Nd}]+') AS w
+  FROM category_keywords k JOIN categories c ON c.category_id = k.category_id
+  WHERE k.keyword IS NOT NULL AND NOT coalesce(c.is_delete, false)
+), phrases AS (
+  SELECT DISTINCT category_id, array_to_string(w, ' ') AS phrase, len(w) AS n FROM kw
+  WHERE len(w) >= 1
+), pw AS (
+  SELECT product_id,
+         regexp_extract_all(lower(replace(name || ' ' || coalesce(description, ''), 'İ', 'i')),
+                            '[\\p{L}\\p{Nd}]+') AS w
+  FROM products
+), grams AS (
+  SELECT DISTINCT pw.product_id, array_to_string(pw.w[i : i + n.n - 1], ' ') AS phrase
+  FROM pw, (SELECT DISTINCT n FROM phrases) n, range(1, len(pw.w) - n.n + 2) r(i)
+), scores AS (
+  SELECT g.product_id, ph.category_id, COUNT(DISTINCT ph.phrase) AS score
+  FROM grams g JOIN phrases ph USING (phrase) GROUP BY g.product_id, ph.category_id
+), best AS (
+  SELECT product_id, category_id, score,
+         row_number() OVER (PARTITION BY product_id ORDER BY score DESC, category_id) AS k
+  FROM scores)
+SELECT p.product_id, b.category_id AS matched_category_id,
+       CAST(b.score AS INTEGER) AS matched_keywords
+FROM products p LEFT JOIN best b ON b.product_id = p.product_id AND b.k = 1"""

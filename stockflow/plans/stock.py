@@ -338,3 +338,261 @@ def approx_distinct_products(spark: SparkSession, source_dir: str) -> DataFrame:
 def approx_quantity_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     t = Tables(spark, source_dir)
     return reports.approx_quantity_quantiles(_valid(t))
+
+
+# --- reference SQL (DuckDB) --------------------------------------------------------------
+# Valid movements: every rule of ``ingest_movements``, type and status in their
+# declared spelling, one row per movement_id.
+VALID_MOVEMENTS_CTE = """
+m_norm AS (
+  SELECT *, lower(strip_accents(movement_type)) AS t_norm,
+         lower(strip_accents(movement_status)) AS s_norm
+  FROM stock_movements
+), valid AS (
+  SELECT DISTINCT movement_id, product_id, warehouse_id, quantity, unit_price,
+         t_norm AS movement_type, s_norm AS movement_status, movement_date, reference_id, notes,
+         created_by
+  FROM m_norm
+  WHERE movement_id IS NOT NULL AND product_id IS NOT NULL AND warehouse_id IS NOT NULL
+    AND quantity IS NOT NULL AND unit_price IS NOT NULL AND movement_type IS NOT NULL
+    AND movement_status IS NOT NULL AND created_by IS NOT NULL AND quantity > 0
+    AND t_norm IN ('purchase', 'sale', 'return', 'adjustment', 'transfer_in', 'transfer_out')
+    AND s_norm IN ('pending', 'completed', 'cancelled')
+    AND (reference_id IS NULL OR length(reference_id) <= 100)
+    AND product_id IN (SELECT product_id FROM products)
+    AND warehouse_id IN (SELECT warehouse_id FROM warehouses)
+    AND created_by IN (SELECT user_id FROM users)
+), signed AS (
+  SELECT *, CASE WHEN movement_type IN ('purchase', 'return', 'transfer_in') THEN quantity::BIGINT
+                 WHEN movement_type IN ('sale', 'adjustment', 'transfer_out') THEN -quantity::BIGINT
+                 ELSE 0 END AS delta,
+         row_number() OVER (PARTITION BY product_id, warehouse_id ORDER BY movement_id) AS rn
+  FROM valid
+)"""
+
+INGEST_MOVEMENTS_SQL = f"WITH {VALID_MOVEMENTS_CTE} SELECT * FROM valid"
+
+REBUILD_STOCK_LEVELS_SQL = f"""WITH {VALID_MOVEMENTS_CTE}
+SELECT product_id, warehouse_id,
+       CAST(SUM(CASE WHEN rn = 1 THEN quantity ELSE delta END) AS BIGINT) AS quantity
+FROM signed GROUP BY product_id, warehouse_id"""
+
+COMPLETED_STOCK_LEVELS_SQL = f"""WITH {VALID_MOVEMENTS_CTE}, done AS (
+  SELECT *, row_number() OVER (PARTITION BY product_id, warehouse_id ORDER BY movement_id) AS rn2
+  FROM signed WHERE movement_status = 'completed')
+SELECT product_id, warehouse_id,
+       CAST(SUM(CASE WHEN rn2 = 1 THEN quantity ELSE delta END) AS BIGINT) AS quantity
+FROM done GROUP BY product_id, warehouse_id"""
+
+RUNNING_BALANCE_SQL = f"""WITH {VALID_MOVEMENTS_CTE}, r AS (
+  SELECT *, SUM(CASE WHEN rn = 1 THEN quantity ELSE delta END) OVER (
+           PARTITION BY product_id, warehouse_id ORDER BY movement_id
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS after_sum
+  FROM signed)
+SELECT movement_id, product_id, warehouse_id,
+       CAST(CASE WHEN rn = 1 THEN NULL ELSE after_sum - delta END AS BIGINT) AS balance_before,
+       CAST(after_sum AS BIGINT) AS balance_after
+FROM r"""
+
+FIRST_OVERDRAFT_SQL = f"""WITH {VALID_MOVEMENTS_CTE}, r AS (
+  SELECT s.*, o.quantity AS opening,
+         SUM(CASE WHEN o.quantity IS NULL AND rn = 1 THEN s.quantity ELSE delta END) OVER (
+           PARTITION BY s.product_id, s.warehouse_id ORDER BY movement_id
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS after_sum
+  FROM signed s LEFT JOIN stock_levels o USING (product_id, warehouse_id)
+), b AS (
+  SELECT *, CASE WHEN opening IS NULL AND rn = 1 THEN NULL
+                 ELSE coalesce(opening, 0) + after_sum - delta END AS balance_before
+  FROM r
+), over AS (
+  SELECT *, row_number() OVER (PARTITION BY product_id, warehouse_id ORDER BY movement_id) AS k
+  FROM b WHERE movement_type IN ('sale', 'adjustment', 'transfer_out')
+    AND balance_before IS NOT NULL AND balance_before < quantity)
+SELECT product_id, warehouse_id, movement_id, quantity, CAST(balance_before AS BIGINT) AS balance_before
+FROM over WHERE k = 1"""
+
+RECONCILE_STOCK_SQL = f"""WITH {VALID_MOVEMENTS_CTE}, l AS (
+  SELECT product_id, warehouse_id, CAST(SUM(delta) AS BIGINT) AS ledger_quantity
+  FROM signed GROUP BY product_id, warehouse_id)
+SELECT coalesce(s.product_id, l.product_id) AS product_id,
+       coalesce(s.warehouse_id, l.warehouse_id) AS warehouse_id,
+       s.quantity AS stored_quantity, l.ledger_quantity,
+       CAST(coalesce(l.ledger_quantity, 0) - coalesce(s.quantity, 0) AS BIGINT) AS difference
+FROM stock_levels s FULL OUTER JOIN l
+  ON s.product_id = l.product_id AND s.warehouse_id = l.warehouse_id
+WHERE s.quantity IS DISTINCT FROM l.ledger_quantity"""
+
+STOCK_AS_OF_SQL = f"""WITH {VALID_MOVEMENTS_CTE}, used AS (
+  SELECT *, row_number() OVER (PARTITION BY product_id, warehouse_id ORDER BY movement_id) AS rn2
+  FROM signed WHERE movement_date IS NOT NULL AND movement_date < TIMESTAMP '2025-10-01 00:00:00'
+), sums AS (
+  SELECT product_id, warehouse_id, SUM(delta) AS sd,
+         SUM(CASE WHEN rn2 = 1 THEN quantity ELSE delta END) AS sf
+  FROM used GROUP BY product_id, warehouse_id)
+SELECT coalesce(o.product_id, s.product_id) AS product_id,
+       coalesce(o.warehouse_id, s.warehouse_id) AS warehouse_id,
+       CAST(CASE WHEN o.quantity IS NULL THEN s.sf ELSE o.quantity + coalesce(s.sd, 0) END AS BIGINT)
+         AS quantity
+FROM stock_levels o FULL OUTER JOIN sums s
+  ON o.product_id = s.product_id AND o.warehouse_id = s.warehouse_id"""
+
+BACKDATED_MOVEMENTS_SQL = f"""WITH {VALID_MOVEMENTS_CTE}, r AS (
+  SELECT movement_id, product_id, warehouse_id, movement_date,
+         max(movement_date) OVER (PARTITION BY product_id, warehouse_id ORDER BY movement_id
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_earlier_date
+  FROM valid)
+SELECT * FROM r WHERE movement_date < max_earlier_date"""
+
+REFRESH_STOCK_LEVELS_SQL = f"""WITH {VALID_MOVEMENTS_CTE}, sums AS (
+  SELECT product_id, warehouse_id, SUM(delta) AS sd,
+         SUM(CASE WHEN rn = 1 THEN quantity ELSE delta END) AS sf
+  FROM signed GROUP BY product_id, warehouse_id)
+SELECT coalesce(o.product_id, s.product_id) AS product_id,
+       coalesce(o.warehouse_id, s.warehouse_id) AS warehouse_id,
+       CAST(CASE WHEN s.sd IS NULL THEN o.quantity WHEN o.quantity IS NULL THEN s.sf
+                 ELSE o.quantity + s.sd END AS BIGINT) AS quantity,
+       CASE WHEN s.sd IS NULL THEN o.last_updated ELSE TIMESTAMP '2026-07-01 00:00:00' END
+         AS last_updated
+FROM stock_levels o FULL OUTER JOIN sums s
+  ON o.product_id = s.product_id AND o.warehouse_id = s.warehouse_id"""
+
+
+def _guarded_posting_sql(strict: bool) -> str:
+    start = "coalesce(o.quantity, 0)" if strict else "o.quantity"
+    return f"""WITH RECURSIVE {VALID_MOVEMENTS_CTE}, v AS (
+  SELECT movement_id, product_id, warehouse_id, movement_type, quantity, rn,
+         CASE WHEN movement_type IN ('sale', 'adjustment', 'transfer_out') THEN -1
+              WHEN movement_type IN ('purchase', 'return', 'transfer_in') THEN 1 ELSE 0 END AS sgn
+  FROM signed
+), r AS (
+  SELECT v.movement_id, v.product_id, v.warehouse_id, v.movement_type, v.quantity, v.rn, v.sgn,
+         CAST({start} AS BIGINT) AS balance_before
+  FROM v LEFT JOIN stock_levels o USING (product_id, warehouse_id) WHERE v.rn = 1
+  UNION ALL
+  SELECT v.movement_id, v.product_id, v.warehouse_id, v.movement_type, v.quantity, v.rn, v.sgn,
+         CAST(CASE WHEN r.sgn < 0 AND r.balance_before IS NOT NULL AND r.balance_before < r.quantity
+                   THEN r.balance_before
+                   WHEN r.balance_before IS NULL THEN r.quantity
+                   ELSE r.balance_before + r.sgn * r.quantity END AS BIGINT)
+  FROM r JOIN v ON v.product_id = r.product_id AND v.warehouse_id = r.warehouse_id
+   AND v.rn = r.rn + 1
+)
+SELECT movement_id, product_id, warehouse_id, movement_type, quantity,
+       NOT (sgn < 0 AND balance_before IS NOT NULL AND balance_before < quantity) AS accepted,
+       balance_before,
+       CAST(CASE WHEN sgn < 0 AND balance_before IS NOT NULL AND balance_before < quantity
+                 THEN balance_before WHEN balance_before IS NULL THEN quantity
+                 ELSE balance_before + sgn * quantity END AS BIGINT) AS balance_after
+FROM r"""
+
+
+POST_MOVEMENTS_SQL = _guarded_posting_sql(strict=False)
+POST_MOVEMENTS_STRICT_SQL = _guarded_posting_sql(strict=True)
+
+REFUSAL_SUMMARY_SQL = f"""WITH p AS ({POST_MOVEMENTS_SQL})
+SELECT warehouse_id, movement_type, COUNT(*)::BIGINT AS refused,
+       SUM(quantity)::BIGINT AS refused_units
+FROM p WHERE NOT accepted GROUP BY warehouse_id, movement_type"""
+
+BALANCE_LOOKUP_SQL = """SELECT t.transfer_id, t.product_id, t.from_warehouse_id, t.quantity,
+       s.quantity AS current_qty
+FROM stock_transfers t LEFT JOIN stock_levels s
+  ON s.product_id = t.product_id AND s.warehouse_id = t.from_warehouse_id"""
+
+VALID_PENDING_TRANSFERS_CTE = """pending_transfers AS (
+  SELECT * FROM stock_transfers
+  WHERE transfer_id IS NOT NULL AND product_id IS NOT NULL AND from_warehouse_id IS NOT NULL
+    AND to_warehouse_id IS NOT NULL AND quantity IS NOT NULL AND transfer_status IS NOT NULL
+    AND created_by IS NOT NULL AND quantity > 0
+    AND lower(strip_accents(transfer_status)) = 'pending'
+    AND product_id IN (SELECT product_id FROM products)
+    AND from_warehouse_id IN (SELECT warehouse_id FROM warehouses)
+    AND to_warehouse_id IN (SELECT warehouse_id FROM warehouses)
+    AND created_by IN (SELECT user_id FROM users))"""
+
+TRANSFER_LEGS_SQL = f"""WITH {VALID_PENDING_TRANSFERS_CTE}
+SELECT transfer_id, 1 AS leg, product_id, from_warehouse_id AS warehouse_id, quantity,
+       'transfer_out' AS movement_type, CAST(0 AS DECIMAL(10,2)) AS unit_price,
+       'completed' AS movement_status, TIMESTAMP '2026-07-01 00:00:00' AS movement_date,
+       'TR-' || CAST(transfer_id AS VARCHAR) AS reference_id, created_by
+FROM pending_transfers
+UNION ALL
+SELECT transfer_id, 2, product_id, to_warehouse_id, quantity, 'transfer_in',
+       CAST(0 AS DECIMAL(10,2)), 'completed', TIMESTAMP '2026-07-01 00:00:00',
+       'TR-' || CAST(transfer_id AS VARCHAR), created_by
+FROM pending_transfers"""
+
+CURRENT_STOCK_SQL = """SELECT s.product_id, p.sku, p.name AS product_name, s.warehouse_id,
+       w.name AS warehouse_name, s.quantity AS current_quantity, p.reorder_level,
+       CASE WHEN s.quantity <= p.reorder_level THEN 'LOW' ELSE 'OK' END AS stock_status
+FROM stock_levels s JOIN products p USING (product_id) JOIN warehouses w USING (warehouse_id)"""
+
+LOW_STOCK_ALERTS_SQL = """SELECT s.product_id, p.name AS product_name, s.warehouse_id,
+       w.name AS warehouse_name, s.quantity AS current_quantity, p.reorder_level, p.unit_price
+FROM stock_levels s JOIN products p USING (product_id) JOIN warehouses w USING (warehouse_id)
+WHERE s.quantity <= p.reorder_level"""
+
+FIND_TRANSFERS_SQL = """SELECT t.transfer_id, t.product_id, t.from_warehouse_id,
+       f.name AS from_warehouse_name, t.to_warehouse_id, d.name AS to_warehouse_name,
+       t.quantity, t.transfer_status, t.transfer_date
+FROM stock_transfers t
+LEFT JOIN warehouses f ON f.warehouse_id = t.from_warehouse_id
+LEFT JOIN warehouses d ON d.warehouse_id = t.to_warehouse_id
+WHERE lower(strip_accents(t.transfer_status)) IN ('pending', 'in_transit')"""
+
+FIND_MOVEMENTS_SQL = """SELECT DISTINCT movement_id, product_id, warehouse_id, quantity, unit_price,
+       movement_type, movement_status, movement_date, reference_id, created_by
+FROM stock_movements
+WHERE product_id = 7 AND warehouse_id = 3 AND lower(movement_type) = 'sale'
+  AND movement_date >= TIMESTAMP '2025-03-01 00:00:00'
+  AND movement_date < TIMESTAMP '2025-04-01 00:00:00'"""
+
+FIND_PRODUCTS_SQL = """SELECT p.product_id, p.sku, p.name, p.unit_price, p.category_id,
+       c.name AS category_name, p.brand_id
+FROM products p LEFT JOIN categories c ON c.category_id = p.category_id
+WHERE p.unit_price BETWEEN 100.00 AND 500.00 AND p.brand_id = 17"""
+
+WAREHOUSE_STOCK_VALUE_SQL = """WITH used AS (
+  SELECT s.warehouse_id, s.quantity, s.quantity * p.unit_price AS v
+  FROM stock_levels s JOIN products p USING (product_id) WHERE s.quantity > 0)
+SELECT w.warehouse_id, w.name AS warehouse_name, COUNT(u.quantity)::BIGINT AS stocked_keys,
+       coalesce(SUM(u.quantity), 0)::BIGINT AS units,
+       CAST(coalesce(SUM(u.v), 0) AS DECIMAL(38,2)) AS stock_value
+FROM warehouses w LEFT JOIN used u USING (warehouse_id)
+GROUP BY w.warehouse_id, w.name"""
+
+TRANSFER_BACKLOG_SQL = """SELECT from_warehouse_id, to_warehouse_id,
+       lower(strip_accents(transfer_status)) AS status, COUNT(*)::BIGINT AS transfers,
+       SUM(quantity)::BIGINT AS units, min(transfer_date) AS oldest
+FROM stock_transfers
+WHERE lower(strip_accents(transfer_status)) IN ('pending', 'in_transit') AND quantity > 0
+  AND from_warehouse_id IS NOT NULL AND to_warehouse_id IS NOT NULL
+GROUP BY ALL"""
+
+MOVEMENT_DAILY_SUMMARY_SQL = f"""WITH {VALID_MOVEMENTS_CTE}
+SELECT CAST(movement_date AS DATE) AS day, warehouse_id, movement_type, movement_status,
+       COUNT(*)::BIGINT AS movements, SUM(quantity)::BIGINT AS units,
+       CAST(SUM(quantity * unit_price) AS DECIMAL(38,2)) AS value
+FROM valid WHERE movement_date IS NOT NULL GROUP BY ALL"""
+
+TOP_MOVING_PRODUCTS_SQL = f"""WITH {VALID_MOVEMENTS_CTE}, sold AS (
+  SELECT product_id, SUM(quantity)::BIGINT AS units_sold FROM valid
+  WHERE movement_type = 'sale' AND movement_status = 'completed' GROUP BY product_id)
+SELECT CAST(row_number() OVER (ORDER BY units_sold DESC, product_id) AS INTEGER) AS rank,
+       product_id, units_sold
+FROM sold ORDER BY units_sold DESC, product_id LIMIT 20"""
+
+DEAD_STOCK_SQL = f"""WITH {VALID_MOVEMENTS_CTE}, sales AS (
+  SELECT product_id, warehouse_id, max(movement_date) AS last_sale FROM valid
+  WHERE movement_type = 'sale' AND movement_date IS NOT NULL
+    AND movement_date < TIMESTAMP '2026-07-01 00:00:00'
+  GROUP BY product_id, warehouse_id)
+SELECT s.product_id, s.warehouse_id, s.quantity, x.last_sale
+FROM stock_levels s LEFT JOIN sales x USING (product_id, warehouse_id)
+WHERE s.quantity > 0
+  AND (x.last_sale IS NULL OR x.last_sale < TIMESTAMP '2026-07-01 00:00:00' - INTERVAL 90 DAY)"""
+
+NEVER_STOCKED_PRODUCTS_SQL = f"""WITH {VALID_MOVEMENTS_CTE}
+SELECT product_id, sku, name FROM products
+WHERE product_id NOT IN (SELECT product_id FROM stock_levels)
+  AND product_id NOT IN (SELECT product_id FROM valid)"""
