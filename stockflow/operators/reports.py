@@ -198,11 +198,23 @@ def never_stocked_products(products: DataFrame, levels: DataFrame, valid: DataFr
             .select("product_id", "sku", "name"))
 
 
-def approx_distinct_products(valid: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct products per warehouse and calendar month (HyperLogLog++)."""
-    return (valid.filter(F.col("movement_date").isNotNull())
-            .groupBy("warehouse_id", F.trunc(F.to_date("movement_date"), "month").alias("month"))
-            .agg(F.approx_count_distinct("product_id", rsd).alias("products_moved")))
+def approx_distinct_products(valid: DataFrame, rsd: float | None = None) -> DataFrame:
+    """Distinct products moved per warehouse and calendar month.
+
+    By default the count is exact and computed in two aggregation stages: the
+    (warehouse, month, product) triples are de-duplicated with map-side combine,
+    then counted, so only one row per triple crosses the network. With ``rsd`` a
+    HyperLogLog++ sketch estimates instead; it keeps memory per group fixed but
+    on small groups its error can exceed a few percent.
+    """
+    dated = (valid.filter(F.col("movement_date").isNotNull())
+             .select("warehouse_id",
+                     F.trunc(F.to_date("movement_date"), "month").alias("month"), "product_id"))
+    if rsd is not None:
+        return dated.groupBy("warehouse_id", "month").agg(
+            F.approx_count_distinct("product_id", rsd).alias("products_moved"))
+    return (dated.distinct()
+            .groupBy("warehouse_id", "month").agg(F.count("*").alias("products_moved")))
 
 
 def approx_quantity_quantiles(valid: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -197,12 +197,16 @@ def post_stream(movements: DataFrame, products: DataFrame, warehouses: DataFrame
 def low_stock_alerts_of(verdicts: DataFrame, products: DataFrame, warehouses: DataFrame
                         ) -> DataFrame:
     """An alert per accepted movement leaving its key at or below the reorder level."""
-    acc = verdicts.filter(F.col("accepted")).select("movement_id", *KEY,
-                                                    F.col("balance_after").alias("quantity"))
-    alerts = reports.low_stock(acc, products, warehouses)
-    return alerts.join(acc.select("movement_id", *KEY), KEY).select(
-        "movement_id", "product_id", "product_name", "warehouse_id", "warehouse_name",
-        "current_quantity", "reorder_level", "unit_price")
+    p = products.select("product_id", F.col("name").alias("product_name"), "reorder_level",
+                        "unit_price")
+    w = warehouses.select("warehouse_id", F.col("name").alias("warehouse_name"))
+    return (verdicts.filter(F.col("accepted"))
+            .select("movement_id", *KEY, F.col("balance_after").alias("current_quantity"))
+            .join(p, "product_id")
+            .filter(F.col("current_quantity") <= F.col("reorder_level"))
+            .join(w, "warehouse_id")
+            .select("movement_id", "product_id", "product_name", "warehouse_id",
+                    "warehouse_name", "current_quantity", "reorder_level", "unit_price"))
 
 
 # --- movements and transfers on shared balances ---------------------------------------------
