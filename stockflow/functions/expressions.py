@@ -27,17 +27,23 @@ def ci_ai(c: str | Column) -> Column:
 
 
 def ci_ai_in(c: str | Column, values: Iterable[str]) -> Column:
-    """True when the value equals one of ``values`` ignoring case and accents; NULL for NULL."""
-    return ci_ai(c).isin(list(values))
+    """True when the value equals one of ``values`` ignoring case and accents; NULL for NULL.
+
+    Values already in a declared spelling take a plain hash-set lookup; only the
+    others pay for the collation comparison. The result is the same either way.
+    """
+    values = list(values)
+    return F.when(_col(c).isin(values), F.lit(True)).otherwise(ci_ai(c).isin(values))
 
 
 def canonical_value(c: str | Column, values: Iterable[str]) -> Column:
     """The declared spelling of a value-list entry, or NULL when it matches none."""
+    values = list(values)
     col = ci_ai(c)
-    out = None
+    slow = None
     for v in values:
-        out = F.when(col == v, F.lit(v)) if out is None else out.when(col == v, F.lit(v))
-    return out
+        slow = F.when(col == v, F.lit(v)) if slow is None else slow.when(col == v, F.lit(v))
+    return F.when(_col(c).isin(values), _col(c)).otherwise(slow)
 
 
 def is_inbound(movement_type: str | Column) -> Column:

@@ -55,8 +55,12 @@ def ingest_movements(spark: SparkSession, source_dir: str, out_dir: str | None =
                                         t["users"]).persist()
     try:
         store(ledger.rejected_movements(checked).dropDuplicates(), f"{out}/quarantine")
+        # Range partitioning by id keeps each write task on a contiguous id span, and
+        # ids follow insertion time, so a task writes one or two month folders rather
+        # than one file per month each; the de-duplication reuses that partitioning.
         accepted = (checked.filter(F.col("reject_reason").isNull())
-                    .select(*STOCK_MOVEMENTS.column_names).dropDuplicates(["movement_id"])
+                    .select(*STOCK_MOVEMENTS.column_names)
+                    .repartitionByRange("movement_id").dropDuplicates(["movement_id"])
                     .withColumn("month", F.trunc(F.to_date("movement_date"), "month")))
         store(accepted, f"{out}/ledger", ["month"])
     finally:

@@ -19,6 +19,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -134,29 +135,35 @@ _KEY_STATE = T.StructType([T.StructField("balance", T.LongType())])
 
 
 def _post_key(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(chunks)).sort_values("movement_id")
+    parts = list(chunks)
+    rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+    ids = rows["movement_id"].to_numpy()
+    order = np.argsort(ids, kind="stable")
     if state.exists:
         (balance,) = state.get
     else:
         opening = rows["opening"].dropna()
         balance = int(opening.iloc[0]) if len(opening) else None
-    out = {n: [] for n in VERDICT_SCHEMA.fieldNames()}
-    for mid, mtype, q, sign in zip(rows["movement_id"], rows["movement_type"], rows["quantity"],
-                                   rows["sign"]):
-        q = int(q)
-        before = balance
+    quantities = rows["quantity"].to_numpy()[order].tolist()
+    signs = rows["sign"].to_numpy()[order].tolist()
+    before, after, accepted = [], [], []
+    for q, sign in zip(quantities, signs):
+        before.append(balance)
         if sign < 0 and balance is not None and balance < q:
-            ok = False
+            accepted.append(False)
         else:
-            ok = True
-            balance = q if balance is None else balance + int(sign) * q
-        out["movement_id"].append(int(mid)); out["product_id"].append(key[0])
-        out["warehouse_id"].append(key[1]); out["movement_type"].append(mtype)
-        out["quantity"].append(q); out["accepted"].append(ok)
-        out["balance_before"].append(before); out["balance_after"].append(balance)
+            accepted.append(True)
+            balance = q if balance is None else balance + sign * q
+        after.append(balance)
     if balance is not None:
         state.update((balance,))
-    yield pd.DataFrame(out).astype({"balance_before": "Int64", "balance_after": "Int64"})
+    n = len(quantities)
+    yield pd.DataFrame({
+        "movement_id": ids[order], "product_id": np.full(n, key[0]),
+        "warehouse_id": np.full(n, key[1]),
+        "movement_type": rows["movement_type"].to_numpy()[order], "quantity": quantities,
+        "accepted": accepted, "balance_before": pd.array(before, dtype="Int64"),
+        "balance_after": pd.array(after, dtype="Int64")})
 
 
 def verdict_stream(movements: DataFrame, products: DataFrame, warehouses: DataFrame,
