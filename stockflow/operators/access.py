@@ -149,3 +149,25 @@ def register_users(batch: DataFrame, roles: DataFrame) -> DataFrame:
     reason = F.coalesce(F.col("_early"),
                         F.when(F.col("user_id") != F.col("_winner"), F.lit("unique")))
     return out.select("user_id", reason.isNull().alias("accepted"), reason.alias("reason"))
+
+
+def customer_authorities(customers: DataFrame, roles: DataFrame, authorities: DataFrame
+                         ) -> DataFrame:
+    """Each customer's role and its read, write, update and delete flags.
+
+    A NULL flag counts as its declared default: read true, the others false.
+    Roles and authority sets are per role, so they are joined to each other
+    first and the result joined onto customers once.
+    """
+    flags = authorities.select(
+        "roleauthority_id",
+        F.coalesce(F.col("authority_read"), F.lit(True)).alias("can_read"),
+        F.coalesce(F.col("authority_write"), F.lit(False)).alias("can_write"),
+        F.coalesce(F.col("authority_update"), F.lit(False)).alias("can_update"),
+        F.coalesce(F.col("authority_delete"), F.lit(False)).alias("can_delete"))
+    per_role = roles.select("role_id", "role_name", "roleauthority_id").join(
+        flags, "roleauthority_id")
+    return (customers.select("customer_id", "customer_mail", "role_id")
+            .join(per_role, "role_id")
+            .select("customer_id", "customer_mail", "role_name", "can_read", "can_write",
+                    "can_update", "can_delete"))
