@@ -167,7 +167,9 @@ def keyed_scan(df: DataFrame, keys: list[str], order: str, value: str, how: str,
     inner = Window.partitionBy(*keys, "_bucket").orderBy(order).rowsBetween(
         Window.unboundedPreceding, -1)
     local = bucketed.withColumn("_local", agg(value).over(inner))
-    totals = bucketed.groupBy(*keys, "_bucket").agg(agg(value).alias("_total"))
+    # Totals come from the windowed rows, which are already clustered by (key, bucket):
+    # no further shuffle, and the input is scanned once for both branches.
+    totals = local.groupBy(*keys, "_bucket").agg(agg(value).alias("_total"))
     outer = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*keys, "_bucket", agg("_total").over(outer).alias("_offset"))
     joined = local.join(offsets, [*keys, "_bucket"], "inner")
@@ -191,7 +193,9 @@ def running_balance(valid: DataFrame, opening: DataFrame | None = None,
     inner = Window.partitionBy(*KEY, "_bucket").orderBy("movement_id").rowsBetween(
         Window.unboundedPreceding, -1)
     local = df.withColumn("_local", F.sum("_delta").over(inner))
-    totals = df.groupBy(*KEY, "_bucket").agg(
+    # Totals come from the windowed rows, which are already clustered by (key, bucket):
+    # no further shuffle, and the input is scanned once for both branches.
+    totals = local.groupBy(*KEY, "_bucket").agg(
         F.sum("_delta").alias("_total"), _first_row_fix().alias("_bfix"),
         F.min("movement_id").alias("_bmin"))
     by_key = Window.partitionBy(*KEY).orderBy("_bucket")

@@ -159,9 +159,10 @@ def post_movements(valid: DataFrame, opening: DataFrame, strict: bool = False) -
     Returns ``POSTED_SCHEMA`` rows: one ``movement`` verdict per distinct movement
     and one ``balance`` row per key holding a balance afterwards (untouched
     opening keys and zero balances included). ``valid`` may still hold re-sent
-    copies; they are skipped.
+    copies and ``opening`` repeated keys; the fold keeps the first of each, so
+    neither needs a de-duplication shuffle of its own.
     """
-    rows = _opening_rows(opening.dropDuplicates(KEY)).unionByName(_movement_rows(valid))
+    rows = _opening_rows(opening).unionByName(_movement_rows(valid))
     return _fold(rows, KEY, strict)
 
 
@@ -172,14 +173,14 @@ def post_then_transfer(valid: DataFrame, opening: DataFrame, transfers: DataFram
     everything a transfer reads or writes in one task; no distributed transaction
     is needed. Returns movement, transfer and final balance rows.
     """
-    rows = (_opening_rows(opening.dropDuplicates(KEY)).unionByName(_movement_rows(valid))
+    rows = (_opening_rows(opening).unionByName(_movement_rows(valid))
             .unionByName(_transfer_rows(transfers)))
     return _fold(rows, ["product_id"], False)
 
 
 def apply_transfers(levels: DataFrame, transfers: DataFrame) -> DataFrame:
     """Apply transfers in id order onto given balances (one per key, NULL-free)."""
-    rows = _opening_rows(levels.dropDuplicates(KEY)).unionByName(_transfer_rows(transfers))
+    rows = _opening_rows(levels).unionByName(_transfer_rows(transfers))
     return _fold(rows, ["product_id"], False)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.operators import catalog
-from stockflow.plans.common import Tables, job_dir, store
+from stockflow.plans.common import Tables, job_dir, spread, store
 
 
 def category_tree(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -24,7 +24,8 @@ def match_categories(spark: SparkSession, source_dir: str, out_dir: str | None =
     """Assign each product its best keyword category; write products with the match."""
     t = Tables(spark, source_dir)
     out = job_dir(spark, "match_categories", source_dir, out_dir)
-    matches = store(catalog.match_categories(t["products"], t["category_keywords"],
+    # Word n-grams multiply each product row; spread the products across cores first.
+    matches = store(catalog.match_categories(spread(t["products"]), t["category_keywords"],
                                              t["categories"]), f"{out}/matches")
     store(t["products"].join(matches.select("product_id", "matched_category_id"), "product_id",
                              "left"), f"{out}/products")
