@@ -9,9 +9,11 @@ double-counts rows. Re-sent movements are dropped with streaming
 de-duplication on ``movement_id`` (its state lives in the state store).
 Balances never expire, so there is no watermark: late rows always apply.
 
-Stateful posting uses ``applyInPandasWithState`` keyed by (product, warehouse)
-or by product; within a micro-batch a group's rows are sorted by id before the
-fold, so delivering the table in id order reproduces the batch results.
+Stateful posting uses ``applyInPandasWithState`` over hash buckets of the
+(product, warehouse) key, each bucket holding a map of its keys' balances, or
+keyed by product when transfers couple warehouses; within a micro-batch a key's
+rows are sorted by id before the fold, so delivering the table in id order
+reproduces the batch results.
 """
 
 from __future__ import annotations
@@ -131,23 +133,34 @@ VERDICT_SCHEMA = T.StructType([
     T.StructField("quantity", T.IntegerType()), T.StructField("accepted", T.BooleanType()),
     T.StructField("balance_before", T.LongType()), T.StructField("balance_after", T.LongType()),
 ])
-_KEY_STATE = T.StructType([T.StructField("balance", T.LongType())])
+_BUCKET_STATE = T.StructType([T.StructField("balances", T.StringType())])
 
+# Keys are grouped into this many hash buckets per stream; each bucket keeps a map of
+# its keys' balances, so a micro-batch costs one state call per touched bucket
+# rather than one per key.
+DEFAULT_STATE_BUCKETS = 256
 
-def _post_key(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+
+def _post_bucket(bucket, chunks: Iterator[pd.DataFrame], state: GroupState
+                 ) -> Iterator[pd.DataFrame]:
     parts = list(chunks)
     rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+    balances: dict[str, int] = json.loads(state.get[0]) if state.exists else {}
+    pids = rows["product_id"].to_numpy()
+    wids = rows["warehouse_id"].to_numpy()
     ids = rows["movement_id"].to_numpy()
-    order = np.argsort(ids, kind="stable")
-    if state.exists:
-        (balance,) = state.get
-    else:
-        opening = rows["opening"].dropna()
-        balance = int(opening.iloc[0]) if len(opening) else None
+    order = np.lexsort((ids, wids, pids))
+    pids, wids, ids = pids[order], wids[order], ids[order]
     quantities = rows["quantity"].to_numpy()[order].tolist()
     signs = rows["sign"].to_numpy()[order].tolist()
+    openings = rows["opening"].to_numpy(dtype="float64", na_value=np.nan)[order].tolist()
     before, after, accepted = [], [], []
-    for q, sign in zip(quantities, signs):
+    for p, w, q, sign, opening in zip(pids.tolist(), wids.tolist(), quantities, signs,
+                                      openings):
+        key = f"{p}:{w}"
+        balance = balances.get(key)
+        if balance is None and opening == opening:  # opening is not NaN
+            balance = int(opening)
         before.append(balance)
         if sign < 0 and balance is not None and balance < q:
             accepted.append(False)
@@ -155,29 +168,34 @@ def _post_key(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterato
             accepted.append(True)
             balance = q if balance is None else balance + sign * q
         after.append(balance)
-    if balance is not None:
-        state.update((balance,))
-    n = len(quantities)
+        if balance is not None:
+            balances[key] = balance
+    state.update((json.dumps(balances),))
     yield pd.DataFrame({
-        "movement_id": ids[order], "product_id": np.full(n, key[0]),
-        "warehouse_id": np.full(n, key[1]),
+        "movement_id": ids, "product_id": pids, "warehouse_id": wids,
         "movement_type": rows["movement_type"].to_numpy()[order], "quantity": quantities,
         "accepted": accepted, "balance_before": pd.array(before, dtype="Int64"),
         "balance_after": pd.array(after, dtype="Int64")})
 
 
 def verdict_stream(movements: DataFrame, products: DataFrame, warehouses: DataFrame,
-                   users: DataFrame, opening: DataFrame) -> DataFrame:
-    """Accept or refuse each arriving valid movement against its key's live balance."""
+                   users: DataFrame, opening: DataFrame,
+                   buckets: int = DEFAULT_STATE_BUCKETS) -> DataFrame:
+    """Accept or refuse each arriving valid movement against its key's live balance.
+
+    Within a micro-batch a key's rows apply in id order; a key's first row ever
+    starts from its opening balance (or none).
+    """
     valid = _accepted_stream(movements, products, warehouses, users)
     sign = (F.when(F.col("movement_type").isin("purchase", "return", "transfer_in"), 1)
             .when(F.col("movement_type").isin("sale", "adjustment", "transfer_out"), -1)
             .otherwise(0))
     open_q = opening.dropDuplicates(KEY).select(*KEY, F.col("quantity").alias("opening"))
     rows = (valid.select("movement_id", *KEY, "movement_type", "quantity", sign.alias("sign"))
-            .join(open_q, KEY, "left"))
-    return rows.groupBy(*KEY).applyInPandasWithState(
-        _post_key, VERDICT_SCHEMA, _KEY_STATE, "append", GroupStateTimeout.NoTimeout)
+            .join(open_q, KEY, "left")
+            .withColumn("_bucket", F.pmod(F.xxhash64(*KEY), F.lit(buckets))))
+    return rows.groupBy("_bucket").applyInPandasWithState(
+        _post_bucket, VERDICT_SCHEMA, _BUCKET_STATE, "append", GroupStateTimeout.NoTimeout)
 
 
 def post_stream(movements: DataFrame, products: DataFrame, warehouses: DataFrame,
