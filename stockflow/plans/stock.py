@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from stockflow.operators import ledger, posting, reports
 from stockflow.operators.audit import assign_ids
+from stockflow.operators.mutations import update_where
 from stockflow.plans.common import Tables, job_dir, store
 from stockflow.schemas import STOCK_MOVEMENTS
 
@@ -236,10 +237,8 @@ def process_transfers(spark: SparkSession, source_dir: str, now: str = "2026-07-
                           "quantity", "movement_type", "unit_price", "movement_status",
                           "movement_date", "reference_id", "created_by"), f"{out}/new_movements")
     applied = verdicts.select("transfer_id", F.col("accepted").alias("_ok"))
-    updated = (t["stock_transfers"].join(applied, "transfer_id", "left")
-               .withColumn("transfer_status", F.when(F.coalesce(F.col("_ok"), F.lit(False)), F.lit("completed"))
-                           .otherwise(F.col("transfer_status")))
-               .drop("_ok"))
+    updated = update_where(t["stock_transfers"].join(applied, "transfer_id", "left"),
+                           F.col("_ok"), {"transfer_status": F.lit("completed")}).drop("_ok")
     store(updated, f"{out}/stock_transfers")
     return verdicts.select(
         "transfer_id", "product_id", "from_warehouse_id", "to_warehouse_id", "quantity",

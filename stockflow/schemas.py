@@ -28,6 +28,9 @@ TRANSFER_STATUSES = ("pending", "in_transit", "completed", "cancelled")
 INBOUND_TYPES = ("purchase", "return", "transfer_in")
 OUTBOUND_TYPES = ("sale", "adjustment", "transfer_out")
 
+# Marker for a timestamp column whose default is the time of the insert.
+NOW = "now"
+
 # Free-text columns hold at most this many UTF-8 bytes.
 TEXT_MAX_BYTES = 65535
 
@@ -53,6 +56,8 @@ class TableSpec:
     unique: tuple[str, ...] = ()
     foreign_keys: tuple[ForeignKey, ...] = ()
     json_columns: tuple[str, ...] = ()
+    # Declared defaults of columns an insert may omit; NOW stands for the insert time.
+    defaults: dict[str, object] = field(default_factory=dict)
 
     @property
     def schema(self) -> T.StructType:
@@ -88,6 +93,7 @@ STOCK_MOVEMENTS = TableSpec(
     positive=("quantity",),
     foreign_keys=(_fk("product_id", "products"), _fk("warehouse_id", "warehouses"),
                   _fk("created_by", "users", "user_id")),
+    defaults={"unit_price": "0.00", "movement_status": "completed", "movement_date": NOW},
 )
 
 STOCK_TRANSFERS = TableSpec(
@@ -106,6 +112,7 @@ STOCK_TRANSFERS = TableSpec(
                   _fk("from_warehouse_id", "warehouses", "warehouse_id"),
                   _fk("to_warehouse_id", "warehouses", "warehouse_id"),
                   _fk("created_by", "users", "user_id")),
+    defaults={"transfer_status": "pending", "transfer_date": NOW},
 )
 
 STOCK_LEVELS = TableSpec(
@@ -114,6 +121,7 @@ STOCK_LEVELS = TableSpec(
     key=("product_id", "warehouse_id"),
     not_null=("quantity",),
     foreign_keys=(_fk("product_id", "products"), _fk("warehouse_id", "warehouses")),
+    defaults={"quantity": 0, "last_updated": NOW},
 )
 
 PRODUCTS = TableSpec(
@@ -127,6 +135,7 @@ PRODUCTS = TableSpec(
     text_columns=("description",),
     unique=("sku",),
     foreign_keys=(_fk("category_id", "categories"),),
+    defaults={"unit_price": "0.00", "reorder_level": 5, "created_at": NOW, "updated_at": NOW},
 )
 
 WAREHOUSES = TableSpec(
@@ -135,6 +144,7 @@ WAREHOUSES = TableSpec(
     key=("warehouse_id",),
     not_null=("name", "location"),
     max_chars={"name": 100, "location": 200},
+    defaults={"created_at": NOW, "updated_at": NOW},
 )
 
 CATEGORIES = TableSpec(
@@ -147,6 +157,7 @@ CATEGORIES = TableSpec(
     text_columns=("description",),
     unique=("name",),
     foreign_keys=(_fk("parent_id", "categories", "category_id"),),
+    defaults={"is_delete": False, "created_at": NOW, "updated_at": NOW},
 )
 
 CATEGORY_KEYWORDS = TableSpec(
@@ -169,6 +180,7 @@ USERS = TableSpec(
     min_chars={"userpassword": 8},
     unique=("usermail",),
     foreign_keys=(_fk("user_roleid", "staff_roles", "role_id"),),
+    defaults={"user_roleid": 1, "is_active": True, "is_deleted": False, "created_at": NOW, "updated_at": NOW},
 )
 
 STAFF_ROLES = TableSpec(
@@ -180,6 +192,7 @@ STAFF_ROLES = TableSpec(
     max_chars={"role_name": 50},
     text_columns=("role_description",),
     unique=("role_name",),
+    defaults={"is_active": True, "is_delete": False, "created_at": NOW, "updated_at": NOW},
 )
 
 PERMISSIONS = TableSpec(
@@ -209,6 +222,7 @@ AUDIT_LOG = TableSpec(
     text_columns=("old_values", "new_values"),
     foreign_keys=(_fk("user_id", "users"),),
     json_columns=("old_values", "new_values"),
+    defaults={"action_timestamp": NOW},
 )
 
 TABLES: dict[str, TableSpec] = {

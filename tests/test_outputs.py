@@ -60,3 +60,25 @@ def test_ingest_quarantines_every_invalid_row_once(spark, scratch):
             == raw.select("movement_id").distinct().count())
     assert {r.reason for r in quarantine.select("reason").distinct().collect()} <= {
         "not_null", "check", "enum", "too_long", "foreign_key"}
+
+
+def test_apply_defaults_fills_only_omitted_columns(spark):
+    from stockflow.operators.mutations import apply_defaults
+    from stockflow.schemas import USERS
+    # Made-up users for the test; the password is a placeholder, not a credential.
+    batch = spark.createDataFrame(
+        [(1, "a@shop.test", "xxxxxxxx", "A", "1", None)],
+        "user_id long, usermail string, userpassword string, user_fullname string, "
+        "user_phone string, is_active boolean")
+    row = apply_defaults(batch, USERS, F.lit("2026-07-01 00:00:00")).first()
+    assert row.user_roleid == 1 and row.is_deleted is False and row.is_active is None
+    assert str(row.created_at) == "2026-07-01 00:00:00" and row.user_address is None
+
+
+def test_update_where_leaves_unmatched_and_null_rows(spark):
+    from stockflow.operators.mutations import update_where
+    df = spark.createDataFrame([(1, True, "pending"), (2, False, "pending"), (3, None, "x")],
+                               "id long, ok boolean, status string")
+    got = {r.id: r.status for r in update_where(df, F.col("ok"),
+                                                {"status": F.lit("completed")}).collect()}
+    assert got == {1: "completed", 2: "pending", 3: "x"}
