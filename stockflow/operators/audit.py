@@ -76,6 +76,10 @@ def audit_field_diffs(audit_log: DataFrame) -> DataFrame:
     A NULL image counts as an empty object; an entry with a non-null image that is
     not one well-formed JSON object is skipped. Strings come unquoted, other
     values as compact JSON text; absent fields and JSON null give NULL.
+
+    After one de-duplication of re-sent entries everything is row-local: the union
+    of both images' keys is exploded and each side's value looked up, so no
+    per-field shuffle or join is needed.
     """
     entries = audit_log.select("audit_id", "old_values", "new_values").dropDuplicates()
     ok = ((F.col("old_values").isNull() | (json_kind("old_values") == JSON_OBJECT))
@@ -83,18 +87,21 @@ def audit_field_diffs(audit_log: DataFrame) -> DataFrame:
     empty = F.create_map().cast("map<string,string>")
     parsed = entries.filter(ok).select(
         "audit_id",
-        F.coalesce(F.from_json("old_values", "map<string,string>"), empty).alias("_o"),
-        F.coalesce(F.from_json("new_values", "map<string,string>"), empty).alias("_n"))
-    # A repeated key inside one image keeps its last value, as JSON parsers do.
-    def fields(side: str, name: str) -> DataFrame:
-        return (parsed.select("audit_id", F.posexplode(F.map_entries(side)).alias("_pos", "_e"))
-                .groupBy("audit_id", F.col("_e.key").alias("field"))
-                .agg(F.max_by(F.col("_e.value"), F.col("_pos")).alias(name)))
-    old = fields("_o", "old_value")
-    new = fields("_n", "new_value")
-    return (old.join(new, ["audit_id", "field"], "full_outer")
-            .filter(~F.col("old_value").eqNullSafe(F.col("new_value")))
-            .select("audit_id", "field", "old_value", "new_value"))
+        F.map_entries(F.coalesce(F.from_json("old_values", "map<string,string>"), empty))
+        .alias("_o"),
+        F.map_entries(F.coalesce(F.from_json("new_values", "map<string,string>"), empty))
+        .alias("_n"))
+    fields = F.array_distinct(F.concat(F.col("_o.key"), F.col("_n.key")))
+    exploded = parsed.select("audit_id", "_o", "_n", F.explode(fields).alias("field"))
+
+    def last_value(side: str) -> Column:
+        # A key repeated inside one image keeps its last value, as JSON parsers do.
+        hits = F.filter(F.col(side), lambda e: e["key"] == F.col("field"))
+        return F.try_element_at(hits, F.lit(-1))["value"]
+
+    return (exploded.select("audit_id", "field", last_value("_o").alias("old_value"),
+                            last_value("_n").alias("new_value"))
+            .filter(~F.col("old_value").eqNullSafe(F.col("new_value"))))
 
 
 def audit_as_of(audit_log: DataFrame, table_name: str, as_of: Column) -> DataFrame:
