@@ -44,78 +44,107 @@ POSTED_SCHEMA = T.StructType([
 _OPENING, _MOVEMENT, _TRANSFER = 0, 1, 2
 
 
+_ARROW_OUT = pa.schema([
+    ("kind", pa.string()), ("id", pa.int64()), ("product_id", pa.int64()),
+    ("warehouse_id", pa.int64()), ("to_warehouse_id", pa.int64()),
+    ("movement_type", pa.string()), ("quantity", pa.int64()), ("accepted", pa.bool_()),
+    ("balance_before", pa.int64()), ("balance_after", pa.int64())])
+
+
 def _fold_rows(batches, strict: bool):
-    names = [f.name for f in POSTED_SCHEMA.fields]
-    arrow_schema = pa.schema([
-        ("kind", pa.string()), ("id", pa.int64()), ("product_id", pa.int64()),
-        ("warehouse_id", pa.int64()), ("to_warehouse_id", pa.int64()),
-        ("movement_type", pa.string()), ("quantity", pa.int64()), ("accepted", pa.bool_()),
-        ("balance_before", pa.int64()), ("balance_after", pa.int64())])
+    """Fold sorted rows batch by batch, carrying the current product's balances.
+
+    The Python loop only decides verdicts and balances; the columns that pass
+    through (ids, keys, type, quantity) are taken from the input batch with one
+    Arrow filter, so per-row work stays small.
+    """
     product = None
     balances: dict[int, int] = {}
     touched: set[int] = set()
-    last = None
+    last_phase = last_w = last_seq = None
+    flushed_p, flushed_w, flushed_b, flushed_t = [], [], [], []
 
-    def flush(out):
+    def flush():
         for w, b in balances.items():
-            out["kind"].append("balance"); out["id"].append(None)
-            out["product_id"].append(product); out["warehouse_id"].append(w)
-            out["to_warehouse_id"].append(None); out["movement_type"].append(None)
-            out["quantity"].append(None); out["accepted"].append(w in touched)
-            out["balance_before"].append(None); out["balance_after"].append(b)
+            flushed_p.append(product)
+            flushed_w.append(w)
+            flushed_b.append(b)
+            flushed_t.append(w in touched)
+
+    def balance_batch():
+        n = len(flushed_p)
+        none = pa.nulls(n, pa.int64())
+        out = pa.RecordBatch.from_arrays([
+            pa.array(["balance"] * n, pa.string()), none, pa.array(flushed_p, pa.int64()),
+            pa.array(flushed_w, pa.int64()), none, pa.nulls(n, pa.string()), none,
+            pa.array(flushed_t, pa.bool_()), none, pa.array(flushed_b, pa.int64())],
+            schema=_ARROW_OUT)
+        flushed_p.clear(); flushed_w.clear(); flushed_b.clear(); flushed_t.clear()
+        return out
 
     for batch in batches:
-        out = {n: [] for n in names}
-        cols = batch.to_pydict()
-        for phase, p, w, to_w, seq, q, sign, mtype in zip(
-                cols["_phase"], cols["product_id"], cols["warehouse_id"],
-                cols["to_warehouse_id"], cols["_seq"], cols["quantity"], cols["_sign"],
-                cols["movement_type"]):
+        keep, accepted, before, after = [], [], [], []
+        keep_append, acc_append = keep.append, accepted.append
+        before_append, after_append = before.append, after.append
+        for phase, p, w, to_w, seq, q, sign in zip(
+                batch.column("_phase").to_pylist(), batch.column("product_id").to_pylist(),
+                batch.column("warehouse_id").to_pylist(),
+                batch.column("to_warehouse_id").to_pylist(), batch.column("_seq").to_pylist(),
+                batch.column("quantity").to_pylist(), batch.column("_sign").to_pylist()):
             if p != product:
                 if product is not None:
-                    flush(out)
-                product, balances, touched, last = p, {}, set(), None
-            ident = (phase, w, seq)
-            if phase != _OPENING and ident == last:
-                continue  # a re-sent copy of the row just folded
-            last = ident
+                    flush()
+                product, balances, touched = p, {}, set()
+                last_phase = last_w = last_seq = None
             if phase == _OPENING:
                 balances.setdefault(w, q)
+                keep_append(False)
+                continue
+            if seq == last_seq and w == last_w and phase == last_phase:
+                keep_append(False)  # a re-sent copy of the row just folded
                 continue
+            last_phase, last_w, last_seq = phase, w, seq
+            keep_append(True)
             if phase == _MOVEMENT:
                 b = balances.get(w)
                 if b is None and strict:
                     b = 0
+                before_append(b)
                 if sign < 0 and b is not None and b < q:
-                    ok, after = False, b
+                    acc_append(False)
+                    after_append(b)
                 else:
-                    ok = True
-                    after = q if b is None else b + sign * q
-                    balances[w] = after
+                    b = q if b is None else b + sign * q
+                    balances[w] = b
                     touched.add(w)
-                out["kind"].append("movement"); out["id"].append(seq)
-                out["product_id"].append(p); out["warehouse_id"].append(w)
-                out["to_warehouse_id"].append(None); out["movement_type"].append(mtype)
-                out["quantity"].append(q); out["accepted"].append(ok)
-                out["balance_before"].append(b); out["balance_after"].append(after)
+                    acc_append(True)
+                    after_append(b)
             else:
                 src = balances.get(w)
-                ok = not (src is not None and src < q)
-                if ok:
+                before_append(src)
+                after_append(None)
+                if src is not None and src < q:
+                    acc_append(False)
+                else:
+                    acc_append(True)
                     balances[w] = q if src is None else src - q
                     dst = balances.get(to_w)
                     balances[to_w] = q if dst is None else dst + q
                     touched.update((w, to_w))
-                out["kind"].append("transfer"); out["id"].append(seq)
-                out["product_id"].append(p); out["warehouse_id"].append(w)
-                out["to_warehouse_id"].append(to_w); out["movement_type"].append(None)
-                out["quantity"].append(q); out["accepted"].append(ok)
-                out["balance_before"].append(src); out["balance_after"].append(None)
-        yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
+        if accepted:
+            sel = batch.filter(pa.array(keep, pa.bool_()))
+            kind = pa.array(["movement" if ph == _MOVEMENT else "transfer"
+                             for ph in sel.column("_phase").to_pylist()], pa.string())
+            yield pa.RecordBatch.from_arrays([
+                kind, sel.column("_seq"), sel.column("product_id"), sel.column("warehouse_id"),
+                sel.column("to_warehouse_id"), sel.column("movement_type"),
+                sel.column("quantity"), pa.array(accepted, pa.bool_()),
+                pa.array(before, pa.int64()), pa.array(after, pa.int64())], schema=_ARROW_OUT)
+        if flushed_p:
+            yield balance_batch()
     if product is not None:
-        out = {n: [] for n in names}
-        flush(out)
-        yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
+        flush()
+        yield balance_batch()
 
 
 def _opening_rows(opening: DataFrame) -> DataFrame:
