@@ -195,16 +195,22 @@ def post_movements(valid: DataFrame, opening: DataFrame, strict: bool = False) -
     return _fold(rows, KEY, strict)
 
 
+def final_balances(posted: DataFrame) -> DataFrame:
+    """The balance rows of a fold's output, as (product_id, warehouse_id, quantity)."""
+    return posted.filter(F.col("kind") == "balance").select(
+        *KEY, F.col("balance_after").alias("quantity"))
+
+
 def post_then_transfer(valid: DataFrame, opening: DataFrame, transfers: DataFrame) -> DataFrame:
     """Post movements, then apply transfers in id order against the resulting balances.
 
-    Both legs of a transfer touch the same product, so one shuffle by product puts
-    everything a transfer reads or writes in one task; no distributed transaction
-    is needed. Returns movement, transfer and final balance rows.
+    Movements fold per (product, warehouse) key, the finest grain the guard
+    allows; only the resulting balances (one row per key) and the transfers are
+    then shuffled by product, because both legs of a transfer touch the same
+    product and so one task holds everything a transfer reads or writes. Returns
+    the transfer verdicts and final balance rows.
     """
-    rows = (_opening_rows(opening).unionByName(_movement_rows(valid))
-            .unionByName(_transfer_rows(transfers)))
-    return _fold(rows, ["product_id"], False)
+    return apply_transfers(final_balances(post_movements(valid, opening)), transfers)
 
 
 def apply_transfers(levels: DataFrame, transfers: DataFrame) -> DataFrame:

@@ -196,9 +196,7 @@ def _after_transfers(t: Tables) -> DataFrame:
                                       _valid_pending_transfers(t))
 
 
-def _final_balances(posted: DataFrame) -> DataFrame:
-    return posted.filter(F.col("kind") == "balance").select(
-        *KEY, F.col("balance_after").alias("quantity"))
+_final_balances = posting.final_balances
 
 
 def transfer_legs(spark: SparkSession, source_dir: str, now: str = "2026-07-01 00:00:00"
@@ -218,7 +216,10 @@ def process_transfers(spark: SparkSession, source_dir: str, now: str = "2026-07-
     """
     t = Tables(spark, source_dir)
     out = job_dir(spark, "process_transfers", source_dir, out_dir)
-    posted = store(_after_transfers(t), f"{out}/posted")
+    moved = store(posting.post_movements(_valid(t, dedupe=False), t["stock_levels"]),
+                  f"{out}/posted_movements")
+    posted = store(posting.apply_transfers(_final_balances(moved), _valid_pending_transfers(t)),
+                   f"{out}/posted")
     verdicts = (posted.filter(F.col("kind") == "transfer")
                 .select(F.col("id").alias("transfer_id"), "product_id",
                         F.col("warehouse_id").alias("from_warehouse_id"), "to_warehouse_id",
