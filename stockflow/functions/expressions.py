@@ -56,6 +56,12 @@ def is_outbound(movement_type: str | Column) -> Column:
     return _col(movement_type).isin(list(OUTBOUND_TYPES))
 
 
+def movement_sign(movement_type: str | Column = "movement_type") -> Column:
+    """1 for inbound types, -1 for outbound ones, 0 otherwise."""
+    return (F.when(is_inbound(movement_type), F.lit(1))
+            .when(is_outbound(movement_type), F.lit(-1)).otherwise(F.lit(0)))
+
+
 def signed_quantity(movement_type: str | Column = "movement_type",
                     quantity: str | Column = "quantity") -> Column:
     """+quantity for inbound types, -quantity for outbound ones, 0 otherwise, as a long."""

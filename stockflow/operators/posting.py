@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stockflow.functions.expressions import ci_ai, is_inbound, is_outbound
+from stockflow.functions.expressions import ci_ai, movement_sign
 
 KEY = ["product_id", "warehouse_id"]
 
@@ -156,12 +156,11 @@ def _opening_rows(opening: DataFrame) -> DataFrame:
 
 
 def _movement_rows(valid: DataFrame) -> DataFrame:
-    sign = F.when(is_inbound("movement_type"), 1).when(is_outbound("movement_type"), -1).otherwise(0)
     return valid.select(
         F.lit(_MOVEMENT).alias("_phase"), "product_id", "warehouse_id",
         F.lit(None).cast("bigint").alias("to_warehouse_id"),
         F.col("movement_id").alias("_seq"), F.col("quantity").cast("bigint"),
-        sign.alias("_sign"), "movement_type")
+        movement_sign().alias("_sign"), "movement_type")
 
 
 def _transfer_rows(transfers: DataFrame) -> DataFrame:

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from stockflow.functions.expressions import movement_sign
 from stockflow.operators import ledger, posting, reports
 from stockflow.schemas import STOCK_MOVEMENTS, STOCK_TRANSFERS, TableSpec
 
@@ -187,9 +188,7 @@ def verdict_stream(movements: DataFrame, products: DataFrame, warehouses: DataFr
     starts from its opening balance (or none).
     """
     valid = _accepted_stream(movements, products, warehouses, users)
-    sign = (F.when(F.col("movement_type").isin("purchase", "return", "transfer_in"), 1)
-            .when(F.col("movement_type").isin("sale", "adjustment", "transfer_out"), -1)
-            .otherwise(0))
+    sign = movement_sign()
     open_q = opening.dropDuplicates(KEY).select(*KEY, F.col("quantity").alias("opening"))
     rows = (valid.select("movement_id", *KEY, "movement_type", "quantity", sign.alias("sign"))
             .join(open_q, KEY, "left")
@@ -293,9 +292,7 @@ def transfer_verdict_stream(movements: DataFrame, transfers: DataFrame, products
     transfers (by id).
     """
     valid = _accepted_stream(movements, products, warehouses, users)
-    sign = (F.when(F.col("movement_type").isin("purchase", "return", "transfer_in"), 1)
-            .when(F.col("movement_type").isin("sale", "adjustment", "transfer_out"), -1)
-            .otherwise(0))
+    sign = movement_sign()
     open_q = opening.dropDuplicates(KEY).select(*KEY, F.col("quantity").alias("opening"))
     open_to = open_q.select("product_id", F.col("warehouse_id").alias("to_warehouse_id"),
                             F.col("opening").alias("opening_to"))
