@@ -600,3 +600,26 @@ NEVER_STOCKED_PRODUCTS_SQL = f"""WITH {VALID_MOVEMENTS_CTE}
 SELECT product_id, sku, name FROM products
 WHERE product_id NOT IN (SELECT product_id FROM stock_levels)
   AND product_id NOT IN (SELECT product_id FROM valid)"""
+
+
+def find_in_ledger(spark: SparkSession, ledger_dir: str, product_id: int | None = None,
+                   warehouse_id: int | None = None, created_by: int | None = None,
+                   movement_type: str | None = None, reference_id: str | None = None,
+                   start: str | None = None, end: str | None = None) -> DataFrame:
+    """Look up rows of the stored ledger (as written by ``ingest_movements``).
+
+    The ledger is partitioned by month of movement_date, so a date range also
+    becomes a predicate on the ``month`` partition column and only the month
+    folders it touches are listed and read.
+    """
+    from pyspark.sql import types as T
+
+    schema = T.StructType(STOCK_MOVEMENTS.schema.fields + [T.StructField("month", T.DateType())])
+    ledger_df = spark.read.schema(schema).parquet(ledger_dir)
+    if start is not None:
+        ledger_df = ledger_df.filter(
+            F.col("month") >= F.trunc(F.to_date(F.lit(start).cast("timestamp_ntz")), "month"))
+    if end is not None:
+        ledger_df = ledger_df.filter(F.col("month") <= F.to_date(F.lit(end).cast("timestamp_ntz")))
+    return reports.find_movements(ledger_df, product_id, warehouse_id, created_by, movement_type,
+                                  reference_id, start, end)

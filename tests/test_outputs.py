@@ -82,3 +82,22 @@ def test_update_where_leaves_unmatched_and_null_rows(spark):
     got = {r.id: r.status for r in update_where(df, F.col("ok"),
                                                 {"status": F.lit("completed")}).collect()}
     assert got == {1: "completed", 2: "pending", 3: "x"}
+
+
+def test_ledger_lookup_prunes_months_and_matches_the_raw_lookup(spark, scratch):
+    source = data_dir("odd")
+    stock.ingest_movements(spark, source, out_dir=scratch)
+    found = stock.find_in_ledger(spark, f"{scratch}/ledger", product_id=7, warehouse_id=3,
+                                 movement_type="sale", start="2025-03-01 00:00:00",
+                                 end="2025-04-01 00:00:00")
+    import contextlib
+    import io
+    buffer = io.StringIO()
+    with contextlib.redirect_stdout(buffer):
+        found.explain()
+    assert "PartitionFilters: [isnotnull(month" in buffer.getvalue()
+    raw = stock.find_movements(spark, source)
+    valid_ids = {r.movement_id for r in spark.read.parquet(f"{scratch}/ledger")
+                 .select("movement_id").collect()}
+    assert {r.movement_id for r in found.collect()} == {
+        r.movement_id for r in raw.collect() if r.movement_id in valid_ids}
