@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stockflow.operators import access
-from stockflow.plans.common import Tables, job_dir, store
+from stockflow.plans.common import Tables, job_dir, store, store_many
 
 
 def user_permissions(spark: SparkSession, source_dir: str, out_dir: str | None = None
@@ -43,10 +43,9 @@ def purge_deleted_roles(spark: SparkSession, source_dir: str, out_dir: str | Non
     out = job_dir(spark, "purge_deleted_roles", source_dir, out_dir)
     outcomes, roles, grants = access.purge_deleted_roles(t["staff_roles"], t["users"],
                                                         t["role_permissions"])
-    outcomes = store(outcomes, f"{out}/outcomes")
-    store(roles, f"{out}/staff_roles")
-    store(grants, f"{out}/role_permissions")
-    return outcomes
+    written, _, _ = store_many([(outcomes, f"{out}/outcomes"), (roles, f"{out}/staff_roles"),
+                                (grants, f"{out}/role_permissions")])
+    return written
 
 
 # --- reference SQL (DuckDB) --------------------------------------------------------------

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.operators import catalog
-from stockflow.plans.common import Tables, job_dir, spread, store
+from stockflow.plans.common import Tables, job_dir, spread, store, store_many
 
 
 def category_tree(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -39,10 +39,9 @@ def purge_deleted_categories(spark: SparkSession, source_dir: str, out_dir: str
     out = job_dir(spark, "purge_deleted_categories", source_dir, out_dir)
     outcomes, cats, prods = catalog.purge_deleted_categories(t["categories"], t["products"],
                                                             t["category_keywords"])
-    outcomes = store(outcomes, f"{out}/outcomes")
-    store(cats, f"{out}/categories")
-    store(prods, f"{out}/products")
-    return outcomes
+    written, _, _ = store_many([(outcomes, f"{out}/outcomes"), (cats, f"{out}/categories"),
+                                (prods, f"{out}/products")])
+    return written
 
 
 def insert_categories(spark: SparkSession, source_dir: str, out_dir: str | None = None
@@ -51,10 +50,11 @@ def insert_categories(spark: SparkSession, source_dir: str, out_dir: str | None
     t = Tables(spark, source_dir)
     out = job_dir(spark, "insert_categories", source_dir, out_dir)
     verdicts = store(catalog.insert_categories(t["categories"]), f"{out}/verdicts")
-    store(t["categories"].join(verdicts.filter(F.col("accepted")).select("category_id"),
-                               "category_id", "left_semi"), f"{out}/categories")
-    store(verdicts.filter(~F.col("accepted")).select("category_id", "reason"),
-          f"{out}/quarantine")
+    store_many([
+        (t["categories"].join(verdicts.filter(F.col("accepted")).select("category_id"),
+                              "category_id", "left_semi"), f"{out}/categories"),
+        (verdicts.filter(~F.col("accepted")).select("category_id", "reason"),
+         f"{out}/quarantine")])
     return verdicts
 
 

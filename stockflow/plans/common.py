@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stockflow.session import output_dir
@@ -57,3 +59,15 @@ def store(df: DataFrame, path: str, partition_by: list[str] | None = None) -> Da
     write_table(df, path, partition_by)
     back = df.sparkSession.read.schema(df.schema).parquet(path)
     return back.select(*df.columns)
+
+
+def store_many(outputs: list[tuple]) -> list[DataFrame]:
+    """Write independent results concurrently and return the written tables in order.
+
+    ``outputs`` holds (df, path) or (df, path, partition_by) entries. Each write is
+    its own Spark job; submitting them from separate threads lets the scheduler
+    run their tasks side by side instead of one job after another.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(outputs))) as pool:
+        futures = [pool.submit(store, *entry) for entry in outputs]
+        return [f.result() for f in futures]

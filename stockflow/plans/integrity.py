@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.operators import access, integrity
-from stockflow.plans.common import Tables, job_dir, store
+from stockflow.plans.common import Tables, job_dir, store, store_many
 from stockflow.schemas import TABLES
 from stockflow.sources.tables import load_table, write_table
 
@@ -96,9 +96,10 @@ def register_users(spark: SparkSession, source_dir: str, out_dir: str | None = N
     t = Tables(spark, source_dir)
     out = job_dir(spark, "register_users", source_dir, out_dir)
     verdicts = store(access.register_users(t["users"], t["staff_roles"]), f"{out}/verdicts")
-    store(t["users"].join(verdicts.filter(F.col("accepted")).select("user_id"), "user_id",
-                          "left_semi"), f"{out}/users")
-    store(verdicts.filter(~F.col("accepted")).select("user_id", "reason"), f"{out}/quarantine")
+    store_many([
+        (t["users"].join(verdicts.filter(F.col("accepted")).select("user_id"), "user_id",
+                         "left_semi"), f"{out}/users"),
+        (verdicts.filter(~F.col("accepted")).select("user_id", "reason"), f"{out}/quarantine")])
     return verdicts
 
 

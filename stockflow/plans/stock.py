@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from stockflow.operators import ledger, posting, reports
 from stockflow.operators.audit import assign_ids
 from stockflow.operators.mutations import update_where
-from stockflow.plans.common import Tables, job_dir, store
+from stockflow.plans.common import Tables, job_dir, store, store_many
 from stockflow.schemas import STOCK_MOVEMENTS
 
 KEY = ["product_id", "warehouse_id"]
@@ -55,7 +55,6 @@ def ingest_movements(spark: SparkSession, source_dir: str, out_dir: str | None =
     checked = ledger.validate_movements(t["stock_movements"], t["products"], t["warehouses"],
                                         t["users"]).persist()
     try:
-        store(ledger.rejected_movements(checked).dropDuplicates(), f"{out}/quarantine")
         # Range partitioning by id keeps each write task on a contiguous id span, and
         # ids follow insertion time, so a task writes one or two month folders rather
         # than one file per month each; the de-duplication reuses that partitioning.
@@ -63,7 +62,8 @@ def ingest_movements(spark: SparkSession, source_dir: str, out_dir: str | None =
                     .select(*STOCK_MOVEMENTS.column_names)
                     .repartitionByRange("movement_id").dropDuplicates(["movement_id"])
                     .withColumn("month", F.trunc(F.to_date("movement_date"), "month")))
-        store(accepted, f"{out}/ledger", ["month"])
+        store_many([(ledger.rejected_movements(checked).dropDuplicates(), f"{out}/quarantine"),
+                    (accepted, f"{out}/ledger", ["month"])])
     finally:
         checked.unpersist()
     return (spark.read.schema(STOCK_MOVEMENTS.schema).parquet(f"{out}/ledger")
@@ -157,12 +157,14 @@ def _posted_outputs(posted: DataFrame, out: str) -> DataFrame:
                 .select(F.col("id").alias("movement_id"), *KEY, "movement_type",
                         F.col("quantity").cast("int").alias("quantity"), "accepted",
                         "balance_before", "balance_after"))
-    store(verdicts, f"{out}/ledger")
-    store(verdicts.filter(~F.col("accepted")).select(
-        "movement_id", F.lit("insufficient_stock").alias("reason")), f"{out}/quarantine")
-    store(written.filter(F.col("kind") == "balance").select(
-        *KEY, F.col("balance_after").alias("quantity")), f"{out}/stock_levels")
-    return verdicts
+    ledger_out, _, _ = store_many([
+        (verdicts, f"{out}/ledger"),
+        (verdicts.filter(~F.col("accepted")).select(
+            "movement_id", F.lit("insufficient_stock").alias("reason")), f"{out}/quarantine"),
+        (written.filter(F.col("kind") == "balance").select(
+            *KEY, F.col("balance_after").alias("quantity")), f"{out}/stock_levels"),
+    ])
+    return ledger_out
 
 
 def post_movements(spark: SparkSession, source_dir: str, out_dir: str | None = None
@@ -227,20 +229,22 @@ def process_transfers(spark: SparkSession, source_dir: str, now: str = "2026-07-
                         F.when(F.col("accepted"), "completed").otherwise("pending")
                         .alias("transfer_status")))
     verdicts = store(verdicts, f"{out}/verdicts")
-    store(_final_balances(posted), f"{out}/stock_levels")
     accepted = (t["stock_transfers"].join(
         verdicts.filter(F.col("accepted")).select("transfer_id"), "transfer_id", "left_semi"))
     legs = posting.transfer_legs(accepted, _ts(now))
     top = t["stock_movements"].agg(F.max("movement_id")).first()[0] or 0
     numbered = assign_ids(legs.withColumn("_order", F.col("transfer_id") * 2 + F.col("leg")),
                           "_order", int(top), "movement_id")
-    store(numbered.select("movement_id", "transfer_id", "leg", "product_id", "warehouse_id",
-                          "quantity", "movement_type", "unit_price", "movement_status",
-                          "movement_date", "reference_id", "created_by"), f"{out}/new_movements")
+    new_movements = numbered.select(
+        "movement_id", "transfer_id", "leg", "product_id", "warehouse_id", "quantity",
+        "movement_type", "unit_price", "movement_status", "movement_date", "reference_id",
+        "created_by")
     applied = verdicts.select("transfer_id", F.col("accepted").alias("_ok"))
     updated = update_where(t["stock_transfers"].join(applied, "transfer_id", "left"),
                            F.col("_ok"), {"transfer_status": F.lit("completed")}).drop("_ok")
-    store(updated, f"{out}/stock_transfers")
+    store_many([(_final_balances(posted), f"{out}/stock_levels"),
+                (new_movements, f"{out}/new_movements"),
+                (updated, f"{out}/stock_transfers")])
     return verdicts.select(
         "transfer_id", "product_id", "from_warehouse_id", "to_warehouse_id", "quantity",
         "accepted", "transfer_status")
