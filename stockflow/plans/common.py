@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,7 +48,12 @@ class Tables:
 
 
 def job_dir(spark: SparkSession, job: str, source_dir: str, out_dir: str | None) -> str:
-    return out_dir or output_dir(spark, job, source_dir)
+    """``out_dir`` when given (reruns overwrite it), else a fresh run folder for this call.
+
+    A fresh folder per call keeps DataFrames returned by earlier calls readable:
+    they point at files a later run would otherwise replace.
+    """
+    return out_dir or f"{output_dir(spark, job, source_dir)}/run-{uuid.uuid4().hex[:12]}"
 
 
 def store(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
