@@ -2,13 +2,16 @@
 
 The stock guard is not a prefix sum: a refused row leaves the balance alone and
 so changes what every later row sees. Posting is therefore a fold in id order.
-It runs as one Spark stage: opening balances, movements and (optionally)
-transfers are unioned, hash-partitioned once (by key, or by product when
-transfers couple a product's warehouses), sorted within partitions, and folded
-by ``mapInArrow``. The fold streams Arrow batches and carries only the balances
-of the current product across batch boundaries, so no group is ever collected
-into memory and re-sent copies of a movement (adjacent after the sort) are
-skipped without a separate de-duplication shuffle.
+Each fold is one shuffle: opening balances and movements are unioned,
+hash-partitioned by (product, warehouse), sorted within partitions and folded by
+``mapInArrow``; transfers are then folded the same way per product, over the
+resulting balances only. The fold streams Arrow batches and carries only the
+balances of the current product across batch boundaries, so no group is ever
+collected into memory, and re-sent copies of a movement (adjacent after the
+sort) are skipped without a separate de-duplication shuffle.
+
+The dependency chain is sequential within a key, so one key is always folded by
+one task; keys, and products for transfers, are spread over all tasks.
 
 Rules: a key with no balance takes ``+quantity`` from its first accepted row
 whatever the type (``strict=True`` starts it at 0 instead). An outbound row
