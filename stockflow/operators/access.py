@@ -171,3 +171,25 @@ def customer_authorities(customers: DataFrame, roles: DataFrame, authorities: Da
             .join(per_role, "role_id")
             .select("customer_id", "customer_mail", "role_name", "can_read", "can_write",
                     "can_update", "can_delete"))
+
+
+def actions_by_inactive_users(movements: DataFrame, transfers: DataFrame, users: DataFrame
+                              ) -> DataFrame:
+    """Movements and transfers whose creator is inactive or soft-deleted (flag defaults apply).
+
+    The set of such users is small and per user; the actions are de-duplicated by
+    id and semi-joined to it, so the ledger is never grouped by creator.
+    """
+    flagged = users.select(
+        F.col("user_id").alias("created_by"),
+        F.coalesce(F.col("is_active"), F.lit(True)).alias("is_active"),
+        F.coalesce(F.col("is_deleted"), F.lit(False)).alias("is_deleted")).filter(
+        ~F.col("is_active") | F.col("is_deleted"))
+    mov = (movements.select(F.lit("movement").alias("action"),
+                            F.col("movement_id").alias("action_id"), "created_by")
+           .dropDuplicates(["action_id"]))
+    tr = (transfers.select(F.lit("transfer").alias("action"),
+                           F.col("transfer_id").alias("action_id"), "created_by")
+          .dropDuplicates(["action_id"]))
+    return (mov.unionByName(tr).join(flagged, "created_by")
+            .select("action", "action_id", "created_by", "is_active", "is_deleted"))

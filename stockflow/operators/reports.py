@@ -248,3 +248,19 @@ def product_stock_totals(products: DataFrame, balances: DataFrame) -> DataFrame:
 def signed_ledger_sum(valid: DataFrame) -> DataFrame:
     """Plain signed sum per key (no first-row rule)."""
     return valid.groupBy(*KEY).agg(F.sum(signed_quantity()).alias("quantity"))
+
+
+def transfer_shortfalls(pending_transfers: DataFrame, levels: DataFrame) -> DataFrame:
+    """Pending transfers whose stored source balance is below their quantity, with the gap.
+
+    Keys without a stored balance are not short (the posting rule lets a first
+    movement set the balance).
+    """
+    lv = levels.dropDuplicates(KEY).select(
+        "product_id", F.col("warehouse_id").alias("from_warehouse_id"),
+        F.col("quantity").alias("current_qty"))
+    return (pending_transfers.join(lv, ["product_id", "from_warehouse_id"])
+            .filter(F.col("current_qty") < F.col("quantity"))
+            .select("transfer_id", "product_id", "from_warehouse_id", "to_warehouse_id",
+                    "quantity", "current_qty",
+                    (F.col("quantity") - F.col("current_qty")).alias("shortfall")))

@@ -87,3 +87,22 @@ PURGE_DELETED_ROLES_SQL = """SELECT r.role_id,
             ELSE (SELECT COUNT(*) FROM role_permissions g WHERE g.role_id = r.role_id) END::BIGINT
          AS grants_removed
 FROM (SELECT DISTINCT role_id FROM staff_roles WHERE is_delete) r"""
+
+
+def actions_by_inactive_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Movements and transfers created by inactive or soft-deleted users."""
+    t = Tables(spark, source_dir)
+    return access.actions_by_inactive_users(t["stock_movements"], t["stock_transfers"],
+                                            t["users"])
+
+
+ACTIONS_BY_INACTIVE_USERS_SQL = """WITH flagged AS (
+  SELECT user_id AS created_by, coalesce(is_active, true) AS is_active,
+         coalesce(is_deleted, false) AS is_deleted
+  FROM users WHERE NOT coalesce(is_active, true) OR coalesce(is_deleted, false))
+SELECT a.action, a.action_id, a.created_by, f.is_active, f.is_deleted
+FROM (SELECT DISTINCT 'movement' AS action, movement_id AS action_id, created_by
+      FROM stock_movements
+      UNION ALL
+      SELECT DISTINCT 'transfer', transfer_id, created_by FROM stock_transfers) a
+JOIN flagged f USING (created_by)"""

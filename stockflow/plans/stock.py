@@ -627,3 +627,17 @@ def find_in_ledger(spark: SparkSession, ledger_dir: str, product_id: int | None
         ledger_df = ledger_df.filter(F.col("month") <= F.to_date(F.lit(end).cast("timestamp_ntz")))
     return reports.find_movements(ledger_df, product_id, warehouse_id, created_by, movement_type,
                                   reference_id, start, end)
+
+
+def transfer_shortfalls(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Valid pending transfers that the stored source balance cannot cover right now."""
+    t = Tables(spark, source_dir)
+    return reports.transfer_shortfalls(_valid_pending_transfers(t), t["stock_levels"])
+
+
+TRANSFER_SHORTFALLS_SQL = f"""WITH {VALID_PENDING_TRANSFERS_CTE}
+SELECT t.transfer_id, t.product_id, t.from_warehouse_id, t.to_warehouse_id, t.quantity,
+       s.quantity AS current_qty, t.quantity - s.quantity AS shortfall
+FROM pending_transfers t JOIN stock_levels s
+  ON s.product_id = t.product_id AND s.warehouse_id = t.from_warehouse_id
+WHERE s.quantity < t.quantity"""

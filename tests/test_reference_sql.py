@@ -56,6 +56,8 @@ CASES = [
     (stock.dead_stock, stock.DEAD_STOCK_SQL),
     (stock.never_stocked_products, stock.NEVER_STOCKED_PRODUCTS_SQL),
     (audit.audit_as_of, audit.AUDIT_AS_OF_SQL),
+    (stock.transfer_shortfalls, stock.TRANSFER_SHORTFALLS_SQL),
+    (access.actions_by_inactive_users, access.ACTIONS_BY_INACTIVE_USERS_SQL),
     (audit.audit_activity_by_user, audit.AUDIT_ACTIVITY_BY_USER_SQL),
     (streams.stream_ingest_movements, stock.INGEST_MOVEMENTS_SQL),
     (streams.stream_stock_levels, stock.REBUILD_STOCK_LEVELS_SQL),
