@@ -244,23 +244,31 @@ TRANSFER_VERDICT_SCHEMA = T.StructType([
 _PRODUCT_STATE = T.StructType([T.StructField("balances", T.StringType())])
 
 
-def _post_product(key, chunks: Iterator[pd.DataFrame], state: GroupState
-                  ) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(chunks)).sort_values(["phase", "id"])
-    balances: dict[int, int] = {}
-    if state.exists:
-        balances = {int(k): v for k, v in json.loads(state.get[0]).items()}
+def _post_product_bucket(bucket, chunks: Iterator[pd.DataFrame], state: GroupState
+                         ) -> Iterator[pd.DataFrame]:
+    parts = list(chunks)
+    rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+    rows = rows.sort_values(["product_id", "phase", "id"], kind="stable")
+    # State: product id (as text) -> {warehouse id (as text): balance}.
+    stored: dict[str, dict[str, int]] = json.loads(state.get[0]) if state.exists else {}
+    out = {n: [] for n in TRANSFER_VERDICT_SCHEMA.fieldNames()}
+    product, balances = None, {}
 
     def current(w, opening):
-        if w not in balances and opening is not None and not pd.isna(opening):
+        if w not in balances and opening == opening and opening is not None:  # not NaN
             balances[w] = int(opening)
         return balances.get(w)
 
-    out = {n: [] for n in TRANSFER_VERDICT_SCHEMA.fieldNames()}
-    for phase, ident, w, to_w, q, sign, open_w, open_to, creator in zip(
-            rows["phase"], rows["id"], rows["warehouse_id"], rows["to_warehouse_id"],
-            rows["quantity"], rows["sign"], rows["opening"], rows["opening_to"],
-            rows["created_by"]):
+    for p, phase, ident, w, to_w, q, sign, open_w, open_to, creator in zip(
+            rows["product_id"].tolist(), rows["phase"].tolist(), rows["id"].tolist(),
+            rows["warehouse_id"].tolist(), rows["to_warehouse_id"].tolist(),
+            rows["quantity"].tolist(), rows["sign"].tolist(), rows["opening"].tolist(),
+            rows["opening_to"].tolist(), rows["created_by"].tolist()):
+        if p != product:
+            if product is not None:
+                stored[str(product)] = {str(k): v for k, v in balances.items()}
+            product = p
+            balances = {int(k): v for k, v in stored.get(str(p), {}).items()}
         w, q = int(w), int(q)
         b = current(w, open_w)
         if phase == 0:
@@ -276,20 +284,23 @@ def _post_product(key, chunks: Iterator[pd.DataFrame], state: GroupState
                 d = current(to_w, open_to)
                 balances[to_w] = q if d is None else d + q
             out["kind"].append("transfer"); out["to_warehouse_id"].append(to_w)
-        out["id"].append(int(ident)); out["product_id"].append(key[0])
+        out["id"].append(int(ident)); out["product_id"].append(int(p))
         out["warehouse_id"].append(w); out["quantity"].append(q); out["accepted"].append(ok)
-        out["created_by"].append(None if pd.isna(creator) else int(creator))
-    state.update((json.dumps({str(k): v for k, v in balances.items()}),))
+        out["created_by"].append(None if creator != creator or creator is None else int(creator))
+    if product is not None:
+        stored[str(product)] = {str(k): v for k, v in balances.items()}
+    state.update((json.dumps(stored),))
     yield pd.DataFrame(out).astype({"to_warehouse_id": "Int64", "created_by": "Int64"})
 
 
 def transfer_verdict_stream(movements: DataFrame, transfers: DataFrame, products: DataFrame,
-                            warehouses: DataFrame, users: DataFrame, opening: DataFrame
-                            ) -> DataFrame:
+                            warehouses: DataFrame, users: DataFrame, opening: DataFrame,
+                            buckets: int = DEFAULT_STATE_BUCKETS) -> DataFrame:
     """Verdicts of arriving movements and pending transfers on shared per-product balances.
 
     Within a micro-batch a product's movements apply first (by id), then its
-    transfers (by id).
+    transfers (by id). Products are grouped into hash buckets; a bucket's state
+    maps each of its products to that product's warehouse balances.
     """
     valid = _accepted_stream(movements, products, warehouses, users)
     sign = movement_sign()
@@ -309,9 +320,10 @@ def transfer_verdict_stream(movements: DataFrame, transfers: DataFrame, products
           .join(open_q, KEY, "left").join(open_to, ["product_id", "to_warehouse_id"], "left"))
     cols = ["phase", "id", "product_id", "warehouse_id", "to_warehouse_id", "quantity", "sign",
             "opening", "opening_to", "created_by"]
-    rows = mov.select(*cols).unionByName(tr.select(*cols))
-    return rows.groupBy("product_id").applyInPandasWithState(
-        _post_product, TRANSFER_VERDICT_SCHEMA, _PRODUCT_STATE, "append",
+    rows = (mov.select(*cols).unionByName(tr.select(*cols))
+            .withColumn("_bucket", F.pmod(F.xxhash64("product_id"), F.lit(buckets))))
+    return rows.groupBy("_bucket").applyInPandasWithState(
+        _post_product_bucket, TRANSFER_VERDICT_SCHEMA, _PRODUCT_STATE, "append",
         GroupStateTimeout.NoTimeout)
 
 

@@ -79,3 +79,22 @@ def test_stream_low_stock_alerts_equal_posting_verdicts(spark, tmp_path):
             .filter(F.col("balance_after") <= F.col("reorder_level")))
     assert sorted(r.movement_id for r in alerts.collect()) == sorted(
         r.movement_id for r in want.collect())
+
+
+def test_transfer_stream_restart_equals_batch(spark, tmp_path):
+    """Movements stream in over two runs; the transfers arrive after a restart."""
+    source = data_dir("odd")
+    src = tmp_path / "src"
+    src.mkdir()
+    out = str(tmp_path / "out")
+    _stage(source, str(src), PARTS // 2)
+    os.remove(os.path.join(str(src), "stock_transfers.parquet"))
+    kwargs = dict(out_dir=out, movement_pattern="stock_movements-*.parquet",
+                  transfer_pattern="transfers-*.parquet")
+    streams.stream_process_transfers(spark, str(src), **kwargs)
+    _stage(source, str(src), PARTS)
+    os.symlink(os.path.join(source, "stock_transfers.parquet"),
+               os.path.join(str(src), "transfers-000.parquet"))
+    final = streams.stream_process_transfers(spark, str(src), **kwargs)
+    want = stock.process_transfers(spark, source)
+    assert rows_of_spark(final, want.columns) == rows_of_spark(want)
