@@ -31,7 +31,7 @@ def record_product_changes(spark: SparkSession, source_dir: str, before: DataFra
 
 
 def audit_field_diffs(spark: SparkSession, source_dir: str) -> DataFrame:
-    return audit.audit_field_diffs(Tables(spark, source_dir)["audit_log"])
+    return audit.audit_field_diffs(Tables(spark, source_dir).whole("audit_log"))
 
 
 def audit_as_of(spark: SparkSession, source_dir: str, table_name: str = "products",
@@ -41,7 +41,7 @@ def audit_as_of(spark: SparkSession, source_dir: str, table_name: str = "product
 
 
 def audit_activity_by_user(spark: SparkSession, source_dir: str) -> DataFrame:
-    return audit.audit_activity_by_user(Tables(spark, source_dir)["audit_log"])
+    return audit.audit_activity_by_user(Tables(spark, source_dir).whole("audit_log"))
 
 
 # --- reference SQL (DuckDB) --------------------------------------------------------------

@@ -39,10 +39,18 @@ class Tables:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:
-            df = load_table(self.spark, self.source_dir, name)
-            self._cache[name] = spread(df) if name in FACT_TABLES else df
+            self._cache[name] = load_table(self.spark, self.source_dir, name)
         return self._cache[name]
 
+    def whole(self, name: str) -> DataFrame:
+        """A table a job reads in full, spread across cores if it arrives under-split.
+
+        Lookups that filter a table should use ``tables[name]`` instead, so their
+        filters still reach the Parquet scan.
+        """
+        df = self[name]
+        return spread(df) if name in FACT_TABLES else df
+
     def subset(self, names) -> dict[str, DataFrame]:
         return {n: self[n] for n in names}
 

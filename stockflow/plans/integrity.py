@@ -34,7 +34,8 @@ def load_tables(spark: SparkSession, source_dir: str, out_dir: str | None = None
 
 
 def _checked(spark: SparkSession, source_dir: str, names=ALL_TABLES) -> dict[str, DataFrame]:
-    return Tables(spark, source_dir).subset(names)
+    t = Tables(spark, source_dir)
+    return {n: t.whole(n) for n in names}
 
 
 def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -32,12 +32,12 @@ def _ts(value: str):
 
 
 def _valid(t: Tables, dedupe: bool = True) -> DataFrame:
-    return ledger.accepted_movements(t["stock_movements"], t["products"], t["warehouses"],
-                                     t["users"], dedupe=dedupe)
+    return ledger.accepted_movements(t.whole("stock_movements"), t["products"],
+                                     t["warehouses"], t["users"], dedupe=dedupe)
 
 
 def _valid_pending_transfers(t: Tables) -> DataFrame:
-    return posting.pending(posting.valid_transfers(t["stock_transfers"], t["products"],
+    return posting.pending(posting.valid_transfers(t.whole("stock_transfers"), t["products"],
                                                    t["warehouses"], t["users"]))
 
 
@@ -52,8 +52,8 @@ def ingest_movements(spark: SparkSession, source_dir: str, out_dir: str | None =
     """
     t = Tables(spark, source_dir)
     out = job_dir(spark, "ingest_movements", source_dir, out_dir)
-    checked = ledger.validate_movements(t["stock_movements"], t["products"], t["warehouses"],
-                                        t["users"]).persist()
+    checked = ledger.validate_movements(t.whole("stock_movements"), t["products"],
+                                        t["warehouses"], t["users"]).persist()
     try:
         # Range partitioning by id keeps each write task on a contiguous id span, and
         # ids follow insertion time, so a task writes one or two month folders rather
