@@ -31,8 +31,7 @@ def unauthorized_actions(spark: SparkSession, source_dir: str,
                          movement_permission: str = "ledger_post",
                          transfer_permission: str = "transfer_run") -> DataFrame:
     t = Tables(spark, source_dir)
-    return access.unauthorized_actions(t.whole("stock_movements"), t.whole("stock_transfers"),
-                                       t["users"],
+    return access.unauthorized_actions(t["stock_movements"], t["stock_transfers"], t["users"],
                                        t["role_permissions"], t["permissions"],
                                        movement_permission, transfer_permission)
 
@@ -93,8 +92,8 @@ FROM (SELECT DISTINCT role_id FROM staff_roles WHERE is_delete) r"""
 def actions_by_inactive_users(spark: SparkSession, source_dir: str) -> DataFrame:
     """Movements and transfers created by inactive or soft-deleted users."""
     t = Tables(spark, source_dir)
-    return access.actions_by_inactive_users(t.whole("stock_movements"),
-                                            t.whole("stock_transfers"), t["users"])
+    return access.actions_by_inactive_users(t["stock_movements"], t["stock_transfers"],
+                                            t["users"])
 
 
 ACTIONS_BY_INACTIVE_USERS_SQL = """WITH flagged AS (

@@ -34,8 +34,10 @@ def load_tables(spark: SparkSession, source_dir: str, out_dir: str | None = None
 
 
 def _checked(spark: SparkSession, source_dir: str, names=ALL_TABLES) -> dict[str, DataFrame]:
+    # Only the audit images need real per-row work (strict JSON parsing in Python);
+    # the other checks are light enough that spreading their input costs more than it saves.
     t = Tables(spark, source_dir)
-    return {n: t.whole(n) for n in names}
+    return {n: t.whole(n) if n == "audit_log" else t[n] for n in names}
 
 
 def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
