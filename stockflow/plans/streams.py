@@ -94,7 +94,15 @@ def stream_low_stock_alerts(spark: SparkSession, source_dir: str, out_dir: str |
     t = _static(spark, source_dir)
     streams.post_stream(streams.movement_stream(spark, source_dir, pattern), t["products"],
                         t["warehouses"], t["users"], t["stock_levels"], out, alerts=True)
-    alerts = spark.read.option("basePath", f"{out}/alerts").parquet(f"{out}/alerts/batch_id=*")
+    schema = T.StructType([
+        T.StructField("movement_id", T.LongType()), T.StructField("product_id", T.LongType()),
+        T.StructField("product_name", T.StringType()),
+        T.StructField("warehouse_id", T.LongType()),
+        T.StructField("warehouse_name", T.StringType()),
+        T.StructField("current_quantity", T.LongType()),
+        T.StructField("reorder_level", T.IntegerType()),
+        T.StructField("unit_price", T.DecimalType(10, 2))])
+    alerts = read_batches(spark, f"{out}/alerts", schema)
     return alerts.select("movement_id", "product_id", "product_name", "warehouse_id",
                          "warehouse_name", "current_quantity", "reorder_level", "unit_price")
 
@@ -108,8 +116,13 @@ def stream_process_transfers(spark: SparkSession, source_dir: str, out_dir: str
     streams.transfer_stream(streams.movement_stream(spark, source_dir, movement_pattern),
                             streams.transfer_file_stream(spark, source_dir, transfer_pattern),
                             t["products"], t["warehouses"], t["users"], t["stock_levels"], out)
-    verdicts = spark.read.option("basePath", f"{out}/transfers").parquet(
-        f"{out}/transfers/batch_id=*")
+    schema = T.StructType([
+        T.StructField("transfer_id", T.LongType()), T.StructField("product_id", T.LongType()),
+        T.StructField("from_warehouse_id", T.LongType()),
+        T.StructField("to_warehouse_id", T.LongType()), T.StructField("quantity", T.IntegerType()),
+        T.StructField("accepted", T.BooleanType()), T.StructField("created_by", T.LongType()),
+        T.StructField("transfer_status", T.StringType())])
+    verdicts = read_batches(spark, f"{out}/transfers", schema)
     return verdicts.select("transfer_id", "product_id", "from_warehouse_id", "to_warehouse_id",
                            F.col("quantity").cast("int").alias("quantity"), "accepted",
                            "transfer_status")
