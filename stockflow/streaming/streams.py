@@ -23,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -61,9 +62,18 @@ def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
 
 
 def read_batches(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
-    """All micro-batch outputs of a sink folder, with their ``batch_id``."""
+    """All micro-batch outputs of a sink folder, with their ``batch_id``.
+
+    A stream that never ran a micro-batch has no sink folder; that reads as empty.
+    """
     full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
-    return spark.read.schema(full).option("basePath", folder).parquet(f"{folder}/batch_id=*")
+    try:
+        return (spark.read.schema(full).option("basePath", folder)
+                .parquet(f"{folder}/batch_id=*"))
+    except AnalysisException as error:
+        if "PATH_NOT_FOUND" not in str(error):
+            raise
+        return spark.createDataFrame([], full)
 
 
 def latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:

@@ -98,3 +98,13 @@ def test_transfer_stream_restart_equals_batch(spark, tmp_path):
     final = streams.stream_process_transfers(spark, str(src), **kwargs)
     want = stock.process_transfers(spark, source)
     assert rows_of_spark(final, want.columns) == rows_of_spark(want)
+
+
+def test_stream_over_no_files_reads_as_empty(spark, tmp_path):
+    source = data_dir("sf0.001")
+    src = tmp_path / "src"
+    src.mkdir()
+    _stage(source, str(src), 0)
+    out = streams.stream_post_movements(spark, str(src), out_dir=str(tmp_path / "out"),
+                                        pattern="stock_movements-*.parquet")
+    assert out.count() == 0 and "balance_after" in out.columns
