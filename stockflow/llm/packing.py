@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 SHARD_BYTES = 32 << 20
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 250_000
 
 
 def _byte_letters() -> dict[int, str]:
@@ -36,16 +36,23 @@ def _byte_letters() -> dict[int, str]:
 
 
 class _Remembered(dict):
-    """A dictionary that computes missing entries and starts anew when it is full."""
+    """Computes missing entries and keeps the recently used ones, in two generations.
+
+    When the younger generation is full it becomes the older one; entries still in use move
+    back on their next use, so frequent words stay and memory is bounded.
+    """
 
     def __init__(self, compute):
         super().__init__()
-        self.compute = compute
+        self.compute, self.older = compute, {}
 
     def __missing__(self, key: str) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
+            self.older = dict(self)
             self.clear()
-        value = self.compute(key)
+        value = self.older.get(key)
+        if value is None:
+            value = self.compute(key)
         if len(key) <= 64:
             self[key] = value
         return value
@@ -74,9 +81,14 @@ class WordEncoder:
 
     def _of_part(self, part: str) -> bytes:
         spelled = part if part.isascii() else "".join(map(self.letters.get, part.encode()))
-        return np.array([t.id for t in self.model.tokenize(spelled)], "<u4").tobytes()
+        return b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(spelled)])
 
     def _of_word(self, word: str) -> bytes:
+        if word.isascii():  # most words are letters, perhaps with one mark after them
+            if word.isalpha():
+                return self.part_ids[word.lower()]
+            if word[:-1].isalpha() and word[-1] in ".,;:!?":
+                return self.part_ids[word[:-1].lower()] + self.part_ids[word[-1]]
         if word and ("<|" in word or not word.isprintable() or max(word) > "ɏ"):
             ids = self.tokenizer.encode(word, add_special_tokens=False).ids
             return np.array(ids, "<u4").tobytes()
