@@ -15,7 +15,7 @@ from stockflow.llm.common import land
 
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (3.0, 1.0, 2.0)
-ROWS_PER_RANGE = 100_000
+ROWS_PER_RANGE = 10_000
 
 
 def word_count(text: str) -> Column:
