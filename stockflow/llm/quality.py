@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 BUCKETS = 1 << 18
 TRAINING_ROWS = 8000
 TOKEN = re.compile(r"[^\W_]+|[^\w\s]+")
+CAPITALS = re.compile("[A-ZÀ-Þ]+")
 
 
 def features(text: str | None) -> np.ndarray:
@@ -34,7 +35,7 @@ def features(text: str | None) -> np.ndarray:
     tokens = TOKEN.findall(text.lower())
     distinct = set(tokens)
     letters = sum(map(len, tokens)) or 1
-    shape = [round(20 * min(1.0, sum(map(str.isupper, text)) / letters)),
+    shape = [round(20 * min(1.0, sum(map(len, CAPITALS.findall(text))) / letters)),
              round(20 * sum(not t[0].isalnum() for t in tokens) / (len(tokens) or 1)),
              round(4 * np.log2((len(tokens) or 1) / (len(distinct) or 1)))]
     distinct.update(f"{name} {step}" for name, step in zip(("capitals", "symbols", "repeats"), shape))
