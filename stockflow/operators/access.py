@@ -88,15 +88,16 @@ def unauthorized_actions(movements: DataFrame, transfers: DataFrame, users: Data
     """
     mov_ok = permission_holders(users, grants, permissions, movement_permission)
     tr_ok = permission_holders(users, grants, permissions, transfer_permission)
-    mov = (movements.select("movement_id", "created_by").dropDuplicates(["movement_id"])
+    mov = (movements.select("movement_id", "created_by")
            .join(mov_ok.withColumnRenamed("user_id", "created_by"), "created_by", "left_anti")
            .select(F.lit("movement").alias("action"), F.col("movement_id").alias("action_id"),
                    "created_by"))
-    tr = (transfers.select("transfer_id", "created_by").dropDuplicates(["transfer_id"])
+    tr = (transfers.select("transfer_id", "created_by")
           .join(tr_ok.withColumnRenamed("user_id", "created_by"), "created_by", "left_anti")
           .select(F.lit("transfer").alias("action"), F.col("transfer_id").alias("action_id"),
                   "created_by"))
-    return mov.unionByName(tr)
+    # Copies are equal, so only the few actions found need de-duplication.
+    return mov.unionByName(tr).dropDuplicates(["action", "action_id"])
 
 
 def purge_deleted_roles(roles: DataFrame, users: DataFrame, grants: DataFrame
@@ -151,34 +152,12 @@ def register_users(batch: DataFrame, roles: DataFrame) -> DataFrame:
     return out.select("user_id", reason.isNull().alias("accepted"), reason.alias("reason"))
 
 
-def customer_authorities(customers: DataFrame, roles: DataFrame, authorities: DataFrame
-                         ) -> DataFrame:
-    """Each customer's role and its read, write, update and delete flags.
-
-    A NULL flag counts as its declared default: read true, the others false.
-    Roles and authority sets are per role, so they are joined to each other
-    first and the result joined onto customers once.
-    """
-    flags = authorities.select(
-        "roleauthority_id",
-        F.coalesce(F.col("authority_read"), F.lit(True)).alias("can_read"),
-        F.coalesce(F.col("authority_write"), F.lit(False)).alias("can_write"),
-        F.coalesce(F.col("authority_update"), F.lit(False)).alias("can_update"),
-        F.coalesce(F.col("authority_delete"), F.lit(False)).alias("can_delete"))
-    per_role = roles.select("role_id", "role_name", "roleauthority_id").join(
-        flags, "roleauthority_id")
-    return (customers.select("customer_id", "customer_mail", "role_id")
-            .join(per_role, "role_id")
-            .select("customer_id", "customer_mail", "role_name", "can_read", "can_write",
-                    "can_update", "can_delete"))
-
-
 def actions_by_inactive_users(movements: DataFrame, transfers: DataFrame, users: DataFrame
                               ) -> DataFrame:
     """Movements and transfers whose creator is inactive or soft-deleted (flag defaults apply).
 
-    The set of such users is small and per user; the actions are de-duplicated by
-    id and semi-joined to it, so the ledger is never grouped by creator.
+    The set of such users is small and per user; the actions are joined to it, and only
+    those found are de-duplicated by id.
     """
     flagged = users.select(
         F.col("user_id").alias("created_by"),
@@ -186,10 +165,18 @@ def actions_by_inactive_users(movements: DataFrame, transfers: DataFrame, users:
         F.coalesce(F.col("is_deleted"), F.lit(False)).alias("is_deleted")).filter(
         ~F.col("is_active") | F.col("is_deleted"))
     mov = (movements.select(F.lit("movement").alias("action"),
-                            F.col("movement_id").alias("action_id"), "created_by")
-           .dropDuplicates(["action_id"]))
+                            F.col("movement_id").alias("action_id"), "created_by"))
     tr = (transfers.select(F.lit("transfer").alias("action"),
-                           F.col("transfer_id").alias("action_id"), "created_by")
-          .dropDuplicates(["action_id"]))
+                           F.col("transfer_id").alias("action_id"), "created_by"))
     return (mov.unionByName(tr).join(flagged, "created_by")
+            .dropDuplicates(["action", "action_id"])
             .select("action", "action_id", "created_by", "is_active", "is_deleted"))
+
+
+def users_losing_permission(users: DataFrame, grants: DataFrame, permission_id: int) -> DataFrame:
+    """Users whose role grants a permission, with the number of grants their role has besides."""
+    left = grants.groupBy(F.col("role_id").alias("user_roleid")).agg(
+        F.count_if(F.col("permission_id") == permission_id).alias("_held"),
+        F.count_if(F.col("permission_id") != permission_id).alias("permissions_left"))
+    return users.join(left.filter(F.col("_held") > 0), "user_roleid").select(
+        "user_id", F.col("user_roleid").alias("role_id"), "permissions_left")

@@ -81,7 +81,7 @@ def audit_field_diffs(audit_log: DataFrame) -> DataFrame:
     of both images' keys is exploded and each side's value looked up, so no
     per-field shuffle or join is needed.
     """
-    entries = audit_log.select("audit_id", "old_values", "new_values").dropDuplicates()
+    entries = audit_log.select("audit_id", "old_values", "new_values").dropDuplicates(["audit_id"])
     ok = ((F.col("old_values").isNull() | (json_kind("old_values") == JSON_OBJECT))
           & (F.col("new_values").isNull() | (json_kind("new_values") == JSON_OBJECT)))
     empty = F.create_map().cast("map<string,string>")
@@ -111,9 +111,8 @@ def audit_as_of(audit_log: DataFrame, table_name: str, as_of: Column) -> DataFra
     (action_timestamp, audit_id), combined map-side, so a record with a long
     history does not gather into one task.
     """
-    entries = (audit_log.filter((F.col("table_name") == table_name)
-                                & (F.col("action_timestamp") <= as_of))
-               .dropDuplicates())
+    entries = audit_log.filter((F.col("table_name") == table_name)
+                               & (F.col("action_timestamp") <= as_of))
     latest = (entries.groupBy("record_id")
               .agg(F.max_by(F.struct("audit_id", "action_timestamp", "action_type", "new_values"),
                             F.struct("action_timestamp", "audit_id")).alias("e")))
@@ -124,7 +123,9 @@ def audit_as_of(audit_log: DataFrame, table_name: str, as_of: Column) -> DataFra
 
 def audit_activity_by_user(audit_log: DataFrame) -> DataFrame:
     """Audit entries per day, user, table and (upper-cased) action."""
-    return (audit_log.filter(F.col("action_timestamp").isNotNull()).dropDuplicates()
+    return (audit_log.filter(F.col("action_timestamp").isNotNull())
+            .select("audit_id", "action_timestamp", "user_id", "table_name", "action_type")
+            .dropDuplicates(["audit_id"])
             .groupBy(F.to_date("action_timestamp").alias("day"), "user_id", "table_name",
                      F.upper("action_type").alias("action"))
             .agg(F.count("*").alias("entries")))

@@ -167,8 +167,8 @@ def keyed_scan(df: DataFrame, keys: list[str], order: str, value: str, how: str,
     inner = Window.partitionBy(*keys, "_bucket").orderBy(order).rowsBetween(
         Window.unboundedPreceding, -1)
     local = bucketed.withColumn("_local", agg(value).over(inner))
-    # Totals come from the windowed rows, which are already clustered by (key, bucket):
-    # no further shuffle, and the input is scanned once for both branches.
+    # Totals come from the windowed rows, which are already clustered by (key, bucket),
+    # so they need no further shuffle; the input itself is read for either branch.
     totals = local.groupBy(*keys, "_bucket").agg(agg(value).alias("_total"))
     outer = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*keys, "_bucket", agg("_total").over(outer).alias("_offset"))
@@ -193,8 +193,8 @@ def running_balance(valid: DataFrame, opening: DataFrame | None = None,
     inner = Window.partitionBy(*KEY, "_bucket").orderBy("movement_id").rowsBetween(
         Window.unboundedPreceding, -1)
     local = df.withColumn("_local", F.sum("_delta").over(inner))
-    # Totals come from the windowed rows, which are already clustered by (key, bucket):
-    # no further shuffle, and the input is scanned once for both branches.
+    # Totals come from the windowed rows, which are already clustered by (key, bucket),
+    # so they need no further shuffle; the input itself is read for either branch.
     totals = local.groupBy(*KEY, "_bucket").agg(
         F.sum("_delta").alias("_total"), _first_row_fix().alias("_bfix"),
         F.min("movement_id").alias("_bmin"))
@@ -240,3 +240,32 @@ def backdated_movements(valid: DataFrame, bucket_width: int = DEFAULT_BUCKET_WID
                          "movement_date", "max", "max_earlier_date", bucket_width)
     return (scanned.filter(F.col("movement_date") < F.col("max_earlier_date"))
             .select("movement_id", *KEY, "movement_date", "max_earlier_date"))
+
+
+def monthly_statement(levels: DataFrame, valid: DataFrame) -> DataFrame:
+    """Opening balance, units received and issued and closing balance per key and month.
+
+    The ledger is summed per key and month with map-side combine; only those sums, at most
+    one per month, are then put in order. A key without a stored balance receives its first
+    row whatever the type.
+    """
+    delta, quantity = signed_quantity(), F.col("quantity").cast("bigint")
+    zero = F.lit(0).cast("bigint")
+    months = (valid.filter(F.col("movement_date").isNotNull())
+              .groupBy(*KEY, F.trunc(F.to_date("movement_date"), "month").alias("month"))
+              .agg(F.sum(F.when(delta > 0, quantity).otherwise(zero)).alias("received"),
+                   F.sum(F.when(delta < 0, quantity).otherwise(zero)).alias("issued"),
+                   F.min(F.struct("movement_id", F.when(delta < 0, quantity).otherwise(zero).alias("turned")))
+                   .alias("first")))
+    stored = levels.dropDuplicates(KEY).select(*KEY, F.col("quantity").alias("stored"))
+    by_key = Window.partitionBy(*KEY)
+    turned = F.when(F.col("stored").isNull() & (F.col("first") == F.min("first").over(by_key)),
+                    F.col("first.turned")).otherwise(zero)
+    months = (months.join(stored, KEY, "left").withColumn("turned", turned)
+              .withColumns({"received": F.col("received") + F.col("turned"),
+                            "issued": F.col("issued") - F.col("turned")}))
+    so_far = by_key.orderBy("month")
+    closing = F.coalesce("stored", zero) + F.sum(F.col("received") - F.col("issued")).over(so_far)
+    return months.withColumn("closing", closing).select(
+        *KEY, "month", (F.col("closing") - F.col("received") + F.col("issued")).alias("opening"),
+        "received", "issued", "closing")

@@ -22,12 +22,15 @@ than its quantity; otherwise the source, then the destination, move.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stockflow.functions.expressions import ci_ai, movement_sign
+from stockflow.functions.expressions import canonical_value, movement_sign
+from stockflow.schemas import TRANSFER_STATUSES
 
 KEY = ["product_id", "warehouse_id"]
 
@@ -111,7 +114,7 @@ def _fold_rows(batches, strict: bool):
             if phase == _MOVEMENT:
                 b = balances.get(w)
                 if b is None and strict:
-                    b = 0
+                    b = balances[w] = 0
                 before_append(b)
                 if sign < 0 and b is not None and b < q:
                     acc_append(False)
@@ -221,6 +224,30 @@ def apply_transfers(levels: DataFrame, transfers: DataFrame) -> DataFrame:
     return _fold(rows, ["product_id"], False)
 
 
+def validate_transfers(transfers: DataFrame, products: DataFrame, warehouses: DataFrame,
+                       users: DataFrame) -> DataFrame:
+    """Every transfer with ``reason``: the first rule it breaks, null when it is accepted.
+
+    Accepted rows carry their status in the declared spelling, refused ones as stored.
+    """
+    required = ["transfer_id", "product_id", "from_warehouse_id", "to_warehouse_id", "quantity",
+                "transfer_status", "created_by"]
+    parents = {"product_id": (products, "product_id"), "from_warehouse_id": (warehouses, "warehouse_id"),
+               "to_warehouse_id": (warehouses, "warehouse_id"), "created_by": (users, "user_id")}
+    checked = transfers.withColumn("_status", canonical_value("transfer_status", TRANSFER_STATUSES))
+    for column, (parent, key) in parents.items():
+        known = parent.select(F.col(key).alias(column)).distinct().withColumn(f"_{column}", F.lit(True))
+        checked = checked.join(known, column, "left")
+    any_of = lambda tests: reduce(lambda a, b: a | b, tests)
+    reason = (F.when(any_of([F.col(c).isNull() for c in required]), "not_null")
+              .when(F.col("quantity") <= 0, "check").when(F.col("_status").isNull(), "enum")
+              .when(F.char_length("reference_id") > 100, "too_long")
+              .when(any_of([F.col(f"_{c}").isNull() for c in parents]), "foreign_key"))
+    checked = checked.withColumn("reason", reason).withColumn(
+        "transfer_status", F.when(F.col("reason").isNull(), F.col("_status")).otherwise(F.col("transfer_status")))
+    return checked.select(*transfers.columns, "reason")
+
+
 def valid_transfers(transfers: DataFrame, products: DataFrame, warehouses: DataFrame,
                     users: DataFrame) -> DataFrame:
     """Transfers with every required column, a positive quantity and existing parents."""
@@ -242,8 +269,8 @@ def valid_transfers(transfers: DataFrame, products: DataFrame, warehouses: DataF
 
 
 def pending(transfers: DataFrame) -> DataFrame:
-    """Transfers whose status is pending, ignoring case and accents."""
-    return transfers.filter(ci_ai("transfer_status") == "pending")
+    """Transfers whose status is pending, ignoring case."""
+    return transfers.filter(F.lower("transfer_status") == "pending")
 
 
 LEG_COLUMNS = ["transfer_id", "leg", "product_id", "warehouse_id", "quantity", "movement_type",

@@ -143,8 +143,8 @@ def warehouse_stock_value(levels: DataFrame, products: DataFrame, warehouses: Da
 
 def transfer_backlog(transfers: DataFrame) -> DataFrame:
     """Open transfer work (pending, in transit) per route and status."""
-    status = (F.when(ci_ai("transfer_status") == "pending", F.lit("pending"))
-              .when(ci_ai("transfer_status") == "in_transit", F.lit("in_transit")))
+    status = (F.when(F.lower("transfer_status") == "pending", F.lit("pending"))
+              .when(F.lower("transfer_status") == "in_transit", F.lit("in_transit")))
     return (transfers.withColumn("status", status)
             .filter(F.col("status").isNotNull() & (F.col("quantity") > 0)
                     & F.col("from_warehouse_id").isNotNull()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockflow.operators import access
 from stockflow.plans.common import Tables, job_dir, store, store_many
@@ -106,3 +107,23 @@ FROM (SELECT DISTINCT 'movement' AS action, movement_id AS action_id, created_by
       UNION ALL
       SELECT DISTINCT 'transfer', transfer_id, created_by FROM stock_transfers) a
 JOIN flagged f USING (created_by)"""
+
+
+def delete_permission(spark: SparkSession, source_dir: str, permission_id: int = 7,
+                      out_dir: str | None = None) -> DataFrame:
+    """Delete a permission with its grants and return the users who lose it.
+
+    The remaining permissions and grants are written as new tables.
+    """
+    t = Tables(spark, source_dir)
+    out = job_dir(spark, "delete_permission", source_dir, out_dir)
+    store_many([(t[name].filter(F.col("permission_id") != permission_id), f"{out}/{name}")
+                for name in ("permissions", "role_permissions")])
+    return access.users_losing_permission(t["users"], t["role_permissions"], permission_id)
+
+
+DELETE_PERMISSION_SQL = """
+SELECT u.user_id, u.user_roleid AS role_id,
+       (SELECT count(*) FROM role_permissions r WHERE r.role_id = u.user_roleid AND r.permission_id <> 7) AS permissions_left
+FROM users u WHERE u.user_roleid IN (SELECT role_id FROM role_permissions WHERE permission_id = 7)
+"""

@@ -11,24 +11,6 @@ from stockflow.session import output_dir
 from stockflow.sources.tables import load_table, write_table
 
 
-# Tables that grow with the business; the others are small dimensions.
-FACT_TABLES = ("stock_movements", "stock_transfers", "audit_log")
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Split an under-partitioned input across the session's cores.
-
-    A table stored as one large file (or one row group) is read by a single task,
-    which would leave every step before the first shuffle on one core. When the
-    scan already has at least as many partitions as the session has cores, as
-    with any table spread over many files, nothing changes.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 class Tables:
     """Tables of one input folder, each loaded (and schema-checked) on first use."""
 
@@ -42,15 +24,6 @@ class Tables:
             self._cache[name] = load_table(self.spark, self.source_dir, name)
         return self._cache[name]
 
-    def whole(self, name: str) -> DataFrame:
-        """A table a job reads in full, spread across cores if it arrives under-split.
-
-        Lookups that filter a table should use ``tables[name]`` instead, so their
-        filters still reach the Parquet scan.
-        """
-        df = self[name]
-        return spread(df) if name in FACT_TABLES else df
-
     def subset(self, names) -> dict[str, DataFrame]:
         return {n: self[n] for n in names}
 

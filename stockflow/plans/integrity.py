@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stockflow.operators import access, integrity
 from stockflow.plans.common import Tables, job_dir, store, store_many
 from stockflow.schemas import TABLES
-from stockflow.sources.tables import load_table, write_table
+from stockflow.sources.tables import check_every_file, load_table, write_table
 
 ALL_TABLES = list(TABLES)
 
@@ -25,6 +25,7 @@ def load_tables(spark: SparkSession, source_dir: str, out_dir: str | None = None
     out = job_dir(spark, "load_tables", source_dir, out_dir)
     counts = []
     for name in ALL_TABLES:
+        check_every_file(spark, source_dir, name)
         df = load_table(spark, source_dir, name)
         write_table(df, f"{out}/{name}")
         copy = spark.read.schema(df.schema).parquet(f"{out}/{name}")
@@ -34,10 +35,7 @@ def load_tables(spark: SparkSession, source_dir: str, out_dir: str | None = None
 
 
 def _checked(spark: SparkSession, source_dir: str, names=ALL_TABLES) -> dict[str, DataFrame]:
-    # Only the audit images need real per-row work (strict JSON parsing in Python);
-    # the other checks are light enough that spreading their input costs more than it saves.
-    t = Tables(spark, source_dir)
-    return {n: t.whole(n) if n == "audit_log" else t[n] for n in names}
+    return Tables(spark, source_dir).subset(names)
 
 
 def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:

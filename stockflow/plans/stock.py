@@ -31,13 +31,24 @@ def _ts(value: str):
     return F.lit(value).cast("timestamp_ntz")
 
 
-def _valid(t: Tables, dedupe: bool = True) -> DataFrame:
-    return ledger.accepted_movements(t.whole("stock_movements"), t["products"],
-                                     t["warehouses"], t["users"], dedupe=dedupe)
+def _valid(t: Tables, dedupe: bool = True, dated_before: str | None = None,
+           only: str | None = None) -> DataFrame:
+    """Accepted movements; copies are equal, so rows are filtered before copies are dropped.
+
+    ``dated_before`` reaches the Parquet scan; ``only`` sees the declared spellings.
+    """
+    movements = t["stock_movements"]
+    if dated_before is not None:
+        movements = movements.filter(F.col("movement_date") < _ts(dated_before))
+    valid = ledger.accepted_movements(movements, t["products"], t["warehouses"], t["users"],
+                                      dedupe=False)
+    if only is not None:
+        valid = valid.filter(only)
+    return valid.dropDuplicates(["movement_id"]) if dedupe else valid
 
 
 def _valid_pending_transfers(t: Tables) -> DataFrame:
-    return posting.pending(posting.valid_transfers(t.whole("stock_transfers"), t["products"],
+    return posting.pending(posting.valid_transfers(t["stock_transfers"], t["products"],
                                                    t["warehouses"], t["users"]))
 
 
@@ -52,7 +63,7 @@ def ingest_movements(spark: SparkSession, source_dir: str, out_dir: str | None =
     """
     t = Tables(spark, source_dir)
     out = job_dir(spark, "ingest_movements", source_dir, out_dir)
-    checked = ledger.validate_movements(t.whole("stock_movements"), t["products"],
+    checked = ledger.validate_movements(t["stock_movements"], t["products"],
                                         t["warehouses"], t["users"]).persist()
     try:
         # Range partitioning by id keeps each write task on a contiguous id span, and
@@ -83,7 +94,7 @@ def rebuild_stock_levels(spark: SparkSession, source_dir: str, out_dir: str | No
 def completed_stock_levels(spark: SparkSession, source_dir: str) -> DataFrame:
     """Balances counting only completed movements."""
     t = Tables(spark, source_dir)
-    return ledger.rebuild_levels(_valid(t).filter(F.col("movement_status") == "completed"))
+    return ledger.rebuild_levels(_valid(t, only="movement_status = 'completed'"))
 
 
 def refresh_stock_levels(spark: SparkSession, source_dir: str,
@@ -133,7 +144,7 @@ def stock_as_of(spark: SparkSession, source_dir: str, as_of: str = "2025-10-01 0
                 ) -> DataFrame:
     """Balances at ``as_of`` from opening balances and earlier-dated movements."""
     t = Tables(spark, source_dir)
-    return ledger.levels_as_of(t["stock_levels"], _valid(t), _ts(as_of))
+    return ledger.levels_as_of(t["stock_levels"], _valid(t, dated_before=as_of), _ts(as_of))
 
 
 def backdated_movements(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -324,23 +335,25 @@ def movement_daily_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def top_moving_products(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
     t = Tables(spark, source_dir)
-    return reports.top_moving_products(_valid(t), k)
+    return reports.top_moving_products(
+        _valid(t, only="movement_type = 'sale' AND movement_status = 'completed'"), k)
 
 
 def dead_stock(spark: SparkSession, source_dir: str, as_of: str = "2026-07-01 00:00:00",
                days: int = 90) -> DataFrame:
     t = Tables(spark, source_dir)
-    return reports.dead_stock(t["stock_levels"], _valid(t), _ts(as_of), days)
+    return reports.dead_stock(
+        t["stock_levels"], _valid(t, False, as_of, "movement_type = 'sale'"), _ts(as_of), days)
 
 
 def never_stocked_products(spark: SparkSession, source_dir: str) -> DataFrame:
     t = Tables(spark, source_dir)
-    return reports.never_stocked_products(t["products"], t["stock_levels"], _valid(t))
+    return reports.never_stocked_products(t["products"], t["stock_levels"], _valid(t, dedupe=False))
 
 
 def approx_distinct_products(spark: SparkSession, source_dir: str) -> DataFrame:
     t = Tables(spark, source_dir)
-    return reports.approx_distinct_products(_valid(t))
+    return reports.approx_distinct_products(_valid(t, dedupe=False))
 
 
 def approx_quantity_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -641,3 +654,61 @@ SELECT t.transfer_id, t.product_id, t.from_warehouse_id, t.to_warehouse_id, t.qu
 FROM pending_transfers t JOIN stock_levels s
   ON s.product_id = t.product_id AND s.warehouse_id = t.from_warehouse_id
 WHERE s.quantity < t.quantity"""
+
+
+def monthly_stock_statement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Opening, received, issued and closing units of every key and month with movements."""
+    t = Tables(spark, source_dir)
+    return ledger.monthly_statement(t["stock_levels"], _valid(t))
+
+
+MONTHLY_STOCK_STATEMENT_SQL = f"""WITH {VALID_MOVEMENTS_CTE}, used AS (
+  SELECT v.product_id, v.warehouse_id, date_trunc('month', v.movement_date)::DATE AS month, v.quantity,
+         s.quantity AS stored,
+         v.movement_type IN ('purchase', 'return', 'transfer_in') OR (s.product_id IS NULL AND
+           v.movement_id = min(v.movement_id) OVER (PARTITION BY v.product_id, v.warehouse_id)) AS inward
+  FROM valid v LEFT JOIN stock_levels s ON s.product_id = v.product_id AND s.warehouse_id = v.warehouse_id
+  WHERE v.movement_date IS NOT NULL),
+months AS (
+  SELECT product_id, warehouse_id, month, coalesce(any_value(stored), 0) AS stored,
+         coalesce(sum(quantity) FILTER (inward), 0) AS received,
+         coalesce(sum(quantity) FILTER (NOT inward), 0) AS issued
+  FROM used GROUP BY ALL)
+SELECT product_id, warehouse_id, month, received, issued,
+       (stored + sum(received - issued) OVER w - received + issued)::BIGINT AS opening,
+       (stored + sum(received - issued) OVER w)::BIGINT AS closing
+FROM months WINDOW w AS (PARTITION BY product_id, warehouse_id ORDER BY month)
+"""
+
+
+def ingest_transfers(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Validate a batch of transfer requests, store the good ones and quarantine the others.
+
+    Returns each request's verdict and reason; each request is judged alone.
+    """
+    t = Tables(spark, source_dir)
+    out = job_dir(spark, "ingest_transfers", source_dir, out_dir)
+    checked = store(posting.validate_transfers(t["stock_transfers"], t["products"], t["warehouses"],
+                                               t["users"]), f"{out}/checked")
+    good = F.col("reason").isNull()
+    store_many([(checked.filter(good).drop("reason"), f"{out}/transfers"),
+                (checked.filter(~good), f"{out}/quarantine")])
+    return checked.select("transfer_id", good.alias("accepted"), "reason", "transfer_status")
+
+
+INGEST_TRANSFERS_SQL = """
+WITH judged AS (SELECT *, lower(strip_accents(transfer_status)) AS status, CASE
+  WHEN transfer_id IS NULL OR product_id IS NULL OR from_warehouse_id IS NULL OR to_warehouse_id IS NULL
+    OR quantity IS NULL OR transfer_status IS NULL OR created_by IS NULL THEN 'not_null'
+  WHEN quantity <= 0 THEN 'check'
+  WHEN lower(strip_accents(transfer_status)) NOT IN ('pending', 'in_transit', 'completed', 'cancelled') THEN 'enum'
+  WHEN length(reference_id) > 100 THEN 'too_long'
+  WHEN product_id NOT IN (SELECT product_id FROM products)
+    OR from_warehouse_id NOT IN (SELECT warehouse_id FROM warehouses)
+    OR to_warehouse_id NOT IN (SELECT warehouse_id FROM warehouses)
+    OR created_by NOT IN (SELECT user_id FROM users) THEN 'foreign_key' END AS reason
+  FROM stock_transfers)
+SELECT transfer_id, reason IS NULL AS accepted, reason,
+       CASE WHEN reason IS NULL THEN status ELSE transfer_status END AS transfer_status
+FROM judged
+"""

@@ -21,9 +21,6 @@ from stockflow.session import output_dir
 from stockflow.streaming import streams
 from stockflow.streaming.streams import VERDICT_SCHEMA, latest_per_key, read_batches
 
-MOVEMENT_FILES = "stock_movements.parquet"
-TRANSFER_FILES = "stock_transfers.parquet"
-
 
 def _run_dir(spark: SparkSession, job: str, source_dir: str, out_dir: str | None) -> str:
     return out_dir or f"{output_dir(spark, job, source_dir)}/run-{uuid.uuid4().hex[:12]}"
@@ -34,7 +31,7 @@ def _static(spark: SparkSession, source_dir: str) -> Tables:
 
 
 def stream_ingest_movements(spark: SparkSession, source_dir: str, out_dir: str | None = None,
-                            pattern: str = MOVEMENT_FILES) -> DataFrame:
+                            pattern: str | None = None) -> DataFrame:
     """The ledger appended by the streaming ingestion of the movement files."""
     out = _run_dir(spark, "stream_ingest_movements", source_dir, out_dir)
     t = _static(spark, source_dir)
@@ -45,7 +42,7 @@ def stream_ingest_movements(spark: SparkSession, source_dir: str, out_dir: str |
 
 
 def stream_stock_levels(spark: SparkSession, source_dir: str, out_dir: str | None = None,
-                        pattern: str = MOVEMENT_FILES) -> DataFrame:
+                        pattern: str | None = None) -> DataFrame:
     """Final balance per key after streaming the accepted movements."""
     out = _run_dir(spark, "stream_stock_levels", source_dir, out_dir)
     t = _static(spark, source_dir)
@@ -59,7 +56,7 @@ def stream_stock_levels(spark: SparkSession, source_dir: str, out_dir: str | Non
 
 
 def stream_daily_movement_volume(spark: SparkSession, source_dir: str,
-                                 out_dir: str | None = None, pattern: str = MOVEMENT_FILES
+                                 out_dir: str | None = None, pattern: str | None = None
                                  ) -> DataFrame:
     """Final daily movement volume after streaming the accepted movements."""
     out = _run_dir(spark, "stream_daily_movement_volume", source_dir, out_dir)
@@ -77,7 +74,7 @@ def stream_daily_movement_volume(spark: SparkSession, source_dir: str,
 
 
 def stream_post_movements(spark: SparkSession, source_dir: str, out_dir: str | None = None,
-                          pattern: str = MOVEMENT_FILES) -> DataFrame:
+                          pattern: str | None = None) -> DataFrame:
     """Verdicts of streaming guarded posting."""
     out = _run_dir(spark, "stream_post_movements", source_dir, out_dir)
     t = _static(spark, source_dir)
@@ -88,7 +85,7 @@ def stream_post_movements(spark: SparkSession, source_dir: str, out_dir: str | N
 
 
 def stream_low_stock_alerts(spark: SparkSession, source_dir: str, out_dir: str | None = None,
-                            pattern: str = MOVEMENT_FILES) -> DataFrame:
+                            pattern: str | None = None) -> DataFrame:
     """Alerts raised while streaming guarded posting."""
     out = _run_dir(spark, "stream_low_stock_alerts", source_dir, out_dir)
     t = _static(spark, source_dir)
@@ -108,8 +105,8 @@ def stream_low_stock_alerts(spark: SparkSession, source_dir: str, out_dir: str |
 
 
 def stream_process_transfers(spark: SparkSession, source_dir: str, out_dir: str | None = None,
-                             movement_pattern: str = MOVEMENT_FILES,
-                             transfer_pattern: str = TRANSFER_FILES) -> DataFrame:
+                             movement_pattern: str | None = None,
+                             transfer_pattern: str | None = None) -> DataFrame:
     """Transfer verdicts of streaming movements and transfers on shared balances."""
     out = _run_dir(spark, "stream_process_transfers", source_dir, out_dir)
     t = _static(spark, source_dir)

@@ -230,3 +230,25 @@ TABLES: dict[str, TableSpec] = {
     for s in (STOCK_MOVEMENTS, STOCK_TRANSFERS, STOCK_LEVELS, PRODUCTS, WAREHOUSES, CATEGORIES,
               CATEGORY_KEYWORDS, USERS, STAFF_ROLES, PERMISSIONS, ROLE_PERMISSIONS, AUDIT_LOG)
 }
+
+# Tables of the online shop; their rules are not part of the nightly integrity report.
+SHOP_TABLES: dict[str, TableSpec] = {
+    s.name: s
+    for s in (
+        TableSpec("product_feedback", (
+            ("feedback_id", ID), ("kind", STR), ("product_id", ID), ("customer_id", ID),
+            ("review_text", STR), ("rating", INT), ("created_at", TS), ("updated_at", TS)),
+            key=("feedback_id",)),
+        TableSpec("product_links", (
+            ("link_id", ID), ("kind", STR), ("product_id", ID), ("code_id", ID), ("image_url", STR),
+            ("created_at", TS), ("updated_at", TS)), key=("link_id",)),
+        TableSpec("shop_codes", (
+            ("code_id", ID), ("kind", STR), ("name", STR), ("description", STR), ("authority_id", ID),
+            ("authority_read", BOOL), ("authority_write", BOOL), ("authority_update", BOOL),
+            ("authority_delete", BOOL), ("created_at", TS), ("updated_at", TS)), key=("code_id",)),
+        TableSpec("shop_customers", (
+            ("customer_id", ID), ("customer_mail", STR), ("customer_name", STR),
+            ("customer_password", STR), ("is_active", BOOL), ("role_id", ID), ("created_at", TS),
+            ("updated_at", TS)), key=("customer_id",)),
+    )
+}

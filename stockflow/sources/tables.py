@@ -7,10 +7,12 @@ column or a type that cannot be read as the declared one fails the load.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from stockflow.schemas import TABLES, TableSpec
+from stockflow.schemas import SHOP_TABLES, TABLES, TableSpec
 
 
 class SchemaMismatch(ValueError):
@@ -47,10 +49,25 @@ def check_file_schema(found: T.StructType, spec: TableSpec) -> None:
         raise SchemaMismatch(f"{spec.name}: " + "; ".join(problems))
 
 
+def check_every_file(spark: SparkSession, source_dir: str, name: str) -> None:
+    """Raise SchemaMismatch when any single file of a table does not fit its declared schema.
+
+    Spark takes a table's schema from one of its files and reads columns that others lack as
+    null. This reads the footer of each, several at a time; use it when a table is taken in.
+    """
+    files = spark.read.parquet(table_path(source_dir, name)).inputFiles()
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        for file, found in zip(files, pool.map(lambda f: spark.read.parquet(f).schema, files)):
+            try:
+                check_file_schema(found, TABLES[name])
+            except SchemaMismatch as error:
+                raise SchemaMismatch(f"{file}: {error}") from error
+
+
 def load_table(spark: SparkSession, source_dir: str, name: str,
                spec: TableSpec | None = None) -> DataFrame:
     """Read one table with its declared schema after checking the files fit it."""
-    spec = spec or TABLES[name]
+    spec = spec or TABLES.get(name) or SHOP_TABLES[name]
     path = table_path(source_dir, name)
     found = spark.read.parquet(path).schema
     check_file_schema(found, spec)

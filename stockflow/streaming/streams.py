@@ -32,14 +32,27 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from stockflow.functions.expressions import movement_sign
 from stockflow.operators import ledger, posting, reports
 from stockflow.schemas import STOCK_MOVEMENTS, STOCK_TRANSFERS, TableSpec
+from stockflow.sources.tables import table_path
 
 KEY = ["product_id", "warehouse_id"]
 
 
-def file_stream(spark: SparkSession, folder: str, spec: TableSpec, pattern: str,
+def file_stream(spark: SparkSession, folder: str, spec: TableSpec, pattern: str | None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """A file stream of one table's Parquet files (``pattern`` filters file names)."""
-    reader = spark.readStream.schema(spec.schema).option("pathGlobFilter", pattern)
+    """A file stream of one table: all of its files, or those in ``folder`` that fit ``pattern``.
+
+    Without a pattern the table must exist, as one file or as a folder of files.
+    """
+    reader = spark.readStream.schema(spec.schema)
+    if pattern is None:
+        table = table_path(folder, spec.name)
+        files = spark.read.parquet(table).inputFiles()  # fails when there is no such table
+        if len(files) == 1 and files[0].endswith(f"/{spec.name}.parquet"):
+            pattern = f"{spec.name}.parquet"  # streams start from folders only
+        else:
+            folder = table
+    if pattern is not None:
+        reader = reader.option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
@@ -361,13 +374,13 @@ def transfer_stream(movements: DataFrame, transfers: DataFrame, products: DataFr
     return _run(verdicts, sink, f"{out}/checkpoint", "append", available_now)
 
 
-def movement_stream(spark: SparkSession, folder: str, pattern: str = "stock_movements*.parquet",
+def movement_stream(spark: SparkSession, folder: str, pattern: str | None = None,
                     max_files_per_trigger: int | None = None) -> DataFrame:
     return file_stream(spark, folder, STOCK_MOVEMENTS, pattern, max_files_per_trigger)
 
 
 def transfer_file_stream(spark: SparkSession, folder: str,
-                         pattern: str = "stock_transfers*.parquet",
+                         pattern: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     return file_stream(spark, folder, STOCK_TRANSFERS, pattern, max_files_per_trigger)
 

@@ -11,7 +11,8 @@ import duckdb
 
 TABLE_NAMES = ["stock_movements", "stock_transfers", "stock_levels", "products", "warehouses",
                "categories", "category_keywords", "users", "staff_roles", "permissions",
-               "role_permissions", "audit_log"]
+               "role_permissions", "audit_log", "product_feedback", "product_links", "shop_codes",
+               "shop_customers"]
 
 
 def data_dir(name: str) -> str:

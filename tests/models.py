@@ -23,6 +23,7 @@ def post(movements, opening, strict=False):
         out = m["movement_type"] in OUTBOUND
         if out and b is not None and b < q:
             verdicts[m["movement_id"]] = (False, b, b)
+            bal[key] = b
             continue
         after = q if b is None else b + (q if m["movement_type"] in INBOUND else -q if out else 0)
         bal[key] = after

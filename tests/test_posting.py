@@ -34,7 +34,7 @@ def test_first_outbound_row_on_a_new_key_adds_stock(spark):
 
 def test_strict_posting_refuses_an_outbound_first_row(spark):
     verdicts, balances = _post(spark, [(1, 1, 1, "sale", 5)], strict=True)
-    assert verdicts == {1: (False, 0, 0)} and balances == {}
+    assert verdicts == {1: (False, 0, 0)} and balances == {(1, 1): 0}
 
 
 def test_guard_allows_reaching_zero_and_refuses_below(spark):

@@ -7,7 +7,7 @@ keys and the other dirty cases the tables allow.
 import pytest
 
 from compare import data_dir, diff, duck, rows_of_spark, rows_of_sql
-from stockflow.plans import access, audit, catalog, integrity, stock, streams
+from stockflow.plans import access, audit, catalog, integrity, shop, stock, streams
 
 CASES = [
     (access.user_permissions, access.USER_PERMISSIONS_SQL),
@@ -59,6 +59,14 @@ CASES = [
     (stock.transfer_shortfalls, stock.TRANSFER_SHORTFALLS_SQL),
     (access.actions_by_inactive_users, access.ACTIONS_BY_INACTIVE_USERS_SQL),
     (audit.audit_activity_by_user, audit.AUDIT_ACTIVITY_BY_USER_SQL),
+    (access.delete_permission, access.DELETE_PERMISSION_SQL),
+    (stock.ingest_transfers, stock.INGEST_TRANSFERS_SQL),
+    (stock.monthly_stock_statement, stock.MONTHLY_STOCK_STATEMENT_SQL),
+    (shop.product_catalog, shop.PRODUCT_CATALOG_SQL),
+    (shop.review_summary, shop.REVIEW_SUMMARY_SQL),
+    (shop.wishlist_demand, shop.WISHLIST_DEMAND_SQL),
+    (shop.also_wished_products, shop.ALSO_WISHED_PRODUCTS_SQL),
+    (shop.customer_authorities, shop.CUSTOMER_AUTHORITIES_SQL),
     (streams.stream_ingest_movements, stock.INGEST_MOVEMENTS_SQL),
     (streams.stream_stock_levels, stock.REBUILD_STOCK_LEVELS_SQL),
     (streams.stream_post_movements, stock.POST_MOVEMENTS_SQL),

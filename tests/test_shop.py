@@ -1,57 +1,21 @@
-"""Shop-catalog reports and customer authorities on small rows built here.
+"""Shop reports on small rows built here; all names and URLs are made up for the test."""
 
-All names, mails and URLs below are made up for the test.
-"""
+from stockflow.operators import shop
 
-from stockflow.operators import access, shop
 
+def test_repeated_links_count_once_and_equal_images_stay(spark):
+    products = spark.createDataFrame([(1, "lamp", 1.0), (2, "saw", 2.0)], "product_id long, name string, unit_price double")
+    links = spark.createDataFrame(
+        [(1, "category", 10, None), (1, "category", 10, None), (1, "category", 11, None), (1, "tag", 10, None),
+         (1, "image", None, "b"), (1, "image", None, "b"), (1, "image", None, None), (9, "image", None, "c")],
+        "product_id long, kind string, code_id long, image_url string")
+    codes = spark.createDataFrame([(10, "category", "home"), (11, "category", "Home")], "code_id long, kind string, name string")
+    got = {r.product_id: (r.categories, r.tags, r.images) for r in shop.product_catalog(products, links, codes).collect()}
+    assert got == {1: (["Home", "home"], [], ["b", "b"]), 2: ([], [], [])}
 
-def test_product_catalog_lists_are_sorted_and_never_null(spark):
-    products = spark.createDataFrame([(1, "lamp"), (2, "rope"), (3, "saw")],
-                                     "product_id long, product_name string")
-    pc = spark.createDataFrame([(1, 20), (1, 10), (2, 10), (1, 10)], "product_id long, category_id long")
-    cats = spark.createDataFrame([(10, "light"), (20, "home")], "category_id long, category_name string")
-    pt = spark.createDataFrame([(1, 5), (3, 6), (3, 7)], "product_id long, tag_id long")
-    tags = spark.createDataFrame([(5, "new"), (6, "sale"), (7, "eco")], "tag_id long, tag_name string")
-    images = spark.createDataFrame([(1, 1, "http://img.test/b.png"), (2, 1, "http://img.test/a.png")],
-                                   "image_id long, product_id long, image_url string")
-    got = {r.product_id: (r.categories, r.tags, r.images)
-           for r in shop.product_catalog(products, pc, cats, pt, tags, images).collect()}
-    assert got[1] == (["home", "light"], ["new"], ["http://img.test/a.png", "http://img.test/b.png"])
-    assert got[2] == (["light"], [], [])
-    assert got[3] == ([], ["eco", "sale"], [])
 
-
-def test_review_summary_counts_stars_and_skips_null_ratings(spark):
-    reviews = spark.createDataFrame(
-        [(1, 1, 5), (2, 1, 4), (3, 1, None), (4, 1, 5), (5, 2, 1)],
-        "review_id long, product_id long, rating int")
-    got = {r.product_id: r for r in shop.review_summary(reviews).collect()}
-    one = got[1]
-    assert (one.reviews, one.rated, one.stars_5, one.stars_4, one.stars_1) == (4, 3, 2, 1, 0)
-    assert abs(one.mean_rating - 14 / 3) < 1e-9 and got[2].mean_rating == 1.0
-
-
-def test_wishlist_demand_counts_distinct_customers_with_ties_to_lower_ids(spark):
-    products = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")],
-                                     "product_id long, product_name string")
-    wishes = spark.createDataFrame(
-        [(1, 9), (1, 9), (1, 8), (2, 7), (2, 6), (3, 5)], "product_id long, customer_id long")
-    got = [(r.rank, r.product_id, r.customers)
-           for r in shop.wishlist_demand(wishes, products, k=2).collect()]
-    assert sorted(got) == [(1, 1, 2), (2, 2, 2)]
-
-
-def test_customer_authorities_apply_flag_defaults(spark):
-    customers = spark.createDataFrame(
-        [(1, "a@shop.test", 1), (2, "b@shop.test", 2), (3, "c@shop.test", 9)],
-        "customer_id long, customer_mail string, role_id long")
-    roles = spark.createDataFrame([(1, "admin", 1), (2, "viewer", 2)],
-                                  "role_id long, role_name string, roleauthority_id long")
-    auth = spark.createDataFrame(
-        [(1, True, True, True, True), (2, None, None, False, None)],
-        "roleauthority_id long, authority_read boolean, authority_write boolean, "
-        "authority_update boolean, authority_delete boolean")
-    got = {r.customer_id: tuple(r)[2:] for r in
-           access.customer_authorities(customers, roles, auth).collect()}
-    assert got == {1: ("admin", True, True, True, True), 2: ("viewer", True, False, False, False)}
+def test_also_wished_products_rank_by_shared_customers(spark):
+    rows = [("wish", p, c) for p, c in [(1, 1), (1, 1), (2, 1), (1, 2), (2, 2), (3, 2), (4, 9)]] + [("review", 4, 1)]
+    feedback = spark.createDataFrame(rows, "kind string, product_id long, customer_id long")
+    got = {tuple(r) for r in shop.also_wished_products(feedback, k=1).collect()}
+    assert got == {(1, 1, 2, 2), (2, 1, 1, 2), (3, 1, 1, 1)}
