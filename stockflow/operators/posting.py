@@ -2,13 +2,12 @@
 
 The stock guard is not a prefix sum: a refused row leaves the balance alone and
 so changes what every later row sees. Posting is therefore a fold in id order.
-Each fold is one shuffle: opening balances and movements are unioned,
-hash-partitioned by (product, warehouse), sorted within partitions and folded by
-``mapInArrow``; transfers are then folded the same way per product, over the
-resulting balances only. The fold streams Arrow batches and carries only the
-balances of the current product across batch boundaries, so no group is ever
-collected into memory, and re-sent copies of a movement (adjacent after the
-sort) are skipped without a separate de-duplication shuffle.
+Rows before a key's first overdraft are never refused and come from the bucketed
+balance scan; the rest is one shuffle by (product, warehouse), a sort within
+partitions and ``mapInArrow``. Transfers are then folded the same way per product,
+over the resulting balances only. The fold streams Arrow batches and carries only
+the balances of the current product across batch boundaries, so no group is ever
+collected into memory.
 
 The dependency chain is sequential within a key, so one key is always folded by
 one task; keys, and products for transfers, are spread over all tasks.
@@ -30,7 +29,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stockflow.functions.expressions import canonical_value, movement_sign
-from stockflow.schemas import TRANSFER_STATUSES
+from stockflow.operators import ledger
+from stockflow.schemas import OUTBOUND_TYPES, TRANSFER_STATUSES
 
 KEY = ["product_id", "warehouse_id"]
 
@@ -182,7 +182,9 @@ def _fold(rows: DataFrame, partition_cols: list[str], strict: bool) -> DataFrame
     w_sort = F.when(F.col("_phase") == _TRANSFER, F.lit(None).cast("bigint")).otherwise(
         F.col("warehouse_id"))
     grp = F.when(F.col("_phase") == _TRANSFER, 1).otherwise(0)
-    ordered = (rows.repartition(*partition_cols)
+    # Hashing the columns here makes this a shuffle of its own: a union whose inputs are already
+    # partitioned by them would be taken as it is, and runtime re-planning may deal them anew.
+    ordered = (rows.repartition(F.xxhash64(*partition_cols))
                .sortWithinPartitions("product_id", grp, w_sort, "_phase", "_seq"))
     return ordered.mapInArrow(lambda it: _fold_rows(it, strict), POSTED_SCHEMA)
 
@@ -192,12 +194,45 @@ def post_movements(valid: DataFrame, opening: DataFrame, strict: bool = False) -
 
     Returns ``POSTED_SCHEMA`` rows: one ``movement`` verdict per distinct movement
     and one ``balance`` row per key holding a balance afterwards (untouched
-    opening keys and zero balances included). ``valid`` may still hold re-sent
-    copies and ``opening`` repeated keys; the fold keeps the first of each, so
-    neither needs a de-duplication shuffle of its own.
+    opening keys and zero balances included). ``valid`` may still hold re-sent copies.
+
+    Up to a key's first overdraft no row is refused, so guarded and unguarded balances are
+    equal: those rows take theirs from the bucketed scan, which spreads a hot key over many
+    tasks. Only the rows from the first overdraft on are folded, from the balance found there.
     """
-    rows = _opening_rows(opening).unionByName(_movement_rows(valid))
-    return _fold(rows, KEY, strict)
+    opening = opening.select(*KEY, F.col("quantity").cast("bigint").alias("quantity")).dropDuplicates(KEY)
+    valid = valid.select("movement_id", *KEY, "movement_type", "quantity").dropDuplicates(["movement_id"])
+    start = opening
+    if strict:
+        new = valid.select(*KEY).distinct().join(opening, KEY, "left_anti")
+        start = opening.union(new.select(*KEY, F.lit(0).cast("bigint")))
+    scanned = ledger.running_balance(valid, start).drop("_delta").checkpoint()
+    short = (F.col("movement_type").isin(*OUTBOUND_TYPES) & (F.col("balance_before") < F.col("quantity")))
+    keys = scanned.groupBy(*KEY).agg(
+        F.min(F.when(short, F.struct("movement_id", "balance_before"))).alias("turn"),
+        F.min("movement_id").alias("first_id"),
+        F.max_by("balance_after", "movement_id").alias("last_balance"))
+    split = scanned.join(keys.select(*KEY, F.col("turn.movement_id").alias("turn_id")), KEY)
+    rest = F.coalesce(F.col("movement_id") >= F.col("turn_id"), F.lit(False))
+    openings = keys.filter("turn IS NOT NULL").select(*KEY, F.col("turn.balance_before").alias("quantity"))
+    folded = _fold(_opening_rows(openings).unionByName(_movement_rows(split.filter(rest))), KEY, strict)
+
+    columns = [f.name for f in POSTED_SCHEMA.fields]
+    none = F.lit(None)
+    calm = split.filter(~rest).select(
+        F.lit("movement").alias("kind"), F.col("movement_id").alias("id"), *KEY,
+        none.cast("bigint").alias("to_warehouse_id"), "movement_type", F.col("quantity").cast("bigint").alias("quantity"),
+        F.lit(True).alias("accepted"), "balance_before", "balance_after")
+    # A folded key also changed when rows before its first overdraft moved it.
+    before = keys.select(*KEY, (F.col("first_id") < F.col("turn.movement_id")).alias("moved"))
+    folded = folded.join(before, KEY).withColumn("accepted", F.when(
+        F.col("kind") == "balance", F.col("accepted") | F.col("moved")).otherwise(F.col("accepted")))
+    settled = start.join(keys, KEY, "full_outer").filter("turn IS NULL").select(
+        F.lit("balance").alias("kind"), none.cast("bigint").alias("id"), *KEY,
+        none.cast("bigint").alias("to_warehouse_id"), none.cast("string").alias("movement_type"),
+        none.cast("bigint").alias("quantity"), F.col("last_balance").isNotNull().alias("accepted"),
+        none.cast("bigint").alias("balance_before"), F.coalesce("last_balance", "quantity").alias("balance_after"))
+    return calm.select(*columns).unionByName(folded.select(*columns)).unionByName(settled.select(*columns))
 
 
 def final_balances(posted: DataFrame) -> DataFrame:

@@ -165,3 +165,13 @@ def test_transfer_legs_shape(spark):
     by_leg = legs.groupBy("leg", "movement_type").count().collect()
     assert {(r.leg, r.movement_type) for r in by_leg} == {(1, "transfer_out"), (2, "transfer_in")}
     assert legs.filter(~F.col("reference_id").startswith("TR-")).count() == 0
+
+
+def test_only_rows_from_the_first_overdraft_on_are_folded(spark, monkeypatch):
+    seen, fold = [], posting._fold
+    monkeypatch.setattr(posting, "_fold", lambda rows, *a: (seen.append(rows), fold(rows, *a))[1])
+    busy = [(i, 7, 3, "sale" if i % 2 else "purchase", 5) for i in range(500)]  # never refused
+    short = [(1000 + i, 8, 3, kind, 5) for i, kind in enumerate(["purchase", "sale", "sale", "purchase"])]
+    verdicts, balances = _post(spark, busy + short)
+    assert [r["_seq"] for r in seen[0].orderBy("_seq").collect()] == [None, 1002, 1003]
+    assert verdicts[1002] == (False, 0, 0) and balances == {(7, 3): 0, (8, 3): 5}
