@@ -32,7 +32,7 @@ OPAQUE = re.compile(r"(?<![A-Za-z0-9+/=_-])[A-Za-z0-9+/_-]{32,}={0,2}(?![A-Za-z0
 ENDPOINT = re.compile(r"(?:https?|postgres(?:ql)?|mysql|mongodb|redis|amqp|s3)://[^\s\"'<>]+", re.ASCII)
 KINDS = ("assign", "access", "hex", "identifier", "opaque", "endpoint")
 #: What each weak part needs nearby.
-COMPLEMENTS = {"identifier": ("assign", "hex", "opaque"), "opaque": ("access", "identifier"),
+COMPLEMENTS = {"identifier": ("assign", "hex", "opaque"), "opaque": ("access", "identifier", "endpoint"),
                "endpoint": ("assign", "access", "opaque")}
 
 Span = tuple[int, int, str]

@@ -149,12 +149,18 @@ def test_language_of_held_out_sentences(spark, nothing):
     ("client_id=shop-7 then Zx9Zx9Zx9Zx9Zx9Zx9Zx9Zx9Zx9Zx9Zx9", ["identifier", "opaque"]),
     ("client_id=shop-7" + " far" * 80 + " Zx9Zx9Zx9Zx9Zx9Zx9Zx9Zx9Zx9Zx9Zx9", []),
     ("https://db.example.com password=hunter22x", ["endpoint", "assign"]),
+    ("https://api.example.com/v1 Zx9Zx9Zx9Zx9Zx9Zx9Zx9Zx9Zx9Zx9Zx9", ["endpoint", "opaque"]),
     ("ſecret=abcdefgh", []), ("", []), (None, []),
 ])
 def test_credentials_in_made_up_texts(text, kinds):
     assert [kind for _, _, kind in credentials.find_spans(text)] == kinds
 
 
+def test_a_key_beside_its_endpoint_is_masked():
+    text = "call https://api.example.com/v1 " + "Zx9" * 13 + "Q now"  # a made-up key
+    assert credentials.mask(text, credentials.find_spans(text)) == "call [endpoint] [opaque] now"
+
+
 def test_masked_documents_keep_all_else(spark, nothing):
     rows = [(1, "é password=hunter22x end", "a"), (2, None, "b"), (3, "plain", None)]  # a made-up password
     frame = spark.createDataFrame(rows, "doc_id long, text string, spans string")
