@@ -10,7 +10,7 @@ joining the sorted positions of the parts.
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -61,26 +61,29 @@ def _weak_parts(text: str) -> list[Span]:
 def find_spans(text: str | None, scope: int = SCOPE_CHARS) -> list[Span]:
     """All reported spans by start, then kind; a null text has none.
 
-    A weak part is kept when a complementary one begins within ``scope`` characters of its
-    start and does not overlap it.
+    A weak part is kept when a complementary one does not overlap it and at most ``scope``
+    characters lie between the two, however long they are.
     """
     if not text:
         return []
     strong = strong_spans(text)
     # A weak part never stands without an opaque or a strong one, so most texts end here.
     weak = _weak_parts(text) if strong or OPAQUE.search(text) else []
-    places: dict[str, list[Span]] = {kind: [] for kind in KINDS}
-    for span in sorted(strong + weak):
-        places[span[2]].append(span)
+    # Spans of one kind never overlap, so their starts and ends are both in order.
+    starts: dict[str, list[int]] = {kind: [] for kind in KINDS}
+    ends: dict[str, list[int]] = {kind: [] for kind in KINDS}
+    for start, end, kind in sorted(strong + weak):
+        starts[kind].append(start)
+        ends[kind].append(end)
 
     def linked(part: Span) -> bool:
         for kind in COMPLEMENTS[part[2]]:
-            near = places[kind]
-            for i in range(bisect_left(near, (part[0] - scope,)), len(near)):
-                if near[i][0] > part[0] + scope:
-                    break
-                if near[i][1] <= part[0] or near[i][0] >= part[1]:
-                    return True
+            before = bisect_right(ends[kind], part[0]) - 1
+            after = bisect_left(starts[kind], part[1])
+            if before >= 0 and part[0] - ends[kind][before] <= scope:
+                return True
+            if after < len(starts[kind]) and starts[kind][after] - part[1] <= scope:
+                return True
         return False
 
     covered = {(start, end) for start, end, _ in strong}

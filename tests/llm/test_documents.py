@@ -150,6 +150,10 @@ def test_language_of_held_out_sentences(spark, nothing):
     ("client_id=shop-7" + " far" * 80 + " Zx9Zx9Zx9Zx9Zx9Zx9Zx9Zx9Zx9Zx9Zx9", []),
     ("https://db.example.com password=hunter22x", ["endpoint", "assign"]),
     ("https://api.example.com/v1 Zx9Zx9Zx9Zx9Zx9Zx9Zx9Zx9Zx9Zx9Zx9", ["endpoint", "opaque"]),
+    ("Zx9" * 100 + " client_id=shop-7", ["opaque", "identifier"]),
+    ("client_id=" + "shop-7" * 50 + " " + "Zx9" * 100, ["identifier", "opaque"]),
+    ("Zx9" * 100 + " " * 200 + "client_id=shop-7", ["opaque", "identifier"]),
+    ("Zx9" * 100 + " " * 201 + "client_id=shop-7", []),
     ("ſecret=abcdefgh", []), ("", []), (None, []),
 ])
 def test_credentials_in_made_up_texts(text, kinds):
