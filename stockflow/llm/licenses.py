@@ -7,7 +7,11 @@ nearest directory above them that has a licence file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import math
+import re
+from collections import Counter
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SIMILARITY = 0.8
@@ -38,14 +42,30 @@ def _terms(text: str):
     return F.regexp_extract_all(F.lower(text), F.lit(f"({TERM})"), 1)
 
 
-def template_vectors(spark: SparkSession) -> DataFrame:
-    """Columns license, term, weight: notices as unit TF-IDF vectors over the set of notices."""
-    notices = spark.createDataFrame(TEMPLATES, "license string, notice string")
-    counts = notices.select("license", F.explode(_terms("notice")).alias("term")).groupBy("license", "term").count()
-    rarity = counts.groupBy("term").agg((F.log(len(TEMPLATES) / F.count("*")) + 1).alias("idf"))
-    weighed = counts.join(rarity, "term").withColumn("weight", F.col("count") * F.col("idf"))
-    norm = F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy("license")))
-    return weighed.select("license", "term", "idf", (F.col("weight") / norm).alias("weight"))
+def notice_vectors() -> tuple[dict[str, float], list[tuple[str, dict[str, float]]]]:
+    """Each term's rarity over all notices, and each notice as licence and unit TF-IDF vector."""
+    counts = [(name, Counter(re.findall(TERM, notice.lower()))) for name, notice in TEMPLATES]
+    spread = Counter(term for _, terms in counts for term in terms)
+    idf = {term: math.log(len(counts) / n) + 1 for term, n in spread.items()}
+    vectors = []
+    for name, terms in counts:
+        norm = math.sqrt(sum((n * idf[t]) ** 2 for t, n in terms.items()))
+        vectors.append((name, {t: n * idf[t] / norm for t, n in terms.items()}))
+    return idf, vectors
+
+
+def marks(vector: dict[str, float], similarity: float) -> list[str]:
+    """Terms of which every text has one whose cosine with ``vector`` reaches ``similarity``.
+
+    Without them, a text shares only the other terms, and its cosine is at most their norm.
+    """
+    left, found = 1.0, []
+    for term in sorted(vector, key=lambda t: (-vector[t], -len(t), t)):
+        if left < similarity ** 2 - 1e-9:
+            break
+        found.append(term)
+        left -= vector[term] ** 2
+    return found
 
 
 def declared(files: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -54,18 +74,16 @@ def declared(files: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     Terms that no notice has weigh as much as the rarest ones, so other words in a line lower
     its cosine. Of several notices in a file the most similar counts, ties by name.
     """
-    vectors = template_vectors(files.sparkSession).collect()  # one row per term of the notices above
-    idf = {r["term"]: r["idf"] for r in vectors}
+    idf, vectors = notice_vectors()
     rarest = max(idf.values())
     weight_of = F.create_map(*[F.lit(x) for pair in idf.items() for x in pair])
     templates = F.array(*[F.struct(F.lit(name).alias("license"), F.create_map(
-        *[F.lit(x) for r in vectors if r["license"] == name for x in (r["term"], r["weight"])]).alias("terms"))
-        for name, _ in TEMPLATES])
+        *[F.lit(x) for pair in vector.items() for x in pair]).alias("terms")) for name, vector in vectors])
 
-    # Every notice has one of these words, and no line without them comes near one.
-    marks = "licen[cs]e|reserved|domain|cc0"
-    lines = files.where(F.col("text").rlike(f"(?i){marks}")).select("id", F.explode(F.split("text", r"\R")).alias("line"))
-    lines = lines.where(F.col("line").rlike(f"(?i){marks}")).select("id", _terms("line").alias("terms"))
+    wanted = sorted({term for _, vector in vectors for term in marks(vector, similarity)})
+    marked = f"(?<![a-z0-9])({'|'.join(map(re.escape, wanted))})(?![a-z0-9])"
+    lines = files.where(F.lower("text").rlike(marked)).select("id", F.explode(F.split("text", r"\R")).alias("line"))
+    lines = lines.where(F.lower("line").rlike(marked)).select("id", _terms("line").alias("terms"))
     counted = lines.select("id", "terms", F.array_distinct("terms").alias("distinct"))
     counted = counted.select("id", F.transform("distinct", lambda t: F.struct(
         t.alias("term"), (F.size(F.filter("terms", lambda u: u == t))

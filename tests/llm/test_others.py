@@ -102,3 +102,10 @@ def test_licences_are_declared_or_inherited(spark):
     assert {r.doc_id: (r.license, r.inherited_from) for r in found.collect()} == {
         1: ("MIT", None), 2: ("MIT", "a"), 3: ("Apache-2.0", None), 4: (None, None), 5: ("GPL-3.0", None),
         6: ("GPL-3.0", "a/b/d"), 7: (None, None), 8: (None, None)}
+
+
+def test_short_notices_are_not_filtered_out(spark):
+    lines = {"CC BY-NC 4.0": "CC-BY-NC-4.0", "Released under MIT": "MIT", "BSD 3-Clause": "BSD-3-Clause",
+             "Apache 2.0": "Apache-2.0", "Stock moves by 2.0 units": None}
+    files = spark.createDataFrame([(line, line) for line in lines], "id string, text string")
+    assert {r.id: r.license for r in licenses.declared(files).collect()} == {k: v for k, v in lines.items() if v}
