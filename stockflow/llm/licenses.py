@@ -1,8 +1,10 @@
 """Find the licence of every file in a source tree.
 
-Each line is compared with short licence notices by the cosine of sparse TF-IDF vectors. A file
-whose best line is similar enough has that licence; other files take the licence of the
-nearest directory above them that has a licence file.
+An SPDX tag names a file's licence itself. Otherwise short lines, and passages across line
+breaks, are compared with licence notices, titles and the sentences that tell full licence texts
+apart, by the cosine of sparse TF-IDF vectors. A file whose best passage is similar enough has
+that licence; other files take the licence of the nearest directory above them that has a
+licence file.
 """
 
 from __future__ import annotations
@@ -18,8 +20,12 @@ SIMILARITY = 0.8
 LICENSE_FILE = r"(?i)^(licen[cs]e|copying|unlicense)([._-].*)?$"
 TERM = r"[a-z0-9][a-z0-9.]*[a-z0-9]|[a-z0-9]"
 
-# The notices by which files usually name a licence, under the licence's SPDX identifier.
-TEMPLATES = [
+SPDX_ID = r"\(*[A-Za-z0-9](?:[A-Za-z0-9.+-]*[A-Za-z0-9+])?\)*"
+SPDX_TAG = rf"(?i)SPDX-License-Identifier:\s*({SPDX_ID}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{SPDX_ID})*)"
+
+# Notices and distinctive sentences of licence texts, under the licence's SPDX identifier. They
+# count anywhere in a text.
+NOTICES = [
     ("AGPL-3.0", "Licensed under the GNU Affero General Public License, version 3."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
@@ -35,7 +41,44 @@ TEMPLATES = [
     ("MIT", "Released under the MIT License."),
     ("MPL-2.0", "This file is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("proprietary", "All rights reserved."),
+    ("Apache-2.0", "Apache License, Version 2.0"),
+    ("MPL-2.0", "Mozilla Public License, version 2.0"),
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee"),
+    # The third clause stands between these two sentences where there is one.
+    ("BSD-2-Clause", "other materials provided with the distribution. This software is provided by the copyright"),
+    ("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("CC0-1.0", "CC0 1.0 Universal"),
 ]
+NOTICES += [(name, f"{verb} under the {title} License") for verb in ("licensed", "distributed", "released", "available")
+            for name, title in (("MIT", "MIT"), ("ISC", "ISC"), ("BSD-2-Clause", "BSD 2-Clause"),
+                                ("BSD-3-Clause", "BSD 3-Clause"))]
+GNU = [("AGPL", "GNU Affero General Public License", ("3",)), ("GPL", "GNU General Public License", ("2", "3")),
+       ("LGPL", "GNU Lesser General Public License", ("2.1", "3"))]
+for _short, _title, _versions in GNU:
+    for _version in _versions:
+        _name = f"{_short}-{_version if '.' in _version else _version + '.0'}"
+        NOTICES += [(_name, f"{_title} version {_version}"), (_name, f"{_title} v{_version}"),
+                    (_name, f"{_title} as published by the Free Software Foundation, either version {_version}"),
+                    (_name, f"{_title} as published by the Free Software Foundation, version {_version}")]
+for _short, _title in (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-ND", "Attribution-NoDerivatives"),
+                       ("BY-NC", "Attribution-NonCommercial"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+                       ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")):
+    NOTICES += [(f"CC-{_short}-4.0", f"{_title} 4.0 International"), (f"CC-{_short}-4.0", f"licensed under CC {_short} 4.0")]
+
+# Titles are too short to count within a sentence: they must fill a line.
+TITLES = [("MIT", "MIT License"), ("MIT", "The MIT License (MIT)"), ("MIT", "Released under MIT"),
+          ("MIT", "Licensed under MIT"), ("ISC", "ISC License"), ("Apache-2.0", "Apache 2.0"),
+          ("Apache-2.0", "Apache License 2.0"), ("BSD-2-Clause", "BSD 2-Clause"), ("BSD-3-Clause", "BSD 3-Clause"),
+          ("BSD-2-Clause", "BSD 2-Clause License"), ("BSD-3-Clause", "BSD 3-Clause License"),
+          *[(f"CC-{x}-4.0", f"CC {x} 4.0") for x in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")],
+          ("AGPL-1.0-or-later", GNU[0][1]), ("GPL-1.0-or-later", GNU[1][1]), ("LGPL-2.0-or-later", GNU[2][1])]
+TEMPLATES = NOTICES + TITLES
+#: Words that most texts have; like words of up to three letters, they mark a notice only where others do not suffice.
+COMMON = {"with", "without", "this", "name", "names", "free", "into", "either", "other", "work", "version"}
+#: Licences that count only where no other is found; the last one least.
+WEAK = ("AGPL-1.0-or-later", "GPL-1.0-or-later", "LGPL-2.0-or-later", "proprietary")
 
 
 def _terms(text: str):
@@ -60,7 +103,7 @@ def marks(vector: dict[str, float], similarity: float) -> list[str]:
     Without them, a text shares only the other terms, and its cosine is at most their norm.
     """
     left, found = 1.0, []
-    for term in sorted(vector, key=lambda t: (-vector[t], -len(t), t)):
+    for term in sorted(vector, key=lambda t: (len(t) < 4 or t in COMMON, -vector[t], -len(t), t)):
         if left < similarity ** 2 - 1e-9:
             break
         found.append(term)
@@ -69,35 +112,66 @@ def marks(vector: dict[str, float], similarity: float) -> list[str]:
 
 
 def declared(files: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Columns id, license, similarity: files with a line like a licence notice.
+    """Columns id, license, similarity: files with an SPDX tag or a passage like a licence notice.
 
-    Terms that no notice has weigh as much as the rarest ones, so other words in a line lower
-    its cosine. Of several notices in a file the most similar counts, ties by name.
+    Lines of up to twice the longest notice are compared whole, and every notice with all
+    passages of its own length. Terms that no notice has weigh as much as the rarest ones, so
+    other words in a passage lower its cosine. Of several notices in a file the most similar
+    counts, then the shorter, then by name; titles without a version and reserved rights give
+    way to any other.
     """
     idf, vectors = notice_vectors()
     rarest = max(idf.values())
     weight_of = F.create_map(*[F.lit(x) for pair in idf.items() for x in pair])
-    templates = F.array(*[F.struct(F.lit(name).alias("license"), F.create_map(
-        *[F.lit(x) for pair in vector.items() for x in pair]).alias("terms")) for name, vector in vectors])
-
-    wanted = sorted({term for _, vector in vectors for term in marks(vector, similarity)})
-    marked = f"(?<![a-z0-9])({'|'.join(map(re.escape, wanted))})(?![a-z0-9])"
-    lines = files.where(F.lower("text").rlike(marked)).select("id", F.explode(F.split("text", r"\R")).alias("line"))
-    lines = lines.where(F.lower("line").rlike(marked)).select("id", _terms("line").alias("terms"))
-    counted = lines.select("id", "terms", F.array_distinct("terms").alias("distinct"))
-    counted = counted.select("id", F.transform("distinct", lambda t: F.struct(
+    sizes = [len(re.findall(TERM, notice.lower())) for _, notice in TEMPLATES]
+    longest = max(sizes)
+    rows = [(mark, i < len(NOTICES), name, WEAK.index(name) * -1 - 1 if name in WEAK else 0, sizes[i], vector)
+            for i, (name, vector) in enumerate(vectors) for mark in marks(vector, similarity)]
+    notices = F.broadcast(files.sparkSession.createDataFrame(
+        rows, "mark string, anywhere boolean, license string, rank int, size int, vector map<string, double>"))
+
+    def having(words: set[str]) -> str:
+        return f"(?<![a-z0-9])(?:{'|'.join(map(re.escape, sorted(words)))})(?![a-z0-9])"
+
+    found = ["id", "license", "rank", "size", "vector"]
+    texts = files.select("id", F.lower("text").alias("text"))
+    any_mark = having({r[0] for r in rows})
+    lines = texts.where(F.col("text").rlike(any_mark)).select("id", F.explode(F.split("text", r"\R")).alias("line"))
+    lines = lines.where(F.col("line").rlike(any_mark)).select("id", _terms("line").alias("terms"))
+    lines = lines.where(F.size("terms") <= 2 * longest).select(
+        "id", "terms", F.explode(F.array_distinct("terms")).alias("mark")).join(notices, "mark").select(*found, "terms")
+
+    # Each place of a mark, with as many terms around it as the longest notice can take.
+    inner = sorted({r[0] for r in rows if r[1]})
+    words = texts.where(F.col("text").rlike(having(set(inner)))).select("id", _terms("text").alias("terms"))
+    places = F.filter(F.transform("terms", lambda t, i: F.when(t.isin(inner), i + 1)), lambda i: i.isNotNull())
+    around = F.transform(places, lambda i: F.struct(
+        F.element_at("terms", i).alias("mark"), F.least(i, F.lit(longest)).alias("at"),
+        F.slice("terms", F.greatest(i - longest + 1, F.lit(1)), F.lit(2 * longest)).alias("near")))
+    around = words.select("id", F.explode(around).alias("p")).select("id", "p.*").join(notices.where("anywhere"), "mark")
+    # No passage comes nearer to a notice than the norm of the notice's terms around the place.
+    shared = F.aggregate(F.map_values(F.map_filter("vector", lambda t, w: F.array_contains("near", t))), F.lit(0.0),
+                         lambda x, w: x + w * w)
+    around = around.where(shared >= similarity ** 2 - 1e-9)
+    starts = F.sequence(F.greatest(F.col("at") - F.col("size") + 1, F.lit(1)), F.col("at"))
+    passages = around.select(*found, F.explode(F.transform(
+        starts, lambda i: F.slice("near", i, F.col("size")))).alias("terms"))
+
+    counted = lines.unionByName(passages).select("*", F.array_distinct("terms").alias("distinct"))
+    counted = counted.select(*found, F.transform("distinct", lambda t: F.struct(
         t.alias("term"), (F.size(F.filter("terms", lambda u: u == t))
                           * F.coalesce(F.try_element_at(weight_of, t), F.lit(rarest))).alias("weight"))).alias("terms"))
     total = lambda a: F.aggregate(a, F.lit(0.0), lambda x, y: x + y)
     norm = F.sqrt(total(F.transform("terms", lambda t: t["weight"] * t["weight"])))
-    cosines = F.transform(templates, lambda m: F.struct(
-        (total(F.transform("terms", lambda t: t["weight"] * F.coalesce(
-            F.try_element_at(m["terms"], t["term"]), F.lit(0.0)))) / norm).alias("similarity"),
-        m["license"].alias("license")))
-    best = counted.select("id", F.explode(cosines).alias("c")).select("id", "c.*").where(
+    cosine = total(F.transform("terms", lambda t: t["weight"] * F.coalesce(
+        F.try_element_at("vector", t["term"]), F.lit(0.0)))) / norm
+    alike = counted.select("id", "license", "rank", "size", F.round(cosine, 9).alias("similarity")).where(
         F.col("similarity") >= similarity)
-    return best.groupBy("id").agg(F.max_by("license", F.struct("similarity", "license")).alias("license"),
-                                  F.max("similarity").alias("similarity"))
+    tagged = files.select("id", F.regexp_extract("text", SPDX_TAG, 1).alias("license")).where("license <> ''").select(
+        "id", "license", F.lit(1).alias("rank"), F.lit(1).alias("size"), F.lit(1.0).alias("similarity"))
+    order = F.struct("rank", "similarity", -F.col("size"), "license")
+    return alike.unionByName(tagged).groupBy("id").agg(F.max_by("license", order).alias("license"),
+                                                       F.max_by("similarity", order).alias("similarity"))
 
 
 def scan(files: DataFrame, id_col: str = "doc_id", path_col: str = "path", text_col: str = "text",

@@ -109,3 +109,27 @@ def test_short_notices_are_not_filtered_out(spark):
              "Apache 2.0": "Apache-2.0", "Stock moves by 2.0 units": None}
     files = spark.createDataFrame([(line, line) for line in lines], "id string, text string")
     assert {r.id: r.license for r in licenses.declared(files).collect()} == {k: v for k, v in lines.items() if v}
+
+
+def test_usual_forms_of_licences_are_found(spark):
+    bsd = ("Copyright 2020 Ann. All rights reserved.\nRedistribution in binary form must reproduce the above notice in "
+           "the documentation\nand/or other materials provided with the distribution.\n{}THIS SOFTWARE IS PROVIDED BY "
+           "THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\"")
+    texts = {
+        "Licensed under the MIT License.": "MIT", "MIT License\n\nCopyright (c) 2020 Ann": "MIT",
+        "GNU GENERAL PUBLIC LICENSE": "GPL-1.0-or-later", "/* SPDX-License-Identifier: MIT */": "MIT",
+        "# SPDX-License-Identifier: (MIT OR Zlib) AND ISC\ncode": "(MIT OR Zlib) AND ISC",
+        "   GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n": "GPL-3.0",
+        " * under the terms of the GNU Lesser General\n * Public License as published by the Free Software\n"
+        " * Foundation; either version 2.1 of the License": "LGPL-2.1",
+        "word " * 300 + "and it is licensed under the Apache License, Version 2.0 (the License); " + "word " * 300: "Apache-2.0",
+        "Permission is hereby granted, free of\ncharge, to any person obtaining a copy\nof this software and": "MIT",
+        bsd.format(""): "BSD-2-Clause",
+        bsd.format("3. Neither the name of the University nor the names of its\ncontributors may be used to endorse or "
+                   "promote products.\n"): "BSD-3-Clause",
+        "Licensed under CC BY-NC 4.0. Nd so on": "CC-BY-NC-4.0",
+        "Copyright 2020 Ann. All rights reserved.": "proprietary",
+        "The general public moved a license to version 3 of the shelf.": None, "er kam mit\nmit der Lizenz": None}
+    files = spark.createDataFrame([*enumerate(texts)], "id int, text string")
+    found = {r.id: r.license for r in licenses.declared(files).collect()}
+    assert {text: found.get(i) for i, text in enumerate(texts)} == texts
