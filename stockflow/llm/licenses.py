@@ -16,6 +16,8 @@ from collections import Counter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockflow.llm.common import land
+
 SIMILARITY = 0.8
 LICENSE_FILE = r"(?i)^(licen[cs]e|copying|unlicense)([._-].*)?$"
 TERM = r"[a-z0-9][a-z0-9.]*[a-z0-9]|[a-z0-9]"
@@ -184,7 +186,7 @@ def scan(files: DataFrame, id_col: str = "doc_id", path_col: str = "path", text_
     null paths or texts without one, license is null.
     """
     files = files.select(F.col(id_col).alias("id"), F.col(path_col).alias("path"), F.col(text_col).alias("text"))
-    own = declared(files, similarity)
+    own = land(declared(files, similarity), "licenses")  # read twice below
     placed = files.select("id", "path", F.regexp_replace("path", "/?[^/]*$", "").alias("directory"),
                           F.regexp_extract("path", "[^/]*$", 0).alias("name"))
     marked = placed.join(own, "id", "left")
