@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stockflow.llm import (chat, credentials, embeddings, language, licenses, mixing, packing, quality, search,
-                           simhash)
+from stockflow.llm import (chat, credentials, embeddings, language, licenses, mixing, packing, quality, repair,
+                           search, simhash)
 
 
 def read(spark: SparkSession, sf_dir: str, table: str) -> DataFrame:
@@ -106,3 +106,24 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 def file_licenses(files: DataFrame) -> DataFrame:
     """Declared or inherited licence of every file of a source tree (doc_id, path, text)."""
     return licenses.scan(files)
+
+
+def repaired_conversations(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults, cheapest repair and a digest of the repaired turns of every conversation.
+
+    ``conversations`` names the conversations to report; those without a turn have nothing to repair.
+    """
+    report, repaired = repair.repair(turns)
+    line = F.struct("place", "step", F.concat_ws(":", "role", "text").alias("line"))
+    in_order = lambda lines: F.array_join(F.transform(F.array_sort(F.collect_list(lines)), lambda x: x["line"]), "\n")
+    pieces = repaired.groupBy("conv_id", F.shiftright("place", repair.PIECE_BITS).alias("place")).agg(
+        in_order(line).alias("line"))
+    digests = pieces.groupBy("conv_id").agg(F.sha2(in_order(F.struct("place", "line")), 256).alias("repaired_sha256"))
+    numbers = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
+    every = conversations.select("conv_id").distinct()
+    for i, found in enumerate((report, digests)):
+        found = found.withColumnRenamed("conv_id", f"_conv{i}")
+        every = every.join(found, F.col("conv_id").eqNullSafe(F.col(f"_conv{i}")), "left")
+    return every.select("conv_id", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in numbers],
+                        F.coalesce("audit", F.lit("")).alias("audit"),
+                        F.coalesce("repaired_sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"))
