@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stockflow.llm import (chat, credentials, embeddings, language, licenses, mixing, packing, quality, repair,
+from stockflow.llm import (chat, credentials, embeddings, language, lexical, licenses, mixing, packing, quality, repair,
                            search, simhash)
 
 
@@ -127,3 +127,8 @@ def repaired_conversations(turns: DataFrame, conversations: DataFrame) -> DataFr
     return every.select("conv_id", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in numbers],
                         F.coalesce("audit", F.lit("")).alias("audit"),
                         F.coalesce("repaired_sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"))
+
+
+def documents_for_items(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best, to find what leaked into the corpus."""
+    return lexical.rank_documents(read(spark, sf_dir, "documents"), read(spark, sf_dir, "benchmark"))
