@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockflow.llm import (chat, credentials, embeddings, language, lexical, licenses, mixing, packing, quality, repair,
-                           search, simhash)
+                           search, simhash, toxicity)
 
 
 def read(spark: SparkSession, sf_dir: str, table: str) -> DataFrame:
@@ -132,3 +132,11 @@ def repaired_conversations(turns: DataFrame, conversations: DataFrame) -> DataFr
 def documents_for_items(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The twenty documents that match each benchmark item best, to find what leaked into the corpus."""
     return lexical.rank_documents(read(spark, sf_dir, "documents"), read(spark, sf_dir, "benchmark"))
+
+
+def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely each document is toxic, learned from four fifths of the labelled ones."""
+    docs, labels = read(spark, sf_dir, "documents"), read(spark, sf_dir, "labels")
+    held_out = lambda: F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = toxicity.train(docs, labels.where(~held_out()))
+    return toxicity.score(docs, model).select("doc_id", held_out().alias("held_out"), "score", "predicted")
