@@ -94,7 +94,7 @@ def document_grades(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Expected grade of every document: 0 toxic, 1 poor, 2 good, learned from the labels."""
     docs, labels = read(spark, sf_dir, "documents"), read(spark, sf_dir, "labels")
     grades = F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when(F.col("quality") == 1, 2)
-    return quality.grade(docs, quality.train(docs, labels.withColumn("grade", grades)), wanted=2)
+    return quality.grade(docs, quality.train(docs, labels.withColumn("grade", grades), highest=2), wanted=2)
 
 
 def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:

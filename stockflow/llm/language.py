@@ -21,6 +21,8 @@ from pyspark.sql import types as T
 BUCKETS = 1 << 13
 UNDETERMINED = "und"
 AMBIGUOUS_BELOW = 0.6
+#: Shorter texts, of a few words, are too short to tell languages apart surely; they are not ambiguous.
+AMBIGUOUS_FROM = 40
 CHUNK = 1 << 22
 
 
@@ -58,15 +60,21 @@ class LanguageModel:
     code: np.ndarray
     odds: np.ndarray
 
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """The language and its share of belief, from 0 to 1; ``und`` and 0 without a letter."""
+    def predict(self, text: str | None) -> tuple[str, float, bool]:
+        """The language, its share of belief, from 0 to 1, and whether it is ambiguous.
+
+        That is a text of more than a few words whose two best languages are about as likely.
+        Without a letter the language is ``und`` with share 0; of equal languages the first by name
+        is taken.
+        """
         if not self.languages or not text or not any(map(str.isalpha, text)):
-            return UNDETERMINED, 0.0
+            return UNDETERMINED, 0.0, False
         counts = trigram_counts(text)
         margins = self.odds @ counts / math.sqrt(counts.sum())
         loss = np.logaddexp(0, -self.code * margins).mean(1)
         belief = np.exp(loss.min() - loss)
-        return self.languages[int(loss.argmin())], float(1 / belief.sum())
+        close = len(loss) > 1 and 1 / np.sort(belief)[-2:].sum() < AMBIGUOUS_BELOW and counts.sum() >= AMBIGUOUS_FROM
+        return self.languages[int(loss.argmin())], float(1 / belief.sum()), bool(close)
 
 
 def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
@@ -116,8 +124,7 @@ def identify_rows(docs: DataFrame, model: LanguageModel, text_col: str = "text")
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [sent.value.predict(text.as_py()) for text in batch.column(at)]
-            lang, score = [x for x, _ in found], [y for _, y in found]
-            close = [x != UNDETERMINED and y < AMBIGUOUS_BELOW for x, y in found]
+            lang, score, close = zip(*found) if found else ((), (), ())
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(lang, pa.string()), pa.array(score, pa.float64()),
                  pa.array(close, pa.bool_())], names=[*batch.schema.names, "lang_pred", "score", "ambiguous"])

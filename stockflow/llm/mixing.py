@@ -89,16 +89,16 @@ def mix(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", tex
     """How many words of each document the mix takes.
 
     Columns: the id, size (words), source_size and target of its source, epochs (whole copies
-    taken) and taken (words taken, copies counted); with ``with_text`` all columns of ``docs``
-    and these. Every row stays, in any order. A null text has size 0, a null source is a source
+    taken) and taken (words taken, copies counted); with ``with_text`` doc, which holds all
+    columns of ``docs``, in place of the id. Every row stays, in any order. A null text has size 0, a null source is a source
     of its own, rows with one id share one key and are cut alike, and an empty table gives none.
     """
     key = F.xxhash64(F.lit(seed), F.col(id_col))
     sized = docs.select(F.col(source_col).alias("source"), key.alias("key"), F.col(id_col).alias("id"),
                         word_count(text_col).alias("size"))
     if with_text:
-        own = [c for c in docs.columns if c not in ("size", "source_size", "target", "epochs", "taken")]
-        rows = docs.select(*own, F.col(source_col).alias("_source"), key.alias("_key"),
+        own = ["doc"]
+        rows = docs.select(F.struct(*docs.columns).alias("doc"), F.col(source_col).alias("_source"), key.alias("_key"),
                            word_count(text_col).alias("size"))
         sized = land(sized.drop("id"), "mix-sizes")
     else:
@@ -124,12 +124,12 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", source_col: str = "
     without words are kept once where their source is taken at all.
     """
     mixed = mix(docs, id_col, source_col, text_col, with_text=True, **options)
+    text = F.col("doc")[text_col]
     rest = F.col("taken") - F.col("epochs") * F.col("size")
-    words = F.regexp_extract_all(text_col, F.lit(rf"([\x20\x09-\x0D]*{WORD})"), 1)
-    part = F.when(rest == F.col("size"), F.col(text_col)).otherwise(
-        F.array_join(F.slice(words, F.lit(1), rest.cast("int")), ""))
-    copies = F.concat(F.array_repeat(F.col(text_col), F.col("epochs").cast("int")),
+    words = F.regexp_extract_all(text, F.lit(rf"([\x20\x09-\x0D]*{WORD})"), 1)
+    part = F.when(rest == F.col("size"), text).otherwise(F.array_join(F.slice(words, F.lit(1), rest.cast("int")), ""))
+    copies = F.concat(F.array_repeat(text, F.col("epochs").cast("int")),
                       F.when(rest > 0, F.array(part)).otherwise(F.array().cast("array<string>")))
-    copies = F.when((F.col("size") == 0) & (F.col("target") > 0), F.array(text_col)).otherwise(copies)
-    return mixed.withColumn("_copy", F.explode(copies)).select(
-        *[F.col("_copy").alias(c) if c == text_col else F.col(c) for c in docs.columns])
+    copies = F.when((F.col("size") == 0) & (F.col("target") > 0), F.array(text)).otherwise(copies)
+    return mixed.select("doc", F.explode(copies).alias("copy")).select(
+        *[(F.col("copy") if c == text_col else F.col("doc")[c]).alias(c) for c in docs.columns])

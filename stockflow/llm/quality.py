@@ -54,10 +54,13 @@ class GradeModel:
         return 1 / (1 + np.exp(np.clip(self.thresholds - self.weights[found].sum(), -50, 50)))
 
 
-def fit(rows: list[np.ndarray], grades: np.ndarray, rounds: int = 40, rate: float = 0.1,
+def fit(rows: list[np.ndarray], grades: np.ndarray, highest: int = 1, rounds: int = 40, rate: float = 0.1,
         decay: float = 1e-3, seed: int = 5) -> GradeModel:
-    """Maximum likelihood by AdaGrad in small batches; ``grades`` are whole numbers from 0."""
-    top = int(grades.max(initial=1))
+    """Maximum likelihood by AdaGrad in small batches; ``grades`` are whole numbers from 0.
+
+    Grades go up to ``highest`` at least, whether or not it occurs.
+    """
+    top = int(grades.max(initial=max(1, highest)))
     weights, thresholds = np.zeros(BUCKETS), np.linspace(-1, 1, top) if top > 1 else np.zeros(1)
     seen, seen_thresholds = np.full(BUCKETS, 1e-2), np.full(top, 1e-2)
     rng = np.random.default_rng(seed)
@@ -87,11 +90,12 @@ def fit(rows: list[np.ndarray], grades: np.ndarray, rounds: int = 40, rate: floa
 
 
 def train(docs: DataFrame, ratings: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-          grade_col: str = "grade", most: int = TRAINING_ROWS) -> GradeModel:
+          grade_col: str = "grade", most: int = TRAINING_ROWS, highest: int = 1) -> GradeModel:
     """Fit on at most ``most`` rated documents, chosen by a hash of their ids.
 
     The driver gets their feature buckets, not their texts. Ratings without a grade or a
-    document are skipped; without any rating every document gets the same grade.
+    document are skipped; without any rating every document gets the same grade. ``highest`` is
+    the top grade, which need not occur.
     """
     chosen = ratings.select(F.col(id_col).alias("_rated"), F.col(grade_col).cast("int").alias("grade")).dropna()
     chosen = chosen.orderBy(F.xxhash64("_rated"), "_rated").limit(most)
@@ -103,7 +107,7 @@ def train(docs: DataFrame, ratings: DataFrame, id_col: str = "doc_id", text_col:
     # At most ``most`` ids and grades are sent to all tasks.
     rated = docs.select(id_col, text_col).join(F.broadcast(chosen), F.col(id_col) == F.col("_rated"))
     sample = rated.select("grade", text_col).mapInPandas(read, "grade int, found array<int>").toPandas()
-    return fit([np.asarray(x, np.int64) for x in sample["found"]], sample["grade"].to_numpy(np.int64))
+    return fit([np.asarray(x, np.int64) for x in sample["found"]], sample["grade"].to_numpy(np.int64), highest)
 
 
 def grade(docs: DataFrame, model: GradeModel, wanted: int, id_col: str = "doc_id",

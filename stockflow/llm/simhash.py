@@ -145,7 +145,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """The documents that have the smallest id of their group; columns as in ``docs``."""
-    groups = near_duplicates(docs, id_col, text_col, **options)
-    kept = groups.where(F.col(id_col) == F.col("component_id")).select(F.col(id_col).alias("_kept"))
-    return docs.join(kept, docs[id_col] == kept["_kept"], "left_semi")
+    """One document of each group, the one of the smallest id; columns as in ``docs``.
+
+    Of rows with equal ids in a group one stays as well. A null id counts as larger than any.
+    """
+    whole = docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("row"))
+    whole = land(whole, "numbered")
+    doc_id, text = F.col("doc")[id_col], F.col("doc")[text_col]
+    order = F.struct(doc_id.isNull().alias("unknown"), doc_id.alias("id"), "row")
+    groups = near_duplicates(whole.select(order.alias("place"), text.alias("text")), "place", "text", **options)
+    kept = groups.where("place = component_id").select("place.row")
+    return whole.join(kept, "row", "left_semi").select(*[F.col("doc")[c].alias(c) for c in docs.columns])

@@ -109,11 +109,14 @@ def fit(rows: list[np.ndarray], toxic: np.ndarray, swaps: list[tuple[np.ndarray,
     bias = float(np.log(share / (1 - share)))
     if not 0 < toxic.sum() < len(toxic):
         return ToxicityModel({}, bias)
-    flat, owner = np.concatenate(rows), np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-    alone = np.abs(np.bincount(flat, (toxic.mean() - toxic)[owner], BUCKETS)) / len(rows)
-    use = ((np.bincount(flat, minlength=BUCKETS) >= least) & (alone >= sparsity / 2))[flat]
-    names, flat = np.unique(flat[use], return_inverse=True)
-    owner, count = owner[use], len(names)
+    texts, alone = np.zeros(BUCKETS, np.int32), np.zeros(BUCKETS)
+    for row, label in zip(rows, toxic):  # all features of all rows at once would not fit into memory
+        texts[row] += 1
+        alone[row] += toxic.mean() - label
+    use = (texts >= least) & (np.abs(alone) / len(rows) >= sparsity / 2)
+    rows = [row[use[row]] for row in rows]
+    names, flat = np.unique(np.concatenate(rows), return_inverse=True)
+    owner, count = np.repeat(np.arange(len(rows)), [len(row) for row in rows]), len(names)
     # Swaps as signed entries; features that no text has keep the weight 0.
     ends = [np.concatenate(s) for s in swaps]
     signs = np.concatenate([np.repeat([-1.0, 1.0], [len(a), len(b)]) for a, b in swaps] or [np.empty(0)])
@@ -155,17 +158,18 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
         for batch in batches:
             texts = [text.as_py() for text in batch.column(1)]
             found = [sorted(features(distinct_words(text))) for text in texts]
-            swaps = [[{"gone": sorted(gone), "new": sorted(new)} for gone, new in swapped(text)] for text in texts]
+            once = [{(*sorted(gone), -1, *sorted(new)): (gone, new) for gone, new in swapped(text)} for text in texts]
+            swaps = [[{"gone": sorted(gone), "new": sorted(new)} for gone, new in pairs.values()] for pairs in once]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int32())), pa.array(swaps, pa.list_(
                 pa.struct([("gone", pa.list_(pa.int32())), ("new", pa.list_(pa.int32()))])))], names=["toxic", "found", "swaps"])
 
     # At most ``most`` ids and labels are sent to all tasks.
     rows = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).join(
         F.broadcast(chosen), F.col("_id") == F.col("_labelled")).select("_toxic", "_text").mapInArrow(
-            read, "toxic double, found array<int>, swaps array<struct<gone: array<int>, new: array<int>>>").toPandas()
+            read, "toxic double, found array<int>, swaps array<struct<gone: array<int>, new: array<int>>>").toArrow()
     array = lambda x: np.asarray(x, np.int64)
-    swaps = [(array(s["gone"]), array(s["new"])) for row in rows["swaps"] for s in row]
-    return fit([array(x) for x in rows["found"]], rows["toxic"].to_numpy(np.float64), swaps)
+    swaps = [(array(s["gone"]), array(s["new"])) for row in rows["swaps"].to_pylist() for s in row]
+    return fit([x.values.to_numpy() for x in rows["found"]], rows["toxic"].to_numpy(), swaps)
 
 
 def score(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

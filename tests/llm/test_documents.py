@@ -186,3 +186,39 @@ def test_grades_of_held_out_documents(spark, nothing):
     assert np.mean(right) > 0.95 and len(found) == 301
     assert all(0 <= r.expected_grade <= 2 for r in found.values())
     assert quality.grade(nothing, quality.train(nothing, frame), wanted=2).count() == 0
+
+
+def test_short_texts_are_not_ambiguous(spark):
+    made = {"en": "the and with that this from have", "de": "der die und nicht ein mit auf"}
+    rows = [(i, " ".join(np.random.default_rng(i).choice(made[lang].split(), 12)), lang)
+            for i in range(40) for lang in [["en", "de"][i % 2]]]
+    model = language.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    for words in (1, 2, 3, 5):
+        assert not any(model.predict(" ".join([w] * words))[2] for text in made.values() for w in text.split())
+    assert model.predict("zz xx qq " * 20)[2] and not model.predict("zz xx")[2]
+
+
+def test_one_row_of_each_group_stays(spark):
+    """Null and repeated ids, and columns named like those used inside."""
+    rows = [(1, prose(60, 1)), (1, prose(60, 1)), (2, prose(60, 1)), (None, prose(80, 2)), (None, prose(80, 2)),
+            (None, prose(90, 3)), (3, prose(90, 3)), (3, prose(70, 4))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 AS row", "2 AS fp", "3 AS _kept", "4 AS doc")
+    kept = simhash.one_of_each(docs)
+    assert kept.columns == docs.columns
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted(
+        [rows[0], rows[3], rows[6], rows[7]], key=str)
+
+
+def test_mixing_keeps_columns_of_any_name(docs):
+    more = docs.selectExpr("*", "doc_id AS _source", "doc_id AS epochs", "doc_id AS taken", "doc_id AS _key", "doc_id AS copy")
+    mixed = mixing.mixed_documents(more)
+    assert mixed.columns == more.columns
+    assert mixed.where("NOT (_source <=> doc_id AND epochs <=> doc_id AND taken <=> doc_id AND copy <=> doc_id)").count() == 0
+
+
+def test_grades_without_ratings(spark):
+    docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
+    for ratings in ([], [(1, 0)], [(2, 1), (1, 0)]):
+        ratings = spark.createDataFrame(ratings, "doc_id long, grade int")
+        found = quality.grade(docs, quality.train(docs, ratings, highest=2), wanted=2).collect()
+        assert len(found) == 2 and all(0 <= r.tail_probability <= 1 for r in found)
