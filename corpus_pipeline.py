@@ -11,8 +11,10 @@ from stockflow.session import work_dir
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter or whose language cannot be told."""
+    """Drop documents without a letter or that mix languages; all stay where no language is known."""
     model = language.train(language.training_rows(docs))
+    if not model.languages:
+        return docs
     found = language.identify_rows(docs, model)
     return found.where("lang_pred <> 'und' AND NOT ambiguous").select(*docs.columns)
 
