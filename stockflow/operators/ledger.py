@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from stockflow.functions.expressions import canonical_value, signed_quantity
 from stockflow.schemas import MOVEMENT_STATUSES, MOVEMENT_TYPES, STOCK_MOVEMENTS
+from stockflow.sources.tables import landed
 
 KEY = ["product_id", "warehouse_id"]
 MOVEMENT_COLUMNS = STOCK_MOVEMENTS.column_names
@@ -179,6 +180,40 @@ def keyed_scan(df: DataFrame, keys: list[str], order: str, value: str, how: str,
     return joined.withColumn(out, res).drop("_bucket", "_local", "_offset")
 
 
+def running_sums(df: DataFrame, keys: list[str], order: str, values: list[str],
+                 bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+    """Add ``<value>_before`` for each value: its sum over earlier rows of the same key, 0 for the first.
+
+    Works like ``keyed_scan``, but computes its input once, however expensive it is.
+    """
+    place = [*keys, "_bucket"]
+    earlier = Window.partitionBy(*place).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    rows = df.withColumn("_bucket", F.floor(F.col(order) / F.lit(bucket_width)))
+    rows = landed(rows.withColumns({f"_{v}": F.coalesce(F.sum(v).over(earlier), F.lit(0)) for v in values}), "sums")
+    totals = rows.groupBy(*place).agg(*[F.sum(v).alias(v) for v in values])
+    buckets = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*place, *[F.coalesce(F.sum(v).over(buckets), F.lit(0)).alias(f"{v}_before") for v in values])
+    joined = rows.join(offsets, place)
+    return joined.withColumns({f"{v}_before": F.col(f"{v}_before") + F.col(f"_{v}") for v in values}).drop(
+        "_bucket", *[f"_{v}" for v in values])
+
+
+def last_known(df: DataFrame, keys: list[str], position: str, value: str, bucket_width: int) -> DataFrame:
+    """Fill ``value`` from the row of the same key with the largest value at or before each row's position.
+
+    With a struct that starts with the position, this is an as-of lookup. A key's positions are cut
+    into buckets; what is known at the end of a bucket is carried on between buckets, so no key is
+    sorted by one task.
+    """
+    place = [*keys, "_bucket"]
+    so_far = Window.partitionBy(*place).orderBy(position).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = df.withColumn("_bucket", F.floor(F.col(position) / F.lit(bucket_width)))
+    rows = landed(rows.withColumn(value, F.max(value).over(so_far)), "known")
+    buckets = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    ends = rows.groupBy(*place).agg(F.max(value).alias("_end")).select(*place, F.max("_end").over(buckets).alias("_carried"))
+    return rows.join(ends, place).withColumn(value, F.coalesce(value, "_carried")).drop("_bucket", "_carried")
+
+
 def running_balance(valid: DataFrame, opening: DataFrame | None = None,
                     bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
     """Unguarded balance each movement sees and leaves on its key.

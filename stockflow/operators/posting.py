@@ -1,16 +1,14 @@
 """Guarded posting of movements and transfers onto balances.
 
 The stock guard is not a prefix sum: a refused row leaves the balance alone and
-so changes what every later row sees. Posting is therefore a fold in id order.
-Rows before a key's first overdraft are never refused and come from the bucketed
-balance scan; the rest is one shuffle by (product, warehouse), a sort within
-partitions and ``mapInArrow``. Transfers are then folded the same way per product,
-over the resulting balances only. The fold streams Arrow batches and carries only
-the balances of the current product across batch boundaries, so no group is ever
-collected into memory.
-
-The dependency chain is sequential within a key, so one key is always folded by
-one task; keys, and products for transfers, are spread over all tasks.
+so changes what every later row sees. It can still be worked on in parallel. A
+key's rows are cut into ranges of ids, and each range is summed up by its net
+change and the lowest balance it needs at its start to refuse nothing. A range
+that gets it takes its balances from sums over its rows. Only the others are
+replayed row by row in id order, by ``mapInArrow`` over one shuffle and a sort.
+Such a fold streams Arrow batches and carries only the balances of the current
+product across batch boundaries, so no group is ever collected into memory.
+Transfers are then folded the same way per product, over the resulting balances.
 
 Rules: a key with no balance takes ``+quantity`` from its first accepted row
 whatever the type (``strict=True`` starts it at 0 instead). An outbound row
@@ -24,13 +22,14 @@ from __future__ import annotations
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stockflow.functions.expressions import canonical_value, movement_sign
+from stockflow.functions.expressions import canonical_value, movement_sign, signed_quantity
 from stockflow.operators import ledger
 from stockflow.schemas import OUTBOUND_TYPES, TRANSFER_STATUSES
+from stockflow.sources.tables import landed
 
 KEY = ["product_id", "warehouse_id"]
 
@@ -189,50 +188,111 @@ def _fold(rows: DataFrame, partition_cols: list[str], strict: bool) -> DataFrame
     return ordered.mapInArrow(lambda it: _fold_rows(it, strict), POSTED_SCHEMA)
 
 
-def post_movements(valid: DataFrame, opening: DataFrame, strict: bool = False) -> DataFrame:
+def _rows_by_range(valid: DataFrame, width: int) -> DataFrame:
+    """Movements with the sum of the earlier changes in their key's range of ids, null for its first row.
+
+    Copies of a row share its key and range, so one shuffle serves to drop them and to sum.
+    """
+    place = [*KEY, "_range"]
+    rows = valid.select("movement_id", *KEY, "movement_type", F.col("quantity").cast("bigint").alias("quantity"),
+                        F.floor(F.col("movement_id") / F.lit(width)).alias("_range"))
+    rows = rows.repartition(*place).dropDuplicates([*place, "movement_id"]).withColumn("_delta", signed_quantity())
+    earlier = Window.partitionBy(*place).orderBy("movement_id").rowsBetween(Window.unboundedPreceding, -1)
+    return rows.withColumn("_before", F.sum("_delta").over(earlier))
+
+
+def _range_summaries(rows: DataFrame, opening: DataFrame) -> DataFrame:
+    """One row per key and range: its net ``gain``, the balance it ``needs`` and the unguarded one at its ``start``.
+
+    A key without a balance starts at 0 here, and its first row, which adds its quantity whatever
+    its type, needs nothing; ``turned`` is what that adds to the row's own change.
+    """
+    out, first = F.col("movement_type").isin(*OUTBOUND_TYPES), F.struct("quantity", "_delta")
+    ranges = rows.groupBy(*KEY, "_range").agg(
+        F.sum("_delta").alias("net"), F.max(F.when(out, F.col("quantity") - F.col("_before"))).alias("later"),
+        F.min_by(first, "movement_id").alias("first"))
+    by_range = Window.partitionBy(*KEY).orderBy("_range")
+    ranges = ranges.join(opening.withColumnRenamed("quantity", "opening"), KEY, "left").withColumn(
+        "new", F.col("opening").isNull() & (F.row_number().over(by_range) == 1))
+    turned = F.when(F.col("new"), F.col("first.quantity") - F.col("first._delta")).otherwise(0)
+    needs = F.when(F.col("new"), F.col("later") - turned).otherwise(
+        F.greatest("later", F.when(F.col("first._delta") < 0, F.col("first.quantity"))))
+    ranges = ranges.withColumns({"turned": turned, "needs": needs, "gain": F.col("net") + turned})
+    start = F.coalesce("opening", F.lit(0)) + F.coalesce(
+        F.sum("gain").over(by_range.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    return ranges.select(*KEY, "_range", "new", "turned", "needs", "gain", start.alias("start"))
+
+
+def post_movements(valid: DataFrame, opening: DataFrame, strict: bool = False,
+                   range_width: int = ledger.DEFAULT_BUCKET_WIDTH) -> DataFrame:
     """Guarded posting of valid movements onto opening balances, per key in id order.
 
     Returns ``POSTED_SCHEMA`` rows: one ``movement`` verdict per distinct movement
     and one ``balance`` row per key holding a balance afterwards (untouched
     opening keys and zero balances included). ``valid`` may still hold re-sent copies.
 
-    Up to a key's first overdraft no row is refused, so guarded and unguarded balances are
-    equal: those rows take theirs from the bucketed scan, which spreads a hot key over many
-    tasks. Only the rows from the first overdraft on are folded, from the balance found there.
+    Refused rows only ever leave more in stock, by an ``extra`` that stays the same until the
+    next refusal. In each round every key passes over all ranges that refuse nothing with its
+    extra and replays the next one; the number of ranges replayed at once doubles, so keys that
+    are short all the time take few rounds.
     """
     opening = opening.select(*KEY, F.col("quantity").cast("bigint").alias("quantity")).dropDuplicates(KEY)
-    valid = valid.select("movement_id", *KEY, "movement_type", "quantity").dropDuplicates(["movement_id"])
-    start = opening
+    rows = landed(_rows_by_range(valid, range_width), "movements")
     if strict:
-        new = valid.select(*KEY).distinct().join(opening, KEY, "left_anti")
-        start = opening.union(new.select(*KEY, F.lit(0).cast("bigint")))
-    scanned = ledger.running_balance(valid, start).drop("_delta").checkpoint()
-    short = (F.col("movement_type").isin(*OUTBOUND_TYPES) & (F.col("balance_before") < F.col("quantity")))
-    keys = scanned.groupBy(*KEY).agg(
-        F.min(F.when(short, F.struct("movement_id", "balance_before"))).alias("turn"),
-        F.min("movement_id").alias("first_id"),
-        F.max_by("balance_after", "movement_id").alias("last_balance"))
-    split = scanned.join(keys.select(*KEY, F.col("turn.movement_id").alias("turn_id")), KEY)
-    rest = F.coalesce(F.col("movement_id") >= F.col("turn_id"), F.lit(False))
-    openings = keys.filter("turn IS NOT NULL").select(*KEY, F.col("turn.balance_before").alias("quantity"))
-    folded = _fold(_opening_rows(openings).unionByName(_movement_rows(split.filter(rest))), KEY, strict)
-
-    columns = [f.name for f in POSTED_SCHEMA.fields]
-    none = F.lit(None)
-    calm = split.filter(~rest).select(
-        F.lit("movement").alias("kind"), F.col("movement_id").alias("id"), *KEY,
-        none.cast("bigint").alias("to_warehouse_id"), "movement_type", F.col("quantity").cast("bigint").alias("quantity"),
-        F.lit(True).alias("accepted"), "balance_before", "balance_after")
-    # A folded key also changed when rows before its first overdraft moved it.
-    before = keys.select(*KEY, (F.col("first_id") < F.col("turn.movement_id")).alias("moved"))
-    folded = folded.join(before, KEY).withColumn("accepted", F.when(
-        F.col("kind") == "balance", F.col("accepted") | F.col("moved")).otherwise(F.col("accepted")))
-    settled = start.join(keys, KEY, "full_outer").filter("turn IS NULL").select(
-        F.lit("balance").alias("kind"), none.cast("bigint").alias("id"), *KEY,
-        none.cast("bigint").alias("to_warehouse_id"), none.cast("string").alias("movement_type"),
-        none.cast("bigint").alias("quantity"), F.col("last_balance").isNotNull().alias("accepted"),
-        none.cast("bigint").alias("balance_before"), F.coalesce("last_balance", "quantity").alias("balance_after"))
-    return calm.select(*columns).unionByName(folded.select(*columns)).unionByName(settled.select(*columns))
+        new = rows.select(*KEY).distinct().join(opening, KEY, "left_anti")
+        opening = opening.union(new.select(*KEY, F.lit(0).cast("bigint")))
+    left = _range_summaries(rows, opening).withColumn("extra", F.lit(0).cast("bigint"))
+    calm, replayed, ends, at_once = [], [], [], 1
+    while True:
+        short = F.min(F.when(F.col("start") + F.col("extra") < F.col("needs"), F.col("_range"))).over(
+            Window.partitionBy(*KEY))
+        nth = F.count_if(F.col("_range") >= F.col("short")).over(Window.partitionBy(*KEY).orderBy("_range"))
+        left = landed(left.withColumn("short", short).withColumn("nth", nth), "ranges")
+        most = left.agg(F.max("nth")).first()[0] or 0
+        calm.append(left.filter("short IS NULL OR _range < short"))
+        if not most:
+            break
+        due = left.filter("_range >= short")
+        now = due.filter(F.col("nth") <= at_once)
+        openings = now.filter("nth = 1 AND NOT new").select(*KEY, (F.col("start") + F.col("extra")).alias("quantity"))
+        again = landed(_fold(_opening_rows(openings).unionByName(
+            _movement_rows(rows.join(now.select(*KEY, "_range"), [*KEY, "_range"]))), KEY, False), "replayed")
+        replayed.append(again)
+        end = again.filter("kind = 'balance'").select(*KEY, F.col("balance_after").alias("balance"), "accepted")
+        ends.append(end.join(now.groupBy(*KEY).agg(F.max("_range").alias("_range")), KEY))
+        if most <= at_once:
+            break
+        # What later ranges start with beyond the unguarded balance.
+        later = due.filter(F.col("nth") > at_once).drop("nth", "short", "extra")
+        first = F.first("start").over(Window.partitionBy(*KEY).orderBy("_range"))
+        left = later.join(end, KEY).withColumn("extra", F.col("balance") - first).drop("balance", "accepted")
+        at_once *= 2
+    posted = _as_posted(rows, reduce(DataFrame.unionByName, calm), opening, ends)
+    return reduce(DataFrame.unionByName, [posted, *[again.filter("kind = 'movement'") for again in replayed]])
+
+
+def _as_posted(rows: DataFrame, calm: DataFrame, opening: DataFrame, ends: list[DataFrame]) -> DataFrame:
+    """Verdicts of the ranges that refuse nothing, and the last balance of every key.
+
+    ``ends`` has the balances that replayed ranges leave.
+    """
+    none = F.lit(None).cast("bigint")
+    found = calm.select(*KEY, "_range", "new", "turned", (F.col("start") + F.col("extra")).alias("balance"), "gain")
+    first = F.col("_before").isNull() & F.col("new")
+    before = F.when(~first, F.col("balance") + F.coalesce("_before", F.lit(0)) + F.col("turned"))
+    verdicts = rows.join(found, [*KEY, "_range"]).select(
+        F.lit("movement").alias("kind"), F.col("movement_id").alias("id"), *KEY, none.alias("to_warehouse_id"),
+        "movement_type", "quantity", F.lit(True).alias("accepted"), before.alias("balance_before"),
+        F.coalesce(before + F.col("_delta"), F.col("quantity")).alias("balance_after"))
+    last = reduce(DataFrame.unionByName, [
+        opening.select(*KEY, none.alias("_range"), F.col("quantity").alias("balance"), F.lit(False).alias("accepted")),
+        found.select(*KEY, "_range", (F.col("balance") + F.col("gain")).alias("balance"), F.lit(True).alias("accepted")),
+        *[end.select(*KEY, "_range", "balance", "accepted") for end in ends]])
+    last = last.groupBy(*KEY).agg(F.max(F.struct("_range", "balance")).alias("last"), F.max("accepted").alias("accepted"))
+    return verdicts.unionByName(last.select(
+        F.lit("balance").alias("kind"), none.alias("id"), *KEY, none.alias("to_warehouse_id"),
+        F.lit(None).cast("string").alias("movement_type"), none.alias("quantity"), "accepted",
+        none.alias("balance_before"), F.col("last.balance").alias("balance_after")))
 
 
 def final_balances(posted: DataFrame) -> DataFrame:
@@ -332,3 +392,20 @@ def transfer_legs(transfers: DataFrame, now: Column) -> DataFrame:
                     F.concat(F.lit("TR-"), F.col("transfer_id").cast("string")).alias(
                         "reference_id"),
                     "created_by"))
+
+
+def unbalanced_legs(transfers: DataFrame, valid: DataFrame, now: Column) -> DataFrame:
+    """Groups of transfer legs whose units booked differ from those that completed transfers call for.
+
+    A group is a reference, product, warehouse and direction; null is a reference of its own.
+    Both sides are summed together with map-side combine, so nothing is joined.
+    """
+    group = ["reference_id", "product_id", "warehouse_id", "movement_type"]
+    units = F.col("quantity").cast("bigint")
+    expected = transfer_legs(transfers.filter(F.lower("transfer_status") == "completed"), now)
+    booked = valid.filter(F.col("movement_type").isin("transfer_out", "transfer_in"))
+    zero = F.lit(0).cast("bigint")
+    legs = expected.select(*group, units.alias("expected"), zero.alias("booked")).unionByName(
+        booked.select(*group, zero.alias("expected"), units.alias("booked")))
+    return legs.groupBy(*group).agg(F.sum("expected").alias("expected_units"), F.sum("booked").alias("booked_units")).filter(
+        "expected_units <> booked_units")

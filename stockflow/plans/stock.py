@@ -15,6 +15,7 @@ from stockflow.operators.audit import assign_ids
 from stockflow.operators.mutations import update_where
 from stockflow.plans.common import Tables, job_dir, store, store_many
 from stockflow.schemas import STOCK_MOVEMENTS
+from stockflow.sources.tables import load_table
 
 KEY = ["product_id", "warehouse_id"]
 VERDICT_COLUMNS = ["movement_id", "product_id", "warehouse_id", "movement_type", "quantity",
@@ -31,7 +32,7 @@ def _ts(value: str):
     return F.lit(value).cast("timestamp_ntz")
 
 
-def _valid(t: Tables, dedupe: bool = True, dated_before: str | None = None,
+def valid_movements(t: Tables, dedupe: bool = True, dated_before: str | None = None,
            only: str | None = None) -> DataFrame:
     """Accepted movements; copies are equal, so rows are filtered before copies are dropped.
 
@@ -88,41 +89,48 @@ def rebuild_stock_levels(spark: SparkSession, source_dir: str, out_dir: str | No
     """Balance of every key rebuilt from the whole accepted ledger, without any guard."""
     t = Tables(spark, source_dir)
     out = job_dir(spark, "rebuild_stock_levels", source_dir, out_dir)
-    return store(ledger.rebuild_levels(_valid(t)), f"{out}/stock_levels")
+    return store(ledger.rebuild_levels(valid_movements(t)), f"{out}/stock_levels")
 
 
 def completed_stock_levels(spark: SparkSession, source_dir: str) -> DataFrame:
     """Balances counting only completed movements."""
     t = Tables(spark, source_dir)
-    return ledger.rebuild_levels(_valid(t, only="movement_status = 'completed'"))
+    return ledger.rebuild_levels(valid_movements(t, only="movement_status = 'completed'"))
 
 
 def refresh_stock_levels(spark: SparkSession, source_dir: str,
                          now: str = "2026-07-01 00:00:00", batch_id: str = "0",
-                         out_dir: str | None = None) -> DataFrame:
+                         out_dir: str | None = None, snapshot_dir: str | None = None) -> DataFrame:
     """Merge the accepted movements into the stored snapshot, writing a new snapshot.
 
-    The old snapshot is never edited. The new one is written to a location named
-    by the batch id and always derived from the old snapshot, so rerunning a batch
-    rewrites the same result instead of applying the batch twice.
+    The old snapshot is never edited. ``snapshot_dir`` is the ``out_dir`` of an earlier run whose
+    snapshot is to be refreshed; by default it is the folder of the tables. Each snapshot keeps
+    the ids of all batches in it, so a batch that is sent again does not apply twice.
     """
     t = Tables(spark, source_dir)
     out = job_dir(spark, "refresh_stock_levels", source_dir, out_dir)
-    merged = ledger.refresh_levels(t["stock_levels"], _valid(t), _ts(now))
-    return store(merged, f"{out}/batch={batch_id}")
+    levels = load_table(spark, snapshot_dir, "stock_levels") if snapshot_dir else t["stock_levels"]
+    applied = spark.createDataFrame([(batch_id,)], "batch_id string")
+    if snapshot_dir:
+        earlier = spark.read.schema(applied.schema).parquet(f"{snapshot_dir}/applied_batches")
+        if not earlier.filter(F.col("batch_id") == batch_id).isEmpty():
+            return levels
+        applied = earlier.union(applied)
+    merged = ledger.refresh_levels(levels, valid_movements(t), _ts(now))
+    return store_many([(merged, f"{out}/stock_levels.parquet"), (applied, f"{out}/applied_batches")])[0]
 
 
 def running_balance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every accepted movement with the unguarded balance it sees and leaves."""
     t = Tables(spark, source_dir)
-    return ledger.running_balance(_valid(t)).select(
+    return ledger.running_balance(valid_movements(t)).select(
         "movement_id", *KEY, "balance_before", "balance_after")
 
 
 def first_overdraft(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per key, the first outbound movement that exceeds its unguarded balance."""
     t = Tables(spark, source_dir)
-    return ledger.first_overdraft(_valid(t), t["stock_levels"]).select(
+    return ledger.first_overdraft(valid_movements(t), t["stock_levels"]).select(
         *KEY, "movement_id", "quantity", "balance_before")
 
 
@@ -137,20 +145,20 @@ def post_batch_or_fail(spark: SparkSession, source_dir: str, out_dir: str | None
 def reconcile_stock(spark: SparkSession, source_dir: str) -> DataFrame:
     """Keys whose stored balance differs from the plain signed sum of the accepted ledger."""
     t = Tables(spark, source_dir)
-    return ledger.reconcile_levels(t["stock_levels"], _valid(t))
+    return ledger.reconcile_levels(t["stock_levels"], valid_movements(t))
 
 
 def stock_as_of(spark: SparkSession, source_dir: str, as_of: str = "2025-10-01 00:00:00"
                 ) -> DataFrame:
     """Balances at ``as_of`` from opening balances and earlier-dated movements."""
     t = Tables(spark, source_dir)
-    return ledger.levels_as_of(t["stock_levels"], _valid(t, dated_before=as_of), _ts(as_of))
+    return ledger.levels_as_of(t["stock_levels"], valid_movements(t, dated_before=as_of), _ts(as_of))
 
 
 def backdated_movements(spark: SparkSession, source_dir: str) -> DataFrame:
     """Accepted movements dated before an earlier-recorded movement of the same key."""
     t = Tables(spark, source_dir)
-    return ledger.backdated_movements(_valid(t))
+    return ledger.backdated_movements(valid_movements(t))
 
 
 def balance_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -163,8 +171,7 @@ def balance_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _posted_outputs(posted: DataFrame, out: str) -> DataFrame:
     """Write the verdict ledger, its quarantine and the new snapshot; return the verdicts."""
-    written = store(posted, f"{out}/posted")
-    verdicts = (written.filter(F.col("kind") == "movement")
+    verdicts = (posted.filter(F.col("kind") == "movement")
                 .select(F.col("id").alias("movement_id"), *KEY, "movement_type",
                         F.col("quantity").cast("int").alias("quantity"), "accepted",
                         "balance_before", "balance_after"))
@@ -172,8 +179,7 @@ def _posted_outputs(posted: DataFrame, out: str) -> DataFrame:
         (verdicts, f"{out}/ledger"),
         (verdicts.filter(~F.col("accepted")).select(
             "movement_id", F.lit("insufficient_stock").alias("reason")), f"{out}/quarantine"),
-        (written.filter(F.col("kind") == "balance").select(
-            *KEY, F.col("balance_after").alias("quantity")), f"{out}/stock_levels"),
+        (posting.final_balances(posted), f"{out}/stock_levels"),
     ])
     return ledger_out
 
@@ -183,7 +189,7 @@ def post_movements(spark: SparkSession, source_dir: str, out_dir: str | None = N
     """Post valid movements onto opening balances in id order under the stock guard."""
     t = Tables(spark, source_dir)
     out = job_dir(spark, "post_movements", source_dir, out_dir)
-    posted = posting.post_movements(_valid(t, dedupe=False), t["stock_levels"])
+    posted = posting.post_movements(valid_movements(t, dedupe=False), t["stock_levels"])
     return _posted_outputs(posted, out)
 
 
@@ -192,20 +198,20 @@ def post_movements_strict(spark: SparkSession, source_dir: str, out_dir: str | N
     """Guarded posting where a key without a balance starts at zero."""
     t = Tables(spark, source_dir)
     out = job_dir(spark, "post_movements_strict", source_dir, out_dir)
-    posted = posting.post_movements(_valid(t, dedupe=False), t["stock_levels"], strict=True)
+    posted = posting.post_movements(valid_movements(t, dedupe=False), t["stock_levels"], strict=True)
     return _posted_outputs(posted, out)
 
 
 def refusal_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Refused outbound movements and units per warehouse and type."""
     t = Tables(spark, source_dir)
-    posted = posting.post_movements(_valid(t, dedupe=False), t["stock_levels"])
+    posted = posting.post_movements(valid_movements(t, dedupe=False), t["stock_levels"])
     verdicts = posted.filter(F.col("kind") == "movement")
     return reports.refusal_summary(verdicts)
 
 
 def _after_transfers(t: Tables) -> DataFrame:
-    return posting.post_then_transfer(_valid(t, dedupe=False), t["stock_levels"],
+    return posting.post_then_transfer(valid_movements(t, dedupe=False), t["stock_levels"],
                                       _valid_pending_transfers(t))
 
 
@@ -223,14 +229,13 @@ def process_transfers(spark: SparkSession, source_dir: str, now: str = "2026-07-
                       out_dir: str | None = None) -> DataFrame:
     """Apply pending transfers after the posted movements, moving stock only when the source holds enough.
 
-    Writes both legs of accepted transfers to the ledger with new movement ids
-    above the current maximum, the transfers with accepted ones completed, and the
-    resulting balance snapshot.
+    Writes new versions of three tables: the ledger, to which both legs of accepted
+    transfers are added with movement ids above the current maximum, the transfers with
+    accepted ones completed, and the resulting balances.
     """
     t = Tables(spark, source_dir)
     out = job_dir(spark, "process_transfers", source_dir, out_dir)
-    moved = store(posting.post_movements(_valid(t, dedupe=False), t["stock_levels"]),
-                  f"{out}/posted_movements")
+    moved = posting.post_movements(valid_movements(t, dedupe=False), t["stock_levels"])
     posted = store(posting.apply_transfers(_final_balances(moved), _valid_pending_transfers(t)),
                    f"{out}/posted")
     verdicts = (posted.filter(F.col("kind") == "transfer")
@@ -246,15 +251,12 @@ def process_transfers(spark: SparkSession, source_dir: str, now: str = "2026-07-
     top = t["stock_movements"].agg(F.max("movement_id")).first()[0] or 0
     numbered = assign_ids(legs.withColumn("_order", F.col("transfer_id") * 2 + F.col("leg")),
                           "_order", int(top), "movement_id")
-    new_movements = numbered.select(
-        "movement_id", "transfer_id", "leg", "product_id", "warehouse_id", "quantity",
-        "movement_type", "unit_price", "movement_status", "movement_date", "reference_id",
-        "created_by")
+    legs = numbered.withColumn("notes", F.lit(None).cast("string")).select(*STOCK_MOVEMENTS.column_names)
     applied = verdicts.select("transfer_id", F.col("accepted").alias("_ok"))
     updated = update_where(t["stock_transfers"].join(applied, "transfer_id", "left"),
                            F.col("_ok"), {"transfer_status": F.lit("completed")}).drop("_ok")
     store_many([(_final_balances(posted), f"{out}/stock_levels"),
-                (new_movements, f"{out}/new_movements"),
+                (t["stock_movements"].unionByName(legs), f"{out}/stock_movements"),
                 (updated, f"{out}/stock_transfers")])
     return verdicts.select(
         "transfer_id", "product_id", "from_warehouse_id", "to_warehouse_id", "quantity",
@@ -330,35 +332,35 @@ def transfer_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def movement_daily_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     t = Tables(spark, source_dir)
-    return reports.movement_daily_summary(_valid(t))
+    return reports.movement_daily_summary(valid_movements(t))
 
 
 def top_moving_products(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
     t = Tables(spark, source_dir)
     return reports.top_moving_products(
-        _valid(t, only="movement_type = 'sale' AND movement_status = 'completed'"), k)
+        valid_movements(t, only="movement_type = 'sale' AND movement_status = 'completed'"), k)
 
 
 def dead_stock(spark: SparkSession, source_dir: str, as_of: str = "2026-07-01 00:00:00",
                days: int = 90) -> DataFrame:
     t = Tables(spark, source_dir)
     return reports.dead_stock(
-        t["stock_levels"], _valid(t, False, as_of, "movement_type = 'sale'"), _ts(as_of), days)
+        t["stock_levels"], valid_movements(t, False, as_of, "movement_type = 'sale'"), _ts(as_of), days)
 
 
 def never_stocked_products(spark: SparkSession, source_dir: str) -> DataFrame:
     t = Tables(spark, source_dir)
-    return reports.never_stocked_products(t["products"], t["stock_levels"], _valid(t, dedupe=False))
+    return reports.never_stocked_products(t["products"], t["stock_levels"], valid_movements(t, dedupe=False))
 
 
 def approx_distinct_products(spark: SparkSession, source_dir: str) -> DataFrame:
     t = Tables(spark, source_dir)
-    return reports.approx_distinct_products(_valid(t, dedupe=False))
+    return reports.approx_distinct_products(valid_movements(t, dedupe=False))
 
 
 def approx_quantity_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     t = Tables(spark, source_dir)
-    return reports.approx_quantity_quantiles(_valid(t))
+    return reports.approx_quantity_quantiles(valid_movements(t))
 
 
 # --- reference SQL (DuckDB) --------------------------------------------------------------
@@ -659,7 +661,7 @@ WHERE s.quantity < t.quantity"""
 def monthly_stock_statement(spark: SparkSession, source_dir: str) -> DataFrame:
     """Opening, received, issued and closing units of every key and month with movements."""
     t = Tables(spark, source_dir)
-    return ledger.monthly_statement(t["stock_levels"], _valid(t))
+    return ledger.monthly_statement(t["stock_levels"], valid_movements(t))
 
 
 MONTHLY_STOCK_STATEMENT_SQL = f"""WITH {VALID_MOVEMENTS_CTE}, used AS (

@@ -7,12 +7,14 @@ column or a type that cannot be read as the declared one fails the load.
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from stockflow.schemas import SHOP_TABLES, TABLES, TableSpec
+from stockflow.session import work_dir
 
 
 class SchemaMismatch(ValueError):
@@ -95,3 +97,14 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 def read_written(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read back a table written by ``write_table`` with its known schema."""
     return spark.read.schema(schema).parquet(path)
+
+
+def landed(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate table to a fresh folder in the shared work folder and return it.
+
+    Steps that use it several times read these files instead of computing it anew, and a lost
+    executor costs only the tasks it was running.
+    """
+    path = f"{work_dir(df.sparkSession)}/stockflow/steps/{name}-{uuid.uuid4().hex}"
+    write_table(df, path)
+    return read_written(df.sparkSession, path, df.schema)

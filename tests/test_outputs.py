@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from compare import data_dir
 from stockflow.operators.audit import assign_ids
-from stockflow.plans import stock
+from stockflow.plans import stock, upkeep
 from stockflow.plans.common import Tables
 
 
@@ -19,11 +19,12 @@ def test_process_transfers_writes_legs_statuses_and_snapshot(spark, scratch):
     source = data_dir("sf0.001")
     verdicts = stock.process_transfers(spark, source, out_dir=scratch).collect()
     accepted = {r.transfer_id for r in verdicts if r.accepted}
-    legs = spark.read.parquet(f"{scratch}/new_movements")
-    top = Tables(spark, source)["stock_movements"].agg(F.max("movement_id")).first()[0]
-    ids = sorted(r.movement_id for r in legs.select("movement_id").collect())
-    assert ids == list(range(top + 1, top + 1 + 2 * len(accepted)))
-    assert {r.transfer_id for r in legs.select("transfer_id").distinct().collect()} == accepted
+    ledger, before = spark.read.parquet(f"{scratch}/stock_movements"), Tables(spark, source)["stock_movements"]
+    assert ledger.columns == before.columns and ledger.count() == before.count() + 2 * len(accepted)
+    top = before.agg(F.max("movement_id")).first()[0]
+    legs = ledger.filter(F.col("movement_id") > top).collect()
+    assert sorted(r.movement_id for r in legs) == list(range(top + 1, top + 1 + 2 * len(accepted)))
+    assert {r.reference_id for r in legs} == {f"TR-{i}" for i in accepted}
     out = {r.transfer_id: r.transfer_status
            for r in spark.read.parquet(f"{scratch}/stock_transfers").collect()}
     raw = {r.transfer_id: r.transfer_status
@@ -101,3 +102,25 @@ def test_ledger_lookup_prunes_months_and_matches_the_raw_lookup(spark, scratch):
                  .select("movement_id").collect()}
     assert {r.movement_id for r in found.collect()} == {
         r.movement_id for r in raw.collect() if r.movement_id in valid_ids}
+
+
+def test_a_batch_is_merged_into_a_snapshot_once(spark, scratch):
+    source = data_dir("sf0.001")
+    levels = lambda df: sorted(tuple(r) for r in df.select("product_id", "warehouse_id", "quantity").collect())
+    first = levels(stock.refresh_stock_levels(spark, source, batch_id="a", out_dir=f"{scratch}/1"))
+    again = stock.refresh_stock_levels(spark, source, batch_id="a", out_dir=f"{scratch}/2", snapshot_dir=f"{scratch}/1")
+    assert levels(again) == first
+    other = stock.refresh_stock_levels(spark, source, batch_id="b", out_dir=f"{scratch}/3", snapshot_dir=f"{scratch}/1")
+    assert levels(other) != first
+    last = stock.refresh_stock_levels(spark, source, batch_id="a", out_dir=f"{scratch}/4", snapshot_dir=f"{scratch}/3")
+    assert levels(last) == levels(other)
+
+
+def test_purging_writes_what_is_left(spark, scratch):
+    source = data_dir("odd")
+    outcomes = upkeep.purge_retired_records(spark, source, cutoff="2026-01-01 00:00:00", out_dir=scratch).collect()
+    for name, key in (("products", "product_id"), ("warehouses", "warehouse_id"), ("users", "user_id")):
+        gone = {r.record_id for r in outcomes if r.table_name == name and r.outcome == "deleted"}
+        before = [r[key] for r in Tables(spark, source)[name].select(key).collect()]
+        left = [r[key] for r in spark.read.parquet(f"{scratch}/{name}").select(key).collect()]
+        assert sorted(left) == sorted(i for i in before if i not in gone)

@@ -167,11 +167,33 @@ def test_transfer_legs_shape(spark):
     assert legs.filter(~F.col("reference_id").startswith("TR-")).count() == 0
 
 
-def test_only_rows_from_the_first_overdraft_on_are_folded(spark, monkeypatch):
+def test_only_ranges_that_refuse_are_replayed(spark, monkeypatch):
+    """A hot key that overdraws early; after that it has stock again, so its other rows need no replay."""
     seen, fold = [], posting._fold
     monkeypatch.setattr(posting, "_fold", lambda rows, *a: (seen.append(rows), fold(rows, *a))[1])
-    busy = [(i, 7, 3, "sale" if i % 2 else "purchase", 5) for i in range(500)]  # never refused
-    short = [(1000 + i, 8, 3, kind, 5) for i, kind in enumerate(["purchase", "sale", "sale", "purchase"])]
-    verdicts, balances = _post(spark, busy + short)
-    assert [r["_seq"] for r in seen[0].orderBy("_seq").collect()] == [None, 1002, 1003]
-    assert verdicts[1002] == (False, 0, 0) and balances == {(7, 3): 0, (8, 3): 5}
+    rows = [(i, 7, 3, "sale" if i % 2 else "purchase", 5 if i % 2 else 6) for i in range(1, 1000)]
+    rows += [(1000 + i, 8, 3, "purchase", 5) for i in range(50)]
+    opening = [(7, 3, 0)]
+    frame = lambda r, schema: spark.createDataFrame(r, schema)
+    posted = posting.post_movements(frame(rows, MOVE_SCHEMA), frame(opening, OPEN_SCHEMA), range_width=100).collect()
+    replayed = [r["_seq"] for rows in seen for r in rows.collect() if r["_seq"] is not None]
+    assert sorted(replayed) == list(range(1, 100))
+    dicts = [dict(zip(["movement_id", "product_id", "warehouse_id", "movement_type", "quantity"], r)) for r in rows]
+    verdicts, balances = models.post(dicts, {(7, 3): 0})
+    assert {r.id: (r.accepted, r.balance_before, r.balance_after) for r in posted if r.kind == "movement"} == verdicts
+    assert {(r.product_id, r.warehouse_id): r.balance_after for r in posted if r.kind == "balance"} == balances
+
+
+@pytest.mark.parametrize("strict", [False, True])
+@pytest.mark.parametrize("stock", [5, 60])
+def test_many_ranges_match_the_sequential_model(spark, strict, stock):
+    rng = random.Random(stock)
+    rows = [(mid, *((7, 3) if rng.random() < 0.5 else (rng.randint(1, 9), 1)),
+             rng.choice(["purchase", "sale", "sale", "adjustment", "return"]), rng.randint(1, stock)) for mid in range(600)]
+    opening = [(1, 1, -20), (2, 1, 100), (3, 1, 0), (99, 1, 4)]
+    posted = posting.post_movements(spark.createDataFrame(rows, MOVE_SCHEMA), spark.createDataFrame(opening, OPEN_SCHEMA),
+                                    strict, range_width=40).collect()
+    dicts = [dict(zip(["movement_id", "product_id", "warehouse_id", "movement_type", "quantity"], r)) for r in rows]
+    verdicts, balances = models.post(dicts, {(p, w): q for p, w, q in opening}, strict)
+    assert {r.id: (r.accepted, r.balance_before, r.balance_after) for r in posted if r.kind == "movement"} == verdicts
+    assert {(r.product_id, r.warehouse_id): r.balance_after for r in posted if r.kind == "balance"} == balances

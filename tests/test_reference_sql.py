@@ -7,7 +7,7 @@ keys and the other dirty cases the tables allow.
 import pytest
 
 from compare import data_dir, diff, duck, rows_of_spark, rows_of_sql
-from stockflow.plans import access, audit, catalog, integrity, shop, stock, streams
+from stockflow.plans import access, audit, catalog, integrity, pricing, shop, stock, streams, upkeep
 
 CASES = [
     (access.user_permissions, access.USER_PERMISSIONS_SQL),
@@ -67,6 +67,11 @@ CASES = [
     (shop.wishlist_demand, shop.WISHLIST_DEMAND_SQL),
     (shop.also_wished_products, shop.ALSO_WISHED_PRODUCTS_SQL),
     (shop.customer_authorities, shop.CUSTOMER_AUTHORITIES_SQL),
+    (pricing.fifo_sale_costs, pricing.FIFO_SALE_COSTS_SQL),
+    (pricing.sale_list_prices, pricing.SALE_LIST_PRICES_SQL),
+    (upkeep.out_of_stock_periods, upkeep.OUT_OF_STOCK_PERIODS_SQL),
+    (upkeep.reconcile_transfers, upkeep.RECONCILE_TRANSFERS_SQL),
+    (upkeep.purge_retired_records, upkeep.PURGE_RETIRED_RECORDS_SQL),
     (streams.stream_ingest_movements, stock.INGEST_MOVEMENTS_SQL),
     (streams.stream_stock_levels, stock.REBUILD_STOCK_LEVELS_SQL),
     (streams.stream_post_movements, stock.POST_MOVEMENTS_SQL),
