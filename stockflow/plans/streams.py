@@ -12,7 +12,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stockflow.plans.common import Tables
@@ -117,9 +116,5 @@ def stream_process_transfers(spark: SparkSession, source_dir: str, out_dir: str
         T.StructField("transfer_id", T.LongType()), T.StructField("product_id", T.LongType()),
         T.StructField("from_warehouse_id", T.LongType()),
         T.StructField("to_warehouse_id", T.LongType()), T.StructField("quantity", T.IntegerType()),
-        T.StructField("accepted", T.BooleanType()), T.StructField("created_by", T.LongType()),
-        T.StructField("transfer_status", T.StringType())])
-    verdicts = read_batches(spark, f"{out}/transfers", schema)
-    return verdicts.select("transfer_id", "product_id", "from_warehouse_id", "to_warehouse_id",
-                           F.col("quantity").cast("int").alias("quantity"), "accepted",
-                           "transfer_status")
+        T.StructField("accepted", T.BooleanType()), T.StructField("transfer_status", T.StringType())])
+    return read_batches(spark, f"{out}/transfers", schema).drop("batch_id")

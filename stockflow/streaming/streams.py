@@ -9,30 +9,26 @@ double-counts rows. Re-sent movements are dropped with streaming
 de-duplication on ``movement_id`` (its state lives in the state store).
 Balances never expire, so there is no watermark: late rows always apply.
 
-Stateful posting uses ``applyInPandasWithState`` over hash buckets of the
-(product, warehouse) key, each bucket holding a map of its keys' balances, or
-keyed by product when transfers couple warehouses; within a micro-batch a key's
-rows are sorted by id before the fold, so delivering the table in id order
+Guarded posting hands each micro-batch to the batch operators, together with the
+live balances of the keys that it touches. Those balances are a table: every
+micro-batch adds the keys it changed, and now and then all are written anew. So a
+micro-batch may be of any size, and a key with much of it is posted by many tasks.
+Within a micro-batch rows apply in id order, so delivering a table in id order
 reproduces the batch results.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 
-import numpy as np
-import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from stockflow.functions.expressions import movement_sign
 from stockflow.operators import ledger, posting, reports
 from stockflow.schemas import STOCK_MOVEMENTS, STOCK_TRANSFERS, TableSpec
-from stockflow.sources.tables import table_path
+from stockflow.sources.tables import landed, table_path
 
 KEY = ["product_id", "warehouse_id"]
 
@@ -157,88 +153,70 @@ VERDICT_SCHEMA = T.StructType([
     T.StructField("quantity", T.IntegerType()), T.StructField("accepted", T.BooleanType()),
     T.StructField("balance_before", T.LongType()), T.StructField("balance_after", T.LongType()),
 ])
-_BUCKET_STATE = T.StructType([T.StructField("balances", T.StringType())])
-
-# Keys are grouped into this many hash buckets per stream; each bucket keeps a map of
-# its keys' balances, so a micro-batch costs one state call per touched bucket
-# rather than one per key.
-DEFAULT_STATE_BUCKETS = 256
-
-
-def _post_bucket(bucket, chunks: Iterator[pd.DataFrame], state: GroupState
-                 ) -> Iterator[pd.DataFrame]:
-    parts = list(chunks)
-    rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-    balances: dict[str, int] = json.loads(state.get[0]) if state.exists else {}
-    pids = rows["product_id"].to_numpy()
-    wids = rows["warehouse_id"].to_numpy()
-    ids = rows["movement_id"].to_numpy()
-    order = np.lexsort((ids, wids, pids))
-    pids, wids, ids = pids[order], wids[order], ids[order]
-    quantities = rows["quantity"].to_numpy()[order].tolist()
-    signs = rows["sign"].to_numpy()[order].tolist()
-    openings = rows["opening"].to_numpy(dtype="float64", na_value=np.nan)[order].tolist()
-    before, after, accepted = [], [], []
-    for p, w, q, sign, opening in zip(pids.tolist(), wids.tolist(), quantities, signs,
-                                      openings):
-        key = f"{p}:{w}"
-        balance = balances.get(key)
-        if balance is None and opening == opening:  # opening is not NaN
-            balance = int(opening)
-        before.append(balance)
-        if sign < 0 and balance is not None and balance < q:
-            accepted.append(False)
-        else:
-            accepted.append(True)
-            balance = q if balance is None else balance + sign * q
-        after.append(balance)
-        if balance is not None:
-            balances[key] = balance
-    state.update((json.dumps(balances),))
-    yield pd.DataFrame({
-        "movement_id": ids, "product_id": pids, "warehouse_id": wids,
-        "movement_type": rows["movement_type"].to_numpy()[order], "quantity": quantities,
-        "accepted": accepted, "balance_before": pd.array(before, dtype="Int64"),
-        "balance_after": pd.array(after, dtype="Int64")})
-
-
-def verdict_stream(movements: DataFrame, products: DataFrame, warehouses: DataFrame,
-                   users: DataFrame, opening: DataFrame,
-                   buckets: int = DEFAULT_STATE_BUCKETS) -> DataFrame:
-    """Accept or refuse each arriving valid movement against its key's live balance.
 
-    Within a micro-batch a key's rows apply in id order; a key's first row ever
-    starts from its opening balance (or none).
+BALANCE_SCHEMA = T.StructType([T.StructField(c, T.LongType()) for c in (*KEY, "quantity")])
+# After this many micro-batches all balances are written anew, so that later ones read few folders.
+BATCHES_PER_SNAPSHOT = 50
+
+
+def _write_all(outputs: dict[str, DataFrame], batch_id: int) -> None:
+    """Write one micro-batch's results side by side, each to its own sink folder."""
+    with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+        for done in [pool.submit(_write_batch, df, folder, batch_id) for folder, df in outputs.items()]:
+            done.result()
+
+
+def live_balances(opening: DataFrame, out: str, batch_id: int, touched: DataFrame | None = None) -> DataFrame:
+    """The balance of every key, or of those in ``touched``, before micro-batch ``batch_id``.
+
+    It is the one that the latest earlier micro-batch left, else the opening balance. Only
+    earlier micro-batches are looked at, so a repeated one starts from the same balances.
     """
-    valid = _accepted_stream(movements, products, warehouses, users)
-    sign = movement_sign()
-    open_q = opening.dropDuplicates(KEY).select(*KEY, F.col("quantity").alias("opening"))
-    rows = (valid.select("movement_id", *KEY, "movement_type", "quantity", sign.alias("sign"))
-            .join(open_q, KEY, "left")
-            .withColumn("_bucket", F.pmod(F.xxhash64(*KEY), F.lit(buckets))))
-    return rows.groupBy("_bucket").applyInPandasWithState(
-        _post_bucket, VERDICT_SCHEMA, _BUCKET_STATE, "append", GroupStateTimeout.NoTimeout)
+    spark = opening.sparkSession
+    base = batch_id // BATCHES_PER_SNAPSHOT * BATCHES_PER_SNAPSHOT - 1
+    known = opening.dropDuplicates(KEY) if base < 0 else read_batches(
+        spark, f"{out}/snapshots", BALANCE_SCHEMA).filter(F.col("batch_id") == base)
+    since = read_batches(spark, f"{out}/balances", BALANCE_SCHEMA).filter(
+        (F.col("batch_id") > base) & (F.col("batch_id") < batch_id))
+    known = known.select(*KEY, F.col("quantity").cast("bigint").alias("quantity"), F.lit(-1).cast("bigint").alias("batch_id"))
+    known = known.unionByName(since)
+    if touched is not None:
+        known = known.join(touched, touched.columns, "left_semi")
+    return latest_per_key(known, KEY)
+
+
+def _write_snapshot(opening: DataFrame, out: str, batch_id: int) -> None:
+    if (batch_id + 1) % BATCHES_PER_SNAPSHOT == 0:
+        everything = live_balances(opening, out, batch_id).withColumn("batch_id", F.lit(-1).cast("bigint"))
+        now = read_batches(opening.sparkSession, f"{out}/balances", BALANCE_SCHEMA).filter(F.col("batch_id") == batch_id)
+        _write_batch(latest_per_key(everything.unionByName(now), KEY), f"{out}/snapshots", batch_id)
 
 
 def post_stream(movements: DataFrame, products: DataFrame, warehouses: DataFrame,
                 users: DataFrame, opening: DataFrame, out: str, alerts: bool = False,
                 available_now: bool = True):
-    """Append verdicts to ``out/ledger`` and refusals to ``out/quarantine``; optionally
-    append low-stock alerts for accepted movements to ``out/alerts``."""
-    verdicts = verdict_stream(movements, products, warehouses, users, opening)
+    """Accept or refuse each arriving valid movement against its key's live balance.
+
+    Appends verdicts to ``out/ledger``, refusals to ``out/quarantine``, changed balances to
+    ``out/balances`` and, if asked, low-stock alerts for accepted movements to ``out/alerts``.
+    """
+    valid = _accepted_stream(movements, products, warehouses, users)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        _write_batch(batch, f"{out}/ledger", batch_id)
-        _write_batch(batch.filter(~F.col("accepted")).select(
-            "movement_id", F.lit("insufficient_stock").alias("reason")),
-            f"{out}/quarantine", batch_id)
+        arrived = landed(batch.select("movement_id", *KEY, "movement_type", "quantity"), "arrived")
+        before = live_balances(opening, out, batch_id, arrived.select(*KEY).distinct())
+        posted = posting.post_movements(arrived, before)
+        verdicts = posted.filter("kind = 'movement'").withColumnRenamed("id", "movement_id").select(
+            *[F.col(f.name).cast(f.dataType) for f in VERDICT_SCHEMA.fields])
+        outputs = {f"{out}/ledger": verdicts, f"{out}/balances": posting.final_balances(posted),
+                   f"{out}/quarantine": verdicts.filter(~F.col("accepted")).select(
+                       "movement_id", F.lit("insufficient_stock").alias("reason"))}
         if alerts:
-            _write_batch(low_stock_alerts_of(batch, products, warehouses), f"{out}/alerts",
-                         batch_id)
-        batch.unpersist()
+            outputs[f"{out}/alerts"] = low_stock_alerts_of(verdicts, products, warehouses)
+        _write_all(outputs, batch_id)
+        _write_snapshot(opening, out, batch_id)
 
-    return _run(verdicts, sink, f"{out}/checkpoint", "append", available_now)
+    return _run(valid, sink, f"{out}/checkpoint", "append", available_now)
 
 
 def low_stock_alerts_of(verdicts: DataFrame, products: DataFrame, warehouses: DataFrame
@@ -258,120 +236,42 @@ def low_stock_alerts_of(verdicts: DataFrame, products: DataFrame, warehouses: Da
 
 # --- movements and transfers on shared balances ---------------------------------------------
 
-TRANSFER_VERDICT_SCHEMA = T.StructType([
-    T.StructField("kind", T.StringType()), T.StructField("id", T.LongType()),
-    T.StructField("product_id", T.LongType()), T.StructField("warehouse_id", T.LongType()),
-    T.StructField("to_warehouse_id", T.LongType()), T.StructField("quantity", T.IntegerType()),
-    T.StructField("accepted", T.BooleanType()), T.StructField("created_by", T.LongType()),
-])
-_PRODUCT_STATE = T.StructType([T.StructField("balances", T.StringType())])
-
-
-def _post_product_bucket(bucket, chunks: Iterator[pd.DataFrame], state: GroupState
-                         ) -> Iterator[pd.DataFrame]:
-    parts = list(chunks)
-    rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-    rows = rows.sort_values(["product_id", "phase", "id"], kind="stable")
-    # State: product id (as text) -> {warehouse id (as text): balance}.
-    stored: dict[str, dict[str, int]] = json.loads(state.get[0]) if state.exists else {}
-    out = {n: [] for n in TRANSFER_VERDICT_SCHEMA.fieldNames()}
-    product, balances = None, {}
-
-    def current(w, opening):
-        if w not in balances and opening == opening and opening is not None:  # not NaN
-            balances[w] = int(opening)
-        return balances.get(w)
-
-    for p, phase, ident, w, to_w, q, sign, open_w, open_to, creator in zip(
-            rows["product_id"].tolist(), rows["phase"].tolist(), rows["id"].tolist(),
-            rows["warehouse_id"].tolist(), rows["to_warehouse_id"].tolist(),
-            rows["quantity"].tolist(), rows["sign"].tolist(), rows["opening"].tolist(),
-            rows["opening_to"].tolist(), rows["created_by"].tolist()):
-        if p != product:
-            if product is not None:
-                stored[str(product)] = {str(k): v for k, v in balances.items()}
-            product = p
-            balances = {int(k): v for k, v in stored.get(str(p), {}).items()}
-        w, q = int(w), int(q)
-        b = current(w, open_w)
-        if phase == 0:
-            ok = not (sign < 0 and b is not None and b < q)
-            if ok:
-                balances[w] = q if b is None else b + int(sign) * q
-            out["kind"].append("movement"); out["to_warehouse_id"].append(None)
-        else:
-            to_w = int(to_w)
-            ok = not (b is not None and b < q)
-            if ok:
-                balances[w] = q if b is None else b - q
-                d = current(to_w, open_to)
-                balances[to_w] = q if d is None else d + q
-            out["kind"].append("transfer"); out["to_warehouse_id"].append(to_w)
-        out["id"].append(int(ident)); out["product_id"].append(int(p))
-        out["warehouse_id"].append(w); out["quantity"].append(q); out["accepted"].append(ok)
-        out["created_by"].append(None if creator != creator or creator is None else int(creator))
-    if product is not None:
-        stored[str(product)] = {str(k): v for k, v in balances.items()}
-    state.update((json.dumps(stored),))
-    yield pd.DataFrame(out).astype({"to_warehouse_id": "Int64", "created_by": "Int64"})
-
-
-def transfer_verdict_stream(movements: DataFrame, transfers: DataFrame, products: DataFrame,
-                            warehouses: DataFrame, users: DataFrame, opening: DataFrame,
-                            buckets: int = DEFAULT_STATE_BUCKETS) -> DataFrame:
-    """Verdicts of arriving movements and pending transfers on shared per-product balances.
-
-    Within a micro-batch a product's movements apply first (by id), then its
-    transfers (by id). Products are grouped into hash buckets; a bucket's state
-    maps each of its products to that product's warehouse balances.
-    """
-    valid = _accepted_stream(movements, products, warehouses, users)
-    sign = movement_sign()
-    open_q = opening.dropDuplicates(KEY).select(*KEY, F.col("quantity").alias("opening"))
-    open_to = open_q.select("product_id", F.col("warehouse_id").alias("to_warehouse_id"),
-                            F.col("opening").alias("opening_to"))
-    mov = (valid.select(F.lit(0).alias("phase"), F.col("movement_id").alias("id"), *KEY,
-                        F.lit(None).cast("bigint").alias("to_warehouse_id"), "quantity",
-                        sign.alias("sign"), "created_by")
-           .join(open_q, KEY, "left")
-           .withColumn("opening_to", F.lit(None).cast("bigint")))
-    tr = (posting.pending(posting.valid_transfers(transfers, products, warehouses, users))
-          .dropDuplicates(["transfer_id"])
-          .select(F.lit(1).alias("phase"), F.col("transfer_id").alias("id"), "product_id",
-                  F.col("from_warehouse_id").alias("warehouse_id"), "to_warehouse_id",
-                  "quantity", F.lit(-1).alias("sign"), "created_by")
-          .join(open_q, KEY, "left").join(open_to, ["product_id", "to_warehouse_id"], "left"))
-    cols = ["phase", "id", "product_id", "warehouse_id", "to_warehouse_id", "quantity", "sign",
-            "opening", "opening_to", "created_by"]
-    rows = (mov.select(*cols).unionByName(tr.select(*cols))
-            .withColumn("_bucket", F.pmod(F.xxhash64("product_id"), F.lit(buckets))))
-    return rows.groupBy("_bucket").applyInPandasWithState(
-        _post_product_bucket, TRANSFER_VERDICT_SCHEMA, _PRODUCT_STATE, "append",
-        GroupStateTimeout.NoTimeout)
-
-
 def transfer_stream(movements: DataFrame, transfers: DataFrame, products: DataFrame,
                     warehouses: DataFrame, users: DataFrame, opening: DataFrame, out: str,
                     now: str = "2026-07-01 00:00:00", available_now: bool = True):
-    """Post movements and transfers; append accepted transfers' legs and status changes."""
-    verdicts = transfer_verdict_stream(movements, transfers, products, warehouses, users,
-                                       opening)
+    """Post movements and pending transfers on shared live balances.
+
+    Within a micro-batch all movements apply first, then the transfers. Appends the transfers'
+    verdicts and new statuses to ``out/transfers``, and the movements that were accepted and both
+    legs of each transfer applied to ``out/ledger``. Legs take negative movement ids made from the
+    transfer's, as any positive one may still arrive.
+    """
+    valid = _accepted_stream(movements, products, warehouses, users)
+    pending = posting.pending(posting.valid_transfers(transfers, products, warehouses, users)).dropDuplicates(["transfer_id"])
+    both = valid.select(F.struct(*valid.columns).alias("movement")).unionByName(
+        pending.select(F.struct(*pending.columns).alias("transfer")), allowMissingColumns=True)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        tv = batch.filter(F.col("kind") == "transfer").select(
-            F.col("id").alias("transfer_id"), "product_id",
-            F.col("warehouse_id").alias("from_warehouse_id"), "to_warehouse_id", "quantity",
-            "accepted", "created_by",
+        arrived = landed(batch, "arrived")
+        moved = arrived.filter("movement IS NOT NULL").select("movement.*")
+        asked = arrived.filter("transfer IS NOT NULL").select("transfer.*")
+        # A transfer's destination counts too, so all balances of a product are at hand.
+        touched = moved.select("product_id").union(asked.select("product_id")).distinct()
+        posted = posting.post_movements(moved, live_balances(opening, out, batch_id, touched))
+        applied = landed(posting.apply_transfers(posting.final_balances(posted), asked), "applied")
+        verdicts = applied.filter("kind = 'transfer'").select(
+            F.col("id").alias("transfer_id"), "product_id", F.col("warehouse_id").alias("from_warehouse_id"),
+            "to_warehouse_id", F.col("quantity").cast("int").alias("quantity"), "accepted",
             F.when(F.col("accepted"), "completed").otherwise("pending").alias("transfer_status"))
-        _write_batch(tv, f"{out}/transfers", batch_id)
-        _write_batch(batch.filter(F.col("kind") == "movement"), f"{out}/movements", batch_id)
-        _write_batch(posting.transfer_legs(tv.filter(F.col("accepted")),
-                                           F.lit(now).cast("timestamp_ntz")),
-                     f"{out}/legs", batch_id)
-        batch.unpersist()
-
-    return _run(verdicts, sink, f"{out}/checkpoint", "append", available_now)
+        legs = posting.transfer_legs(asked.join(verdicts.filter("accepted"), "transfer_id", "left_semi"), F.lit(now))
+        legs = legs.withColumns({"movement_id": -2 * F.col("transfer_id") - F.col("leg"), "notes": F.lit(None).cast("string")})
+        accepted = posted.filter("kind = 'movement' AND accepted").select(F.col("id").alias("movement_id"))
+        entries = moved.join(accepted, "movement_id", "left_semi").select(*STOCK_MOVEMENTS.column_names)
+        _write_all({f"{out}/transfers": verdicts, f"{out}/balances": posting.final_balances(applied),
+                    f"{out}/ledger": entries.union(legs.select(*STOCK_MOVEMENTS.column_names))}, batch_id)
+        _write_snapshot(opening, out, batch_id)
+
+    return _run(both, sink, f"{out}/checkpoint", "append", available_now)
 
 
 def movement_stream(spark: SparkSession, folder: str, pattern: str | None = None,

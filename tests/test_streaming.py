@@ -98,6 +98,10 @@ def test_transfer_stream_restart_equals_batch(spark, tmp_path):
     final = streams.stream_process_transfers(spark, str(src), **kwargs)
     want = stock.process_transfers(spark, source)
     assert rows_of_spark(final, want.columns) == rows_of_spark(want)
+    legs = spark.read.parquet(f"{out}/ledger").filter("movement_id < 0").collect()
+    accepted = {r.transfer_id for r in final.filter("accepted").collect()}
+    assert len({r.movement_id for r in legs}) == len(legs) == 2 * len(accepted)
+    assert {r.reference_id for r in legs} == {f"TR-{i}" for i in accepted}
 
 
 def test_stream_over_no_files_reads_as_empty(spark, tmp_path):
@@ -108,3 +112,23 @@ def test_stream_over_no_files_reads_as_empty(spark, tmp_path):
     out = streams.stream_post_movements(spark, str(src), out_dir=str(tmp_path / "out"),
                                         pattern="stock_movements-*.parquet")
     assert out.count() == 0 and "balance_after" in out.columns
+
+
+def test_each_micro_batch_writes_only_the_balances_it_changed(spark, tmp_path, monkeypatch):
+    """One file per micro-batch, with all balances written anew after every second one."""
+    from stockflow.plans.common import Tables
+    from stockflow.streaming import streams as running
+
+    monkeypatch.setattr(running, "BATCHES_PER_SNAPSHOT", 2)
+    source, src, out = data_dir("sf0.001"), tmp_path / "src", str(tmp_path / "out")
+    src.mkdir()
+    _stage(source, str(src), PARTS)
+    t = Tables(spark, source)
+    running.post_stream(running.movement_stream(spark, str(src), "stock_movements-*.parquet", 1), t["products"],
+                        t["warehouses"], t["users"], t["stock_levels"], out)
+    verdicts = spark.read.parquet(f"{out}/ledger")
+    want = stock.post_movements(spark, source)
+    assert rows_of_spark(verdicts, want.columns) == rows_of_spark(want)
+    changed = spark.read.parquet(f"{out}/balances").groupBy("batch_id").count().collect()
+    touched = verdicts.select("batch_id", *running.KEY).distinct().groupBy("batch_id").count().collect()
+    assert len(changed) == PARTS and {tuple(r) for r in changed} == {tuple(r) for r in touched}
