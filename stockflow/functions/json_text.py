@@ -43,3 +43,15 @@ def _json_kind_udf(texts: pd.Series) -> pd.Series:
 def json_kind(c: str | Column) -> Column:
     """NULL for NULL, else 0 (not one well-formed JSON text), 1 (an object) or 2 (another value)."""
     return _json_kind_udf(F.col(c) if isinstance(c, str) else c)
+
+
+def surely_json(c: str | Column) -> Column:
+    """True for most well-formed JSON texts, without Python; false or NULL for all others.
+
+    The built-in parser stops after the first value. Parsed inside an array and inside an object,
+    only one whole value passes both. It refuses some well-formed texts, such as objects that
+    repeat a key, so texts that do not pass are left to ``json_kind``.
+    """
+    text = F.col(c) if isinstance(c, str) else c
+    inside = lambda before, after: F.try_parse_json(F.concat(F.lit(before), text, F.lit(after))).isNotNull()
+    return inside("[", "]") & inside('{"value":', "}")

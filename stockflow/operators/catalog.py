@@ -1,76 +1,57 @@
 """Category hierarchy, keyword categorisation and guarded catalog changes.
 
 The hierarchy is an adjacency list that may hold cycles, self-parents and
-dangling parents. It is walked down from the roots one level per step (a
-distributed breadth-first search), so a cycle is never entered; each level is
-checkpointed to the shared checkpoint folder to keep lineage short.
+dangling parents. Paths to the root double in length with each step, so even a
+very deep hierarchy takes few steps.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from stockflow.functions.expressions import ci_ai
+from stockflow.sources.tables import landed
 
 WORD_PATTERN = r"[\p{L}\p{Nd}]+"
 
-TREE_SCHEMA = T.StructType([
-    T.StructField("category_id", T.LongType()), T.StructField("root_id", T.LongType()),
-    T.StructField("depth", T.IntegerType()), T.StructField("path", T.ArrayType(T.LongType())),
-])
-
 
 def category_tree(categories: DataFrame) -> DataFrame:
     """Root, depth and path from the root of every category; unreached ones get NULLs.
 
-    Level 0 is the roots (NULL parent). A category joins level d+1 when its parent
-    is on level d and is not itself. Cycles, self-parents, missing parents and
-    everything below them are never reached. There is no depth limit: the walk
-    stops when a level is empty.
+    Every category knows the end of its path and the parent ``above`` it; each step puts the path
+    of that parent in front. Cycles, self-parents, missing parents and everything below them never
+    get to a root. There is no depth limit: once a step takes no further category to its root,
+    none is left that has one.
     """
-    edges = categories.select("category_id", "parent_id").filter(F.col("category_id").isNotNull())
-    level = (edges.filter(F.col("parent_id").isNull())
-             .select("category_id", F.col("category_id").alias("root_id"),
-                     F.lit(0).alias("depth"), F.array("category_id").alias("path"))
-             .checkpoint())
-    levels = [level]
-    while not level.isEmpty():
-        parents = level.select(F.col("category_id").alias("_parent"), "root_id", "depth", "path")
-        level = (edges.filter(F.col("parent_id") != F.col("category_id"))
-                 .join(parents, F.col("parent_id") == F.col("_parent"))
-                 .select("category_id", "root_id", (F.col("depth") + 1).alias("depth"),
-                         F.concat("path", F.array("category_id")).alias("path"))
-                 .checkpoint())
-        levels.append(level)
-    reached = levels[0]
-    for lv in levels[1:]:
-        reached = reached.unionByName(lv)
-    return (categories.select("category_id").join(reached, "category_id", "left")
-            .select("category_id", "root_id", "depth", "path"))
+    state = categories.filter("category_id IS NOT NULL AND NOT category_id <=> parent_id").select(
+        "category_id", F.array("category_id").alias("path"), F.col("parent_id").alias("above"))
+    state, reached = landed(state, "tree"), -1
+    while (now := state.filter("above IS NULL").count()) > reached:
+        reached = now
+        upper = state.select(F.col("category_id").alias("_id"), F.col("path").alias("_path"), F.col("above").alias("_above"))
+        longer = state.filter("above IS NOT NULL").join(upper, F.col("above") == F.col("_id")).select(
+            "category_id", F.concat("_path", "path").alias("path"), F.col("_above").alias("above"))
+        state = landed(state.filter("above IS NULL").unionByName(longer), "tree")
+    found = state.filter("above IS NULL").select(
+        "category_id", F.col("path")[0].alias("root_id"), (F.size("path") - 1).alias("depth"), "path")
+    return categories.select("category_id").join(found, "category_id", "left")
 
 
 def category_rollup(tree: DataFrame, products: DataFrame, levels: DataFrame) -> DataFrame:
     """Products and stored units per reached category, descendants included.
 
-    Units are summed per product before any join, so balances never fan out over
-    a category path; a product contributes to each category on its path once.
+    Both are summed per category first; only those sums are passed up the paths.
     """
-    units = levels.groupBy("product_id").agg(F.sum("quantity").alias("_units"))
+    units = levels.groupBy("product_id").agg(F.sum("quantity").alias("units"))
+    own = (products.select("product_id", "category_id").distinct().join(units, "product_id", "left")
+           .groupBy("category_id").agg(F.count("*").alias("products"), F.sum("units").alias("units")))
     reached = tree.filter(F.col("root_id").isNotNull())
-    belongs = (products.select("product_id", "category_id")
-               .join(reached.select("category_id", "path"), "category_id")
-               .select("product_id", F.explode("path").alias("ancestor")))
-    per_cat = (belongs.join(units, "product_id", "left")
-               .groupBy("ancestor")
-               .agg(F.count_distinct("product_id").alias("products"),
-                    F.sum("_units").alias("units")))
+    passed = reached.join(own, "category_id").select(F.explode("path").alias("category_id"), "products", "units")
+    sums = passed.groupBy("category_id").agg(F.sum("products").alias("products"), F.sum("units").alias("units"))
     zero = F.lit(0).cast("bigint")
-    return (reached.select("category_id")
-            .join(per_cat.withColumnRenamed("ancestor", "category_id"), "category_id", "left")
-            .select("category_id", F.coalesce("products", zero).alias("products"),
-                    F.coalesce("units", zero).alias("units")))
+    return reached.select("category_id").join(sums, "category_id", "left").select(
+        "category_id", F.coalesce("products", zero).alias("products"), F.coalesce("units", zero).alias("units"))
 
 
 def normalized_words(text: Column) -> Column:
@@ -219,6 +200,52 @@ def insert_categories(batch: DataFrame, max_chars: int = 100) -> DataFrame:
     return state.select("category_id", (F.col("status") == "A").alias("accepted"), "reason")
 
 
+def _without_one_letter(word: str) -> Column:
+    """(place, rest) for each letter that can be left out of a word."""
+    return F.transform(F.sequence(F.lit(1), F.length(word)), lambda i: F.struct(
+        i.alias("place"), F.concat(F.substring(word, F.lit(1), i - 1), F.substring(word, i + 1, F.length(word))).alias("rest")))
+
+
+def misspelt_keywords(products: DataFrame, keywords: DataFrame, categories: DataFrame) -> DataFrame:
+    """Words of product texts that are one letter away from a word of a keyword, with their number of products.
+
+    Such words meet in an equi-join: one of them is the other without a letter, or both are equal
+    without the letter at the same place. Only distinct words are looked up, not texts.
+    """
+    known = keyword_phrases(keywords, categories).select(F.explode(F.split("phrase", " ")).alias("known_word")).distinct()
+    text = F.concat_ws(" ", F.col("name"), F.coalesce(F.col("description"), F.lit("")))
+    words = products.select("product_id", F.explode(F.array_distinct(normalized_words(text))).alias("word")).distinct()
+    words = words.groupBy("word").agg(F.count("*").alias("products")).join(
+        known, F.col("word") == F.col("known_word"), "left_anti")
+
+    def marks(word: str, whole: str, cut: str) -> Column:
+        cuts = _without_one_letter(word)
+        return F.array_distinct(F.concat(
+            F.array(F.concat(F.lit(whole), F.col(word))), F.transform(cuts, lambda c: F.concat(F.lit(cut), c["rest"])),
+            F.transform(cuts, lambda c: F.concat(c["place"].cast("string"), F.lit(":"), c["rest"]))))
+
+    index = known.select("known_word", F.explode(marks("known_word", "longer:", "shorter:")).alias("mark"))
+    asked = words.select("word", "products", F.explode(marks("word", "shorter:", "longer:")).alias("mark"))
+    return asked.join(index, "mark").select("word", "known_word", "products").distinct()
+
+
+def insert_products(batch: DataFrame, categories: DataFrame) -> DataFrame:
+    """Verdict per product of a batch inserted in id order into an empty table.
+
+    Reasons, first failing: not_null, too_long, foreign_key, unique (SKU equal, ignoring case and
+    accents, to that of an accepted row with a lower id). Refused rows claim no SKU.
+    """
+    required = ["product_id", "name", "sku", "unit_price", "reorder_level"]
+    known = categories.select("category_id", F.lit(True).alias("_known")).filter("category_id IS NOT NULL").distinct()
+    early = (F.when(F.array_contains(F.array(*[F.col(c).isNull() for c in required]), True), "not_null")
+             .when((F.char_length("name") > 100) | (F.char_length("sku") > 50), "too_long")
+             .when(F.col("category_id").isNotNull() & F.col("_known").isNull(), "foreign_key"))
+    rows = batch.join(known, "category_id", "left").select("product_id", ci_ai("sku").alias("_sku"), early.alias("_early"))
+    owners = rows.filter("_early IS NULL").groupBy("_sku").agg(F.min("product_id").alias("_owner"))
+    reason = F.coalesce("_early", F.when(F.col("product_id") != F.col("_owner"), "unique"))
+    return rows.join(owners, "_sku", "left").select("product_id", reason.isNull().alias("accepted"), reason.alias("reason"))
+
+
 def touch_updated_at(before: DataFrame, after: DataFrame, now: Column,
                      key: str = "product_id", stamp: str = "updated_at",
                      ignore: tuple[str, ...] = ("created_at",)) -> DataFrame:

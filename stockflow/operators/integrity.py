@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stockflow.functions.expressions import ci_ai, ci_ai_in, row_key
-from stockflow.functions.json_text import NOT_JSON, json_kind
+from stockflow.functions.json_text import NOT_JSON, json_kind, surely_json
 from stockflow.schemas import TABLES, TEXT_MAX_BYTES, TableSpec
 
 VIOLATIONS_SCHEMA = T.StructType([
@@ -55,23 +55,32 @@ def row_rule_conditions(spec: TableSpec, rules: tuple[str, ...] = ROW_RULES
     if "check" in rules:
         out += [("check", c, F.col(c) <= 0) for c in spec.positive]
         out += [("check", c, F.char_length(c) < n) for c, n in spec.min_chars.items()]
-    if "json" in rules:
-        out += [("json", c, json_kind(c) == NOT_JSON) for c in spec.json_columns]
     return out
 
 
+def _broken_json(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """Texts that are not well-formed JSON; only those that the built-in parser refuses reach Python."""
+    doubtful = F.array_compact(F.array(*[
+        F.when(F.col(c).isNotNull() & ~F.coalesce(surely_json(c), F.lit(False)),
+               F.struct(F.lit(c).alias("column_name"), F.col(c).alias("text"))) for c in spec.json_columns]))
+    return (df.select(row_key(*spec.key).alias("row_key"), F.inline(doubtful)).filter(json_kind("text") == NOT_JSON)
+            .select(F.lit(spec.name).alias("table_name"), F.lit("json").alias("rule"), "column_name", "row_key"))
+
+
 def row_violations(df: DataFrame, spec: TableSpec, rules: tuple[str, ...] = ROW_RULES
                    ) -> DataFrame:
-    """Row-local violations of one table in one pass over its rows."""
+    """Row-local violations of one table; all but JSON rules in one pass over its rows."""
+    json_rows = [_broken_json(df, spec)] if "json" in rules and spec.json_columns else []
     conds = row_rule_conditions(spec, rules)
     if not conds:
-        return _empty(df)
+        return _union(json_rows, df)
     hits = F.array_compact(F.array(*[
         F.when(broken, F.struct(F.lit(rule).alias("rule"), F.lit(col).alias("column_name")))
         for rule, col, broken in conds]))
-    return (df.select(row_key(*spec.key).alias("row_key"), F.explode(hits).alias("v"))
-            .select(F.lit(spec.name).alias("table_name"), F.col("v.rule").alias("rule"),
-                    F.col("v.column_name").alias("column_name"), "row_key"))
+    found = (df.select(row_key(*spec.key).alias("row_key"), F.explode(hits).alias("v"))
+             .select(F.lit(spec.name).alias("table_name"), F.col("v.rule").alias("rule"),
+                     F.col("v.column_name").alias("column_name"), "row_key"))
+    return _union([found, *json_rows], df)
 
 
 def check_primary_key(df: DataFrame, spec: TableSpec) -> DataFrame:

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.operators import catalog
+from stockflow.operators.mutations import apply_defaults
 from stockflow.plans.common import Tables, job_dir, store, store_many
+from stockflow.schemas import PRODUCTS
 
 
 def category_tree(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -57,6 +59,29 @@ def insert_categories(spark: SparkSession, source_dir: str, out_dir: str | None
     return verdicts
 
 
+def insert_products(spark: SparkSession, source_dir: str, out_dir: str | None = None,
+                    now: str = "2026-07-01 00:00:00", batch: DataFrame | None = None) -> DataFrame:
+    """Insert a batch of products, by default the products table: accept or refuse each, with the reason.
+
+    Columns that the batch lacks take their defaults. Writes the accepted products and the refused
+    ones with their reason.
+    """
+    t = Tables(spark, source_dir)
+    out = job_dir(spark, "insert_products", source_dir, out_dir)
+    rows = apply_defaults(t["products"] if batch is None else batch, PRODUCTS, F.lit(now))
+    verdicts = store(catalog.insert_products(rows, t["categories"]), f"{out}/verdicts")
+    store_many([(rows.join(verdicts.filter("accepted"), "product_id", "left_semi"), f"{out}/products"),
+                (rows.join(verdicts.filter("NOT accepted").select(F.col("product_id").alias("_id"), "reason"),
+                           F.col("product_id").eqNullSafe(F.col("_id"))).drop("_id"), f"{out}/quarantine")])
+    return verdicts
+
+
+def misspelt_keywords(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Words in product texts that miss a category keyword by one letter, to mend the texts."""
+    t = Tables(spark, source_dir)
+    return catalog.misspelt_keywords(t["products"], t["category_keywords"], t["categories"])
+
+
 def touch_products(before: DataFrame, after: DataFrame, now: str = "2026-07-01 00:00:00"
                    ) -> DataFrame:
     """``updated_at`` of every product after an edit from ``before`` to ``after``."""
@@ -124,3 +149,13 @@ MATCH_CATEGORIES_SQL = """WITH kw AS (
 SELECT p.product_id, b.category_id AS matched_category_id,
        CAST(b.score AS INTEGER) AS matched_keywords
 FROM products p LEFT JOIN best b ON b.product_id = p.product_id AND b.k = 1"""
+
+INSERT_PRODUCTS_SQL = """WITH judged AS (
+  SELECT product_id, lower(strip_accents(sku)) AS word, CASE
+    WHEN product_id IS NULL OR name IS NULL OR sku IS NULL OR unit_price IS NULL OR reorder_level IS NULL THEN 'not_null'
+    WHEN length(name) > 100 OR length(sku) > 50 THEN 'too_long'
+    WHEN category_id IS NOT NULL AND category_id NOT IN (SELECT category_id FROM categories) THEN 'foreign_key' END AS early
+  FROM products), told AS (
+  SELECT *, coalesce(early, CASE WHEN product_id > min(product_id) FILTER (early IS NULL) OVER (PARTITION BY word)
+                                 THEN 'unique' END) AS reason FROM judged)
+SELECT product_id, reason IS NULL AS accepted, reason FROM told"""

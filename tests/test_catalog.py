@@ -56,3 +56,42 @@ def test_made_up_batch(spark):
 def test_categories_table_as_a_batch(spark, folder):
     rows = duck(data_dir(folder)).sql("SELECT category_id, name, parent_id FROM categories").fetchall()
     assert _run(spark, rows) == model_insert(rows)
+
+
+def test_a_very_deep_tree_takes_few_steps(spark, monkeypatch):
+    steps, landed = [], catalog.landed
+    monkeypatch.setattr(catalog, "landed", lambda df, name: (steps.append(name), landed(df, name))[1])
+    rows = [(i, i - 1 if i else None) for i in range(3000)] + [(5000, 5001), (5001, 5000), (5002, 5001), (6000, 6000), (6001, 7)]
+    tree = {r.category_id: r for r in catalog.category_tree(spark.createDataFrame(rows, "category_id long, parent_id long")).collect()}
+    assert len(steps) <= 15 and tree[2999].path == list(range(3000)) and tree[2999].depth == 2999
+    assert tree[6001].path == [*range(8), 6001] and tree[6001].root_id == 0
+    assert all(tree[i].path is None and tree[i].depth is None for i in (5000, 5001, 5002, 6000))
+
+
+def test_misspelt_words_are_one_letter_away(spark):
+    texts = ["Red hamer", "hammer hamster HAMMERS", "a saw sawn sa s", "hanmer ahmmer", "İnce ınce"]
+    keywords = ["hammer", "Red Saw", "ince", "lost"]
+    products = spark.createDataFrame([(i, t, None) for i, t in enumerate([*texts, texts[0]])],
+                                     "product_id long, name string, description string")
+    words = spark.createDataFrame([(1, k) for k in keywords[:3]] + [(2, keywords[3]), (1, None)], "category_id long, keyword string")
+    found = catalog.misspelt_keywords(products, words, spark.createDataFrame([(1, False), (2, True)], "category_id long, is_delete boolean"))
+    known = {"hammer", "red", "saw", "ince"}
+    letters = "abcdefghijklmnopqrstuvwxyzı"
+    said = [{w for w in t.replace("İ", "i").lower().split()} for t in [*texts, texts[0]]]
+    want = set()
+    for k in known:
+        near = ({k[:i] + k[i + 1:] for i in range(len(k))} | {k[:i] + c + k[i:] for i in range(len(k) + 1) for c in letters}
+                | {k[:i] + c + k[i + 1:] for i in range(len(k)) for c in letters})
+        want |= {(w, k, sum(w in s for s in said)) for w in near - known if any(w in s for s in said)}
+    assert {tuple(r) for r in found.collect()} == want and len(want) >= 5
+
+
+def test_products_take_defaults_on_insert(spark, scratch):
+    from stockflow.plans import catalog as jobs
+
+    batch = spark.createDataFrame([(1, "Saw", "A"), (2, "Axe", "a"), (None, "x", "y")], "product_id long, name string, sku string")
+    found = jobs.insert_products(spark, data_dir("sf0.001"), scratch, batch=batch).collect()
+    assert {r.product_id: r.reason for r in found} == {1: None, 2: "unique", None: "not_null"}
+    row = spark.read.parquet(f"{scratch}/products").first()
+    assert (str(row.unit_price), row.reorder_level, str(row.created_at)) == ("0.00", 5, "2026-07-01 00:00:00")
+    assert {r.reason for r in spark.read.parquet(f"{scratch}/quarantine").collect()} == {"unique", "not_null"}

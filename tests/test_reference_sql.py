@@ -72,6 +72,8 @@ CASES = [
     (upkeep.out_of_stock_periods, upkeep.OUT_OF_STOCK_PERIODS_SQL),
     (upkeep.reconcile_transfers, upkeep.RECONCILE_TRANSFERS_SQL),
     (upkeep.purge_retired_records, upkeep.PURGE_RETIRED_RECORDS_SQL),
+    (shop.shop_integrity_report, shop.SHOP_INTEGRITY_REPORT_SQL),
+    (catalog.insert_products, catalog.INSERT_PRODUCTS_SQL),
     (streams.stream_ingest_movements, stock.INGEST_MOVEMENTS_SQL),
     (streams.stream_stock_levels, stock.REBUILD_STOCK_LEVELS_SQL),
     (streams.stream_post_movements, stock.POST_MOVEMENTS_SQL),
