@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from stockflow.plans.common import Tables
+from stockflow.plans.stock import VALID_MOVEMENTS_CTE
 from stockflow.schemas import STOCK_MOVEMENTS
 from stockflow.session import output_dir
 from stockflow.streaming import streams
-from stockflow.streaming.streams import VERDICT_SCHEMA, latest_per_key, read_batches
+from stockflow.streaming.streams import VERDICT_SCHEMA, WATCHED_SCHEMA, latest_per_key, read_batches
 
 
 def _run_dir(spark: SparkSession, job: str, source_dir: str, out_dir: str | None) -> str:
@@ -118,3 +119,30 @@ def stream_process_transfers(spark: SparkSession, source_dir: str, out_dir: str
         T.StructField("to_warehouse_id", T.LongType()), T.StructField("quantity", T.IntegerType()),
         T.StructField("accepted", T.BooleanType()), T.StructField("transfer_status", T.StringType())])
     return read_batches(spark, f"{out}/transfers", schema).drop("batch_id")
+
+
+def stream_overdue_transfers(spark: SparkSession, source_dir: str, out_dir: str | None = None,
+                             movement_pattern: str | None = None, transfer_pattern: str | None = None,
+                             days: int = 7, now: str = "2026-07-01 00:00:00") -> DataFrame:
+    """Open transfers whose goods did not reach their destination within ``days`` days, after streaming both tables."""
+    out = _run_dir(spark, "stream_overdue_transfers", source_dir, out_dir)
+    t = _static(spark, source_dir)
+    streams.arrival_stream(streams.movement_stream(spark, source_dir, movement_pattern),
+                           streams.transfer_file_stream(spark, source_dir, transfer_pattern),
+                           t["products"], t["warehouses"], t["users"], out, days)
+    watched = latest_per_key(read_batches(spark, f"{out}/watched", WATCHED_SCHEMA), ["transfer_id"])
+    return watched.filter(f"due_at <= TIMESTAMP_NTZ '{now}' AND (arrived_at IS NULL OR arrived_at > due_at)").drop("arrived_at")
+
+
+OVERDUE_TRANSFERS_SQL = f"""WITH {VALID_MOVEMENTS_CTE}, waiting AS (
+  SELECT transfer_id, product_id, from_warehouse_id, to_warehouse_id, quantity, transfer_date + INTERVAL 7 DAY AS due_at
+  FROM stock_transfers
+  WHERE lower(strip_accents(transfer_status)) IN ('pending', 'in_transit') AND transfer_date IS NOT NULL AND quantity > 0
+    AND transfer_id IS NOT NULL AND (reference_id IS NULL OR length(reference_id) <= 100)
+    AND product_id IN (SELECT product_id FROM products) AND created_by IN (SELECT user_id FROM users)
+    AND from_warehouse_id IN (SELECT warehouse_id FROM warehouses)
+    AND to_warehouse_id IN (SELECT warehouse_id FROM warehouses))
+SELECT * FROM waiting w
+WHERE due_at <= TIMESTAMP '2026-07-01 00:00:00' AND NOT EXISTS (
+  SELECT 1 FROM valid v WHERE v.movement_type = 'transfer_in' AND v.reference_id = 'TR-' || w.transfer_id
+    AND v.movement_date <= w.due_at)"""

@@ -274,6 +274,41 @@ def transfer_stream(movements: DataFrame, transfers: DataFrame, products: DataFr
     return _run(both, sink, f"{out}/checkpoint", "append", available_now)
 
 
+WATCHED_SCHEMA = T.StructType([
+    T.StructField("transfer_id", T.LongType()), T.StructField("product_id", T.LongType()),
+    T.StructField("from_warehouse_id", T.LongType()), T.StructField("to_warehouse_id", T.LongType()),
+    T.StructField("quantity", T.IntegerType()), T.StructField("due_at", T.TimestampNTZType()),
+    T.StructField("arrived_at", T.TimestampNTZType())])
+
+
+def arrival_stream(movements: DataFrame, transfers: DataFrame, products: DataFrame, warehouses: DataFrame,
+                   users: DataFrame, out: str, days: int = 7, available_now: bool = True):
+    """Keep for each open transfer when it is due and when its goods first arrived, in ``out/watched``.
+
+    Both streams meet in one aggregation by transfer, so it does not matter which side comes first
+    or how late: goods that arrived in time but are reported late still count. An arrival names its
+    transfer in its reference. Each micro-batch writes the transfers that it changed.
+    """
+    route = ["product_id", "from_warehouse_id", "to_warehouse_id", "quantity"]
+    due = F.col("transfer_date") + F.make_dt_interval(F.lit(days))
+    asked = posting.validate_transfers(transfers, products, warehouses, users).filter(
+        "reason IS NULL AND transfer_status IN ('pending', 'in_transit') AND transfer_date IS NOT NULL").select(
+        "transfer_id", F.struct(*route, due.alias("due_at")).alias("transfer"))
+    named = F.regexp_extract("reference_id", r"\ATR-(-?[0-9]+)\z", 1).try_cast("bigint")
+    arrived = ledger.accepted_movements(movements, products, warehouses, users, dedupe=False).filter(
+        "movement_type = 'transfer_in' AND movement_date IS NOT NULL").select(
+        named.alias("transfer_id"), F.col("movement_date").alias("arrived_at"), "reference_id")
+    arrived = arrived.filter(F.concat(F.lit("TR-"), F.col("transfer_id").cast("string")) == F.col("reference_id"))
+    watched = (asked.unionByName(arrived.drop("reference_id"), allowMissingColumns=True).groupBy("transfer_id")
+               .agg(F.max("transfer").alias("transfer"), F.min("arrived_at").alias("arrived_at"))
+               .select("transfer_id", "transfer.*", "arrived_at"))
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(batch, f"{out}/watched", batch_id)
+
+    return _run(watched, sink, f"{out}/checkpoint", "update", available_now)
+
+
 def movement_stream(spark: SparkSession, folder: str, pattern: str | None = None,
                     max_files_per_trigger: int | None = None) -> DataFrame:
     return file_stream(spark, folder, STOCK_MOVEMENTS, pattern, max_files_per_trigger)

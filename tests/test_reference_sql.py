@@ -74,6 +74,7 @@ CASES = [
     (upkeep.purge_retired_records, upkeep.PURGE_RETIRED_RECORDS_SQL),
     (shop.shop_integrity_report, shop.SHOP_INTEGRITY_REPORT_SQL),
     (catalog.insert_products, catalog.INSERT_PRODUCTS_SQL),
+    (streams.stream_overdue_transfers, streams.OVERDUE_TRANSFERS_SQL),
     (streams.stream_ingest_movements, stock.INGEST_MOVEMENTS_SQL),
     (streams.stream_stock_levels, stock.REBUILD_STOCK_LEVELS_SQL),
     (streams.stream_post_movements, stock.POST_MOVEMENTS_SQL),

@@ -132,3 +132,17 @@ def test_each_micro_batch_writes_only_the_balances_it_changed(spark, tmp_path, m
     changed = spark.read.parquet(f"{out}/balances").groupBy("batch_id").count().collect()
     touched = verdicts.select("batch_id", *running.KEY).distinct().groupBy("batch_id").count().collect()
     assert len(changed) == PARTS and {tuple(r) for r in changed} == {tuple(r) for r in touched}
+
+
+def test_overdue_transfers_do_not_depend_on_the_order_of_arrival(spark, tmp_path):
+    """Half of the movements come first, then the transfers and the other movements after a restart."""
+    source, src, out = data_dir("odd"), tmp_path / "src", str(tmp_path / "out")
+    src.mkdir()
+    kwargs = dict(out_dir=out, movement_pattern="stock_movements-*.parquet", transfer_pattern="transfers-*.parquet")
+    _stage(source, str(src), PARTS // 2)
+    assert streams.stream_overdue_transfers(spark, str(src), **kwargs).count() == 0
+    _stage(source, str(src), PARTS)
+    os.symlink(os.path.join(source, "stock_transfers.parquet"), os.path.join(str(src), "transfers-000.parquet"))
+    final = streams.stream_overdue_transfers(spark, str(src), **kwargs)
+    want = streams.stream_overdue_transfers(spark, source)
+    assert rows_of_spark(final) == rows_of_spark(want) and want.count() > 0
