@@ -93,6 +93,20 @@ def test_top_k_equals_full_sorting(vectors, monkeypatch):
     assert search.top_k(usual.limit(0), usual.limit(0)).count() == 0
 
 
+def test_search_computes_fewer_products_the_more_vectors_there_are():
+    rng = np.random.default_rng(5)
+    shares = []
+    for count in (500, 8000):
+        vectors = np.floor(256 * rng.normal(size=(count, 64)) * np.linspace(2, 0.2, 64) @ np.linalg.qr(rng.normal(size=(64, 64)))[0])
+        directions = search.main_directions(vectors[:400])
+        found = search.best_of_block(vectors[:50].astype(np.int64), np.arange(50), vectors.astype(np.int64), np.arange(count), 5, directions)
+        scores = vectors[:50] @ vectors.T
+        scores[np.arange(50), np.arange(50)] = -np.inf
+        assert sorted(found[2]) == sorted(-np.sort(-scores, axis=1)[:, :5].ravel())
+        shares.append(found[3] / scores.size)
+    assert shares[1] < shares[0] < 0.25 and shares[1] < 0.05
+
+
 def test_licences_are_declared_or_inherited(spark):
     rows = [(1, "a/LICENSE", "x\nReleased under the MIT License.\ny"), (2, "a/b/c/code.py", "print"),
             (3, "a/b/own.py", "# Licensed under the Apache License, Version 2.0."), (4, "z/code.py", "none"),
