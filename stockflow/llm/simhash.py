@@ -1,24 +1,25 @@
 """Near-duplicate documents by SimHash fingerprints and vantage-point trees.
 
 Fingerprints within ``max_bits`` differing bits are linked. The 64 bits are dealt into
-``max_bits + 1`` bands, so two linked fingerprints agree entirely in at least one band. Each
-band has a vantage-point tree over the Hamming distance in that band: every level sends a
-fingerprint to the branch of its distance from the level's vantage point. By the triangle
-inequality, fingerprints at distance 0 in the band lie equally far from every vantage point,
-so all other branches are pruned, no search ball crosses a branch's border, and each
-fingerprint is in one leaf per tree. Within the leaves all 64 bits are compared.
+``max_bits`` bands and some more, so two linked fingerprints agree entirely in as many bands as
+there are more. Each choice of that many bands has a vantage-point tree over the Hamming distance
+in these bands: every level sends a fingerprint to the branch of its distance from the level's
+vantage point. By the triangle inequality, fingerprints at distance 0 in the bands lie equally far
+from every vantage point, so all other branches are pruned, no search ball crosses a branch's
+border, and each fingerprint is in one leaf per tree. Within the leaves all 64 bits are compared.
+The more fingerprints there are, the more bands have to agree, so leaves stay small.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import combinations, repeat
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,7 +28,6 @@ from stockflow.llm.common import connected_components, land, merge_roots
 SHINGLE_WORDS = 4
 MAX_BITS = 4
 HASH_SEED = 42
-LEVELS = 8
 BLOCK_ROWS = 4096
 TASK_ROWS = 50_000
 
@@ -67,22 +67,29 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     return docs.select(id_col, text_col).mapInArrow(read, schema)
 
 
-def _vantage_points(bits: int, levels: int) -> list[int]:
-    """Fixed points spread over the cube of ``bits`` bits: multiples of an odd constant."""
-    return [(0x9E3779B97F4A7C15 * (i + 1) >> 7) % (1 << bits) for i in range(levels)]
+def leaves(distinct: DataFrame, max_bits: int = MAX_BITS, agreeing: int = 1) -> DataFrame:
+    """Columns fp, leaf: the leaf of each fingerprint in the tree of each choice of ``agreeing`` bands.
 
-
-def leaves(fp: str, max_bits: int = MAX_BITS, levels: int = LEVELS) -> Column:
-    """The leaf of a fingerprint in each band's tree: its distances from the vantage points."""
-    bands, trees = max_bits + 1, []
+    The vantage points of a band are 0 and its single bits: the distances from these tell all
+    values apart. A path through the tree is kept as a hash, whose rare ties cost a comparison.
+    """
+    bands, paths = max_bits + agreeing, []
     for band in range(bands):
         low, high = 64 * band // bands, 64 * (band + 1) // bands
-        part = F.shiftrightunsigned(fp, low).bitwiseAND((1 << (high - low)) - 1)
-        path = F.lit(band).cast("long")
-        for point in _vantage_points(high - low, levels):
-            path = path * 65 + F.bit_count(part.bitwiseXOR(F.lit(point)))
-        trees.append(path)
-    return F.array(*trees)
+        part = F.shiftrightunsigned("fp", low).bitwiseAND((1 << (high - low)) - 1)
+        points = [0, *(1 << bit for bit in range(high - low))]
+        paths.append(F.xxhash64(*[F.bit_count(part.bitwiseXOR(F.lit(point))) for point in points]))
+    choices = combinations(range(bands), agreeing)
+    trees = [F.xxhash64(F.lit(tree), *[F.col("paths")[band] for band in choice]) for tree, choice in enumerate(choices)]
+    return distinct.select("fp", F.array(*paths).alias("paths")).select("fp", F.explode(F.array(*trees)).alias("leaf"))
+
+
+def bands_to_agree(count: int, max_bits: int = MAX_BITS) -> int:
+    """How many bands have to agree so that a leaf of ``count`` scattered fingerprints fits into a block."""
+    agreeing = 1
+    while agreeing < 4 and count > BLOCK_ROWS << 64 * agreeing // (max_bits + agreeing):
+        agreeing += 1
+    return agreeing
 
 
 def _links(rows: pd.DataFrame) -> pd.DataFrame:
@@ -107,7 +114,8 @@ def link_fingerprints(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFram
     ``distinct`` has one row per fp. A leaf above BLOCK_ROWS is compared in pairs of blocks,
     each in a task of its own, so one crowded leaf does not hold up a single task.
     """
-    placed = land(distinct.select("fp", F.explode(leaves("fp", max_bits)).alias("leaf")), "leaves")
+    agreeing = bands_to_agree(distinct.count(), max_bits)
+    placed = land(leaves(distinct, max_bits, agreeing), "leaves")
     sizes = placed.groupBy("leaf").agg(F.count("*").alias("n")).where("n > 1")
     blocks = F.ceil(F.col("n") / BLOCK_ROWS)
     own = F.pmod(F.xxhash64("fp"), blocks)

@@ -107,6 +107,20 @@ def test_fingerprint_groups_equal_a_comparison_of_all_pairs(spark, docs):
     assert sorted(r.doc_id for r in kept.collect()) == sorted({*group.values()}) and kept.columns == docs.columns
 
 
+def test_more_fingerprints_need_more_bands_to_agree(spark, monkeypatch):
+    assert [simhash.bands_to_agree(n) for n in (1000, 10 ** 7, 10 ** 9, 10 ** 12)] == [1, 1, 2, 4]
+    rng = np.random.default_rng(8)
+    fps = np.unique(rng.integers(-2 ** 63, 2 ** 63, 300))
+    near = [int(f) ^ int(sum(1 << int(b) for b in rng.choice(63, n, replace=False))) for n in range(1, 7) for f in fps[:40]]
+    every = np.unique(np.concatenate([fps, np.array(near, np.int64)]))
+    apart = np.bitwise_count(every.view(np.uint64)[:, None] ^ every.view(np.uint64)[None])
+    want = {int(f) for f in every[((apart <= 4).sum(1) > 1)]}
+    frame = spark.createDataFrame([(int(f),) for f in every], "fp long")
+    for agreeing in (1, 2, 3):
+        monkeypatch.setattr(simhash, "bands_to_agree", lambda count, bits: agreeing)
+        assert {r.node for r in simhash.link_fingerprints(frame).collect()} == want
+
+
 def test_crowded_leaves_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(simhash, "BLOCK_ROWS", 16)
     chain = [0, *np.bitwise_or.accumulate([1 << i for i in range(60)]).tolist()]
