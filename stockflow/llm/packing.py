@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 SHARD_BYTES = 32 << 20
-REMEMBERED_WORDS = 250_000
+REMEMBERED_WORDS = 100_000
 
 
 def _byte_letters() -> dict[int, str]:
