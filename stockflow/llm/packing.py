@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 SHARD_BYTES = 32 << 20
-REMEMBERED_WORDS = 100_000
+REMEMBERED_WORDS = 250_000
 
 
 def _byte_letters() -> dict[int, str]:
@@ -42,12 +42,12 @@ class _Remembered(dict):
     back on their next use, so frequent words stay and memory is bounded.
     """
 
-    def __init__(self, compute):
+    def __init__(self, compute, most: int):
         super().__init__()
-        self.compute, self.older = compute, {}
+        self.compute, self.most, self.older = compute, most, {}
 
     def __missing__(self, key: str) -> bytes:
-        if len(self) >= REMEMBERED_WORDS:
+        if len(self) >= self.most:
             self.older = dict(self)
             self.clear()
         value = self.older.get(key)
@@ -66,7 +66,7 @@ class WordEncoder:
     straight to the vocabulary's merge model, all others through the whole tokenizer.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, remembered: int = REMEMBERED_WORDS):
         import regex
         from tokenizers import Tokenizer
 
@@ -76,8 +76,8 @@ class WordEncoder:
         self.model = self.tokenizer.model
         self.parts = regex.compile(split).findall
         self.letters = _byte_letters()
-        self.part_ids = _Remembered(self._of_part)
-        self.word_ids = _Remembered(self._of_word)
+        self.part_ids = _Remembered(self._of_part, remembered)
+        self.word_ids = _Remembered(self._of_word, remembered)
 
     def _of_part(self, part: str) -> bytes:
         spelled = part if part.isascii() else "".join(map(self.letters.get, part.encode()))
@@ -99,24 +99,25 @@ class WordEncoder:
 
 
 @lru_cache(maxsize=2)
-def _encoder(path: str) -> WordEncoder:
-    return WordEncoder(path)
+def _encoder(path: str, remembered: int) -> WordEncoder:
+    return WordEncoder(path, remembered)
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id",
                  text_col: str = "text", capacity: int = SEQUENCE_TOKENS,
-                 end_id: int = END_OF_DOCUMENT) -> DataFrame:
+                 end_id: int = END_OF_DOCUMENT, remembered: int = REMEMBERED_WORDS) -> DataFrame:
     """Each document's token ids and a closing ``end_id``, cut into pieces of ``capacity``.
 
     Columns: the id, piece (int, from 0), start (ids of the document before the piece),
     length and ids (binary, little-endian unsigned 32-bit). A null or empty text gives
     one piece that holds ``end_id`` alone. Repeated documents give repeated pieces.
-    ``tokenizer_file`` must exist on every executor.
+    ``tokenizer_file`` must exist on every executor. Each Python worker keeps the ids of
+    some times ``remembered`` words: fewer take less memory and more time.
     """
     closing = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoder(tokenizer_file).encode
+        encode = _encoder(tokenizer_file, remembered).encode
         for batch in batches:
             rows, pieces, starts, ids = [], [], [], []
             for row, text in enumerate(batch.column(1)):
@@ -197,7 +198,8 @@ def shard_count(docs: DataFrame, text_col: str = "text", shard_bytes: int = SHAR
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id",
-                   text_col: str = "text", capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+                   text_col: str = "text", capacity: int = SEQUENCE_TOKENS,
+                   remembered: int = REMEMBERED_WORDS) -> DataFrame:
     """Token pieces of all documents (see ``token_pieces``) with their place in a sequence."""
-    pieces = token_pieces(docs, tokenizer_file, id_col, text_col, capacity)
+    pieces = token_pieces(docs, tokenizer_file, id_col, text_col, capacity, remembered=remembered)
     return pack(pieces, shard_count(docs, text_col), capacity)
