@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from stockflow.llm import credentials, jobs, language, mixing, packing, simhash
 from stockflow.session import work_dir
 
+#: Python workers still hold memory of earlier stages when they pack, so they remember fewer words.
+REMEMBERED_WORDS = 100_000
+
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a letter or that mix languages; all stay where no language is known."""
@@ -36,7 +39,7 @@ def in_target_shares(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def as_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of all documents with their places in sequences of 4096 tokens."""
-    return packing.pack_documents(docs, jobs.tokenizer_file())
+    return packing.pack_documents(docs, jobs.tokenizer_file(), remembered=REMEMBERED_WORDS)
 
 
 STAGES = [
