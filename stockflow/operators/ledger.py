@@ -198,6 +198,23 @@ def running_sums(df: DataFrame, keys: list[str], order: str, values: list[str],
         "_bucket", *[f"_{v}" for v in values])
 
 
+def sums_in_order(df: DataFrame, order: list[Column], value: str) -> tuple[DataFrame, object]:
+    """Add ``<value>_before``, its sum over all earlier rows of the whole table, and return its total too.
+
+    Each task sorts one range of the order, which must be unique; the ranges' totals, one row
+    each, are then summed up in turn. The total of an empty table is None.
+    """
+    ranges = df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    rows = landed(ranges, "ranges")
+    totals = rows.groupBy("_range").agg(F.sum(value).alias("_total"))
+    earlier = lambda window: window.rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_range", F.coalesce(F.sum("_total").over(earlier(Window.orderBy("_range"))), F.lit(0)).alias("_offset"))
+    within = F.coalesce(F.sum(value).over(earlier(Window.partitionBy("_range").orderBy(*order))), F.lit(0))
+    summed = rows.withColumn("_within", within).join(offsets, "_range")
+    return (summed.withColumn(f"{value}_before", F.col("_offset") + F.col("_within")).drop("_range", "_within", "_offset"),
+            rows.agg(F.sum(value)).first()[0])
+
+
 def last_known(df: DataFrame, keys: list[str], position: str, value: str, bucket_width: int) -> DataFrame:
     """Fill ``value`` from the row of the same key with the largest value at or before each row's position.
 

@@ -48,7 +48,7 @@ def valid_movements(t: Tables, dedupe: bool = True, dated_before: str | None = N
     return valid.dropDuplicates(["movement_id"]) if dedupe else valid
 
 
-def _valid_pending_transfers(t: Tables) -> DataFrame:
+def valid_pending_transfers(t: Tables) -> DataFrame:
     return posting.pending(posting.valid_transfers(t["stock_transfers"], t["products"],
                                                    t["warehouses"], t["users"]))
 
@@ -212,7 +212,7 @@ def refusal_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _after_transfers(t: Tables) -> DataFrame:
     return posting.post_then_transfer(valid_movements(t, dedupe=False), t["stock_levels"],
-                                      _valid_pending_transfers(t))
+                                      valid_pending_transfers(t))
 
 
 _final_balances = posting.final_balances
@@ -222,7 +222,7 @@ def transfer_legs(spark: SparkSession, source_dir: str, now: str = "2026-07-01 0
                   ) -> DataFrame:
     """Both movement legs of every valid pending transfer, without checking stock."""
     t = Tables(spark, source_dir)
-    return posting.transfer_legs(_valid_pending_transfers(t), _ts(now))
+    return posting.transfer_legs(valid_pending_transfers(t), _ts(now))
 
 
 def process_transfers(spark: SparkSession, source_dir: str, now: str = "2026-07-01 00:00:00",
@@ -236,7 +236,7 @@ def process_transfers(spark: SparkSession, source_dir: str, now: str = "2026-07-
     t = Tables(spark, source_dir)
     out = job_dir(spark, "process_transfers", source_dir, out_dir)
     moved = posting.post_movements(valid_movements(t, dedupe=False), t["stock_levels"])
-    posted = store(posting.apply_transfers(_final_balances(moved), _valid_pending_transfers(t)),
+    posted = store(posting.apply_transfers(_final_balances(moved), valid_pending_transfers(t)),
                    f"{out}/posted")
     verdicts = (posted.filter(F.col("kind") == "transfer")
                 .select(F.col("id").alias("transfer_id"), "product_id",
@@ -647,7 +647,7 @@ def find_in_ledger(spark: SparkSession, ledger_dir: str, product_id: int | None
 def transfer_shortfalls(spark: SparkSession, source_dir: str) -> DataFrame:
     """Valid pending transfers that the stored source balance cannot cover right now."""
     t = Tables(spark, source_dir)
-    return reports.transfer_shortfalls(_valid_pending_transfers(t), t["stock_levels"])
+    return reports.transfer_shortfalls(valid_pending_transfers(t), t["stock_levels"])
 
 
 TRANSFER_SHORTFALLS_SQL = f"""WITH {VALID_PENDING_TRANSFERS_CTE}

@@ -1,11 +1,11 @@
-"""Jobs that keep the tables in order: shortages, unbooked transfers, retired records."""
+"""Jobs that keep the tables in order: shortages, unbooked transfers, retired records, duplicate products."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockflow.operators import posting, retirement, shortage
+from stockflow.operators import merging, posting, retirement, shortage
 from stockflow.plans.common import Tables, job_dir, store, store_many
 from stockflow.plans.stock import KEY, POST_MOVEMENTS_SQL, VALID_MOVEMENTS_CTE, valid_movements
 
@@ -98,3 +98,30 @@ PURGE_RETIRED_RECORDS_SQL = """WITH uses AS (
   FROM old LEFT JOIN uses USING (t, id) GROUP BY ALL)
 SELECT t AS table_name, id AS record_id, CASE WHEN len(found) > 0 THEN 'blocked' ELSE 'deleted' END AS outcome,
        found AS blocked_by FROM judged"""
+
+
+def merge_duplicate_products(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge products listed under the same SKU into the first of them, with their stock, history and links.
+
+    Writes new versions of the products and of the five tables that name them, and returns what
+    was merged into what.
+    """
+    t = Tables(spark, source_dir)
+    out = job_dir(spark, "merge_duplicate_products", source_dir, out_dir)
+    tables = t.subset(merging.PRODUCT_TABLES)
+    merged = store(merging.count_references(merging.duplicate_products(t["products"]), tables), f"{out}/merged")
+    new = merging.merge_references(merged, tables)
+    new["products"] = t["products"].join(merged, "product_id", "left_anti").select(*t["products"].columns)
+    store_many([(df, f"{out}/{name}") for name, df in new.items()])
+    return merged
+
+
+MERGE_DUPLICATE_PRODUCTS_SQL = """WITH same AS (
+  SELECT product_id, min(product_id) OVER (PARTITION BY lower(strip_accents(sku))) AS kept_product_id
+  FROM products WHERE sku IS NOT NULL
+), named AS (
+  SELECT product_id FROM stock_levels UNION ALL SELECT product_id FROM stock_movements
+  UNION ALL SELECT product_id FROM stock_transfers UNION ALL SELECT product_id FROM product_feedback
+  UNION ALL SELECT product_id FROM product_links)
+SELECT product_id, kept_product_id, (SELECT count(*) FROM named n WHERE n.product_id = s.product_id) AS moved_rows
+FROM same s WHERE product_id > kept_product_id"""

@@ -7,7 +7,7 @@ keys and the other dirty cases the tables allow.
 import pytest
 
 from compare import data_dir, diff, duck, rows_of_spark, rows_of_sql
-from stockflow.plans import access, audit, catalog, integrity, pricing, shop, stock, streams, upkeep
+from stockflow.plans import access, audit, catalog, integrity, planning, pricing, shop, stock, streams, upkeep
 
 CASES = [
     (access.user_permissions, access.USER_PERMISSIONS_SQL),
@@ -72,6 +72,8 @@ CASES = [
     (upkeep.out_of_stock_periods, upkeep.OUT_OF_STOCK_PERIODS_SQL),
     (upkeep.reconcile_transfers, upkeep.RECONCILE_TRANSFERS_SQL),
     (upkeep.purge_retired_records, upkeep.PURGE_RETIRED_RECORDS_SQL),
+    (upkeep.merge_duplicate_products, upkeep.MERGE_DUPLICATE_PRODUCTS_SQL),
+    (planning.abc_classes, planning.ABC_CLASSES_SQL),
     (shop.shop_integrity_report, shop.SHOP_INTEGRITY_REPORT_SQL),
     (catalog.insert_products, catalog.INSERT_PRODUCTS_SQL),
     (streams.stream_overdue_transfers, streams.OVERDUE_TRANSFERS_SQL),
