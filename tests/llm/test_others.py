@@ -93,6 +93,20 @@ def test_top_k_equals_full_sorting(vectors, monkeypatch):
     assert search.top_k(usual.limit(0), usual.limit(0)).count() == 0
 
 
+def test_search_sends_no_more_sampled_vectors_from_more_tasks(spark, monkeypatch):
+    sent = []
+    to_pandas = type(spark.range(1)).toPandas
+
+    def counted(df):
+        sent.extend(df.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect())
+        return to_pandas(df)
+
+    monkeypatch.setattr(type(spark.range(1)), "toPandas", counted)
+    vectors = spark.range(0, 20_000, 1, 40).selectExpr("id AS vec_id", "array(sin(id), cos(id)) AS embedding", "0 AS label")
+    search.top_k(vectors, vectors.where("vec_id < 3"))
+    assert len(sent) == 40 and 0 < sum(sent) < 1.2 * search.SAMPLE_ROWS
+
+
 def test_search_computes_fewer_products_the_more_vectors_there_are():
     rng = np.random.default_rng(5)
     shares = []
