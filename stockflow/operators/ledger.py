@@ -28,12 +28,22 @@ MOVEMENT_COLUMNS = STOCK_MOVEMENTS.column_names
 
 # Rows of one key within one scan bucket are at most this many (ids are unique).
 DEFAULT_BUCKET_WIDTH = 1 << 20
+# Movements that refer to the same parent are looked up in this many parts.
+PARENT_PARTS = 16
 
 
 def _parent_flag(df: DataFrame, parent: DataFrame, parent_col: str, col: str, flag: str
                  ) -> DataFrame:
+    """Add ``flag``: true where ``col`` names a row of ``parent``, else NULL.
+
+    One user or product may stand in a large share of the ledger. Each parent key is repeated
+    for every part of the movements, so that no task has to sort all rows of such a key.
+    """
     keys = parent.select(F.col(parent_col).alias(col)).filter(F.col(col).isNotNull()).distinct()
-    return df.join(keys.withColumn(flag, F.lit(True)), col, "left")
+    parts = parent.sparkSession.range(PARENT_PARTS).select(F.col("id").alias("_part"))
+    keys = keys.crossJoin(parts).withColumn(flag, F.lit(True))
+    part = F.pmod(F.xxhash64("movement_id"), F.lit(PARENT_PARTS))
+    return df.withColumn("_part", part).join(keys, [col, "_part"], "left").drop("_part")
 
 
 def validate_movements(movements: DataFrame, products: DataFrame, warehouses: DataFrame,

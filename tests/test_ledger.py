@@ -71,6 +71,26 @@ def test_quantiles_are_observed_values_within_rank_tolerance(spark):
             assert ranks and min(abs(k - f * n) for k in ranks) <= 0.01 * n + 1
 
 
+def test_no_task_gets_all_movements_of_one_user_and_product(spark):
+    t = Tables(spark, data_dir("sf0.001"))
+    one = spark.range(1, 4001, 1, 4).selectExpr(
+        "id AS movement_id", "7L AS product_id", "3L AS warehouse_id", "2 AS quantity", "1.5BD AS unit_price",
+        "'sale' AS movement_type", "'completed' AS movement_status", "TIMESTAMP_NTZ '2025-01-01 00:00:00' AS movement_date",
+        "'' AS reference_id", "'' AS notes", "1L AS created_by")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false",
+                "spark.sql.shuffle.partitions": "16"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        valid = ledger.accepted_movements(one, t["products"], t["warehouses"], t["users"], dedupe=False)
+        by_task = [r["count"] for r in valid.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(by_task) == 4000 and max(by_task) < 2000
+
+
 def test_loader_refuses_missing_columns_and_wrong_types(spark, scratch):
     good = os.path.join(data_dir("sf0.001"), "warehouses.parquet")
     table = pq.read_table(good)
