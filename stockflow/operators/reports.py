@@ -194,7 +194,7 @@ def dead_stock(levels: DataFrame, valid: DataFrame, as_of: Column, days: int = 9
 def never_stocked_products(products: DataFrame, levels: DataFrame, valid: DataFrame) -> DataFrame:
     """Products that no balance and no accepted movement has touched."""
     return (products.join(levels.select("product_id"), "product_id", "left_anti")
-            .join(valid.select("product_id"), "product_id", "left_anti")
+            .join(valid.select("product_id").distinct(), "product_id", "left_anti")
             .select("product_id", "sku", "name"))
 
 

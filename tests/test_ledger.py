@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import data_dir, duck, rows_of_spark
-from stockflow.operators import ledger
+from stockflow.operators import ledger, reports
 from stockflow.plans import stock
 from stockflow.plans.common import Tables
 from stockflow.sources.tables import SchemaMismatch, load_table
@@ -91,6 +91,15 @@ def test_no_task_gets_all_movements_of_one_user_and_product(spark):
     assert sum(by_task) == 4000 and max(by_task) < 2000
 
 
+def test_products_are_compared_with_each_moved_product_once(spark, capsys):
+    products = spark.range(4).selectExpr("id AS product_id", "'s' AS sku", "'n' AS name")
+    moved = spark.range(1000).selectExpr("IF(id = 5, 2L, 1L) AS product_id")
+    never = reports.never_stocked_products(products, spark.range(1).selectExpr("id AS product_id"), moved)
+    never.explain()
+    assert "HashAggregate(keys=[product_id" in capsys.readouterr().out
+    assert [r.product_id for r in never.collect()] == [3]
+
+
 def test_loader_refuses_missing_columns_and_wrong_types(spark, scratch):
     good = os.path.join(data_dir("sf0.001"), "warehouses.parquet")
     table = pq.read_table(good)
