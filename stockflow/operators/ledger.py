@@ -32,18 +32,38 @@ DEFAULT_BUCKET_WIDTH = 1 << 20
 PARENT_PARTS = 16
 
 
-def _parent_flag(df: DataFrame, parent: DataFrame, parent_col: str, col: str, flag: str
-                 ) -> DataFrame:
-    """Add ``flag``: true where ``col`` names a row of ``parent``, else NULL.
+def _join_parent(df: DataFrame, parent: DataFrame, parent_col: str, col: str, how: str,
+                 flag: str | None = None, few: bool = False) -> DataFrame:
+    """Join rows with the row of ``parent`` that ``col`` names; ``flag`` is true where there is one.
 
     One user or product may stand in a large share of the ledger. Each parent key is repeated
-    for every part of the movements, so that no task has to sort all rows of such a key.
+    for every part of the movements, so that no task gets all rows of such a key. The parents'
+    keys are hashed and the movements stream past them, so that no task sorts movements. ``few``
+    parents are left to the planner, which can send them to all tasks.
     """
     keys = parent.select(F.col(parent_col).alias(col)).filter(F.col(col).isNotNull()).distinct()
-    parts = parent.sparkSession.range(PARENT_PARTS).select(F.col("id").alias("_part"))
-    keys = keys.crossJoin(parts).withColumn(flag, F.lit(True))
-    part = F.pmod(F.xxhash64("movement_id"), F.lit(PARENT_PARTS))
-    return df.withColumn("_part", part).join(keys, [col, "_part"], "left").drop("_part")
+    keys = keys.withColumn("_part", F.explode(F.array(*[F.lit(i) for i in range(PARENT_PARTS)])))
+    if flag:
+        keys = keys.withColumn(flag, F.lit(True))
+    part = F.pmod(F.xxhash64("movement_id"), F.lit(PARENT_PARTS)).cast("int")
+    return df.withColumn("_part", part).join(
+        keys if few else keys.hint("shuffle_hash"), [col, "_part"], how).drop("_part")
+
+
+def _with_broken_rule(movements: DataFrame) -> DataFrame:
+    """Add ``_type`` and ``_status`` in declared spelling and ``_broken``, the first rule a row breaks by itself."""
+    required = ["movement_id", "product_id", "warehouse_id", "quantity", "unit_price",
+                "movement_type", "movement_status", "created_by"]
+    any_null = F.lit(False)
+    for c in required:
+        any_null = any_null | F.col(c).isNull()
+    broken = (F.when(any_null, "not_null")
+              .when(F.col("quantity") <= 0, "check")
+              .when(F.col("_type").isNull() | F.col("_status").isNull(), "enum")
+              .when(F.char_length("reference_id") > 100, "too_long"))
+    return movements.withColumns({
+        "_type": canonical_value("movement_type", MOVEMENT_TYPES),
+        "_status": canonical_value("movement_status", MOVEMENT_STATUSES)}).withColumn("_broken", broken)
 
 
 def validate_movements(movements: DataFrame, products: DataFrame, warehouses: DataFrame,
@@ -54,24 +74,12 @@ def validate_movements(movements: DataFrame, products: DataFrame, warehouses: Da
     too_long (reference_id over 100 characters) and foreign_key. Valid rows carry
     their type and status in the declared lower-case spelling.
     """
-    required = ["movement_id", "product_id", "warehouse_id", "quantity", "unit_price",
-                "movement_type", "movement_status", "created_by"]
-    mtype = canonical_value("movement_type", MOVEMENT_TYPES)
-    mstatus = canonical_value("movement_status", MOVEMENT_STATUSES)
-    df = movements.withColumns({"_type": mtype, "_status": mstatus})
-    df = _parent_flag(df, products, "product_id", "product_id", "_p")
-    df = _parent_flag(df, warehouses, "warehouse_id", "warehouse_id", "_w")
-    df = _parent_flag(df, users, "user_id", "created_by", "_u")
-    any_null = F.lit(False)
-    for c in required:
-        any_null = any_null | F.col(c).isNull()
-    reason = (F.when(any_null, "not_null")
-              .when(F.col("quantity") <= 0, "check")
-              .when(F.col("_type").isNull() | F.col("_status").isNull(), "enum")
-              .when(F.char_length("reference_id") > 100, "too_long")
-              .when(F.col("_p").isNull() | F.col("_w").isNull() | F.col("_u").isNull(),
-                    "foreign_key"))
-    out = df.withColumn("reject_reason", reason)
+    df = _with_broken_rule(movements)
+    df = _join_parent(df, products, "product_id", "product_id", "left", "_p")
+    df = _join_parent(df, warehouses, "warehouse_id", "warehouse_id", "left", "_w", few=True)
+    df = _join_parent(df, users, "user_id", "created_by", "left", "_u")
+    unknown = F.col("_p").isNull() | F.col("_w").isNull() | F.col("_u").isNull()
+    out = df.withColumn("reject_reason", F.coalesce("_broken", F.when(unknown, "foreign_key")))
     out = out.withColumns({
         "movement_type": F.when(F.col("reject_reason").isNull(), F.col("_type"))
         .otherwise(F.col("movement_type")),
@@ -85,11 +93,17 @@ def accepted_movements(movements: DataFrame, products: DataFrame, warehouses: Da
                        users: DataFrame, dedupe: bool = True) -> DataFrame:
     """Valid movements, one per ``movement_id`` (rows sharing an id are copies).
 
+    These are the rows that ``validate_movements`` gives no reason to reject. Rules on single
+    rows are applied first, so only columns that the caller uses travel to the parents' keys.
     ``dedupe=False`` leaves re-sent copies in place for callers that shuffle by
     key anyway and can skip adjacent copies themselves.
     """
-    valid = (validate_movements(movements, products, warehouses, users)
-             .filter(F.col("reject_reason").isNull()).select(*MOVEMENT_COLUMNS))
+    valid = (_with_broken_rule(movements).filter(F.col("_broken").isNull())
+             .withColumns({"movement_type": F.col("_type"), "movement_status": F.col("_status")})
+             .select(*MOVEMENT_COLUMNS))
+    valid = _join_parent(valid, products, "product_id", "product_id", "left_semi")
+    valid = _join_parent(valid, warehouses, "warehouse_id", "warehouse_id", "left_semi", few=True)
+    valid = _join_parent(valid, users, "user_id", "created_by", "left_semi").select(*MOVEMENT_COLUMNS)
     return valid.dropDuplicates(["movement_id"]) if dedupe else valid
 
 

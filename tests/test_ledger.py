@@ -91,6 +91,26 @@ def test_no_task_gets_all_movements_of_one_user_and_product(spark):
     assert sum(by_task) == 4000 and max(by_task) < 2000
 
 
+def test_movements_are_not_sorted_to_find_products_and_users(spark, capsys):
+    movements = spark.range(1, 9).selectExpr(
+        "id AS movement_id", "id % 4 AS product_id", "3L AS warehouse_id", "2 AS quantity", "1.5BD AS unit_price",
+        "'Sale' AS movement_type", "'completed' AS movement_status", "TIMESTAMP_NTZ '2025-01-01 00:00:00' AS movement_date",
+        "'' AS reference_id", "'' AS notes", "IF(id = 5, 9L, 1L) AS created_by")
+    parents = [spark.range(1, 4).withColumnRenamed("id", name) for name in ("product_id", "warehouse_id", "user_id")]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100000")
+    try:
+        for found in (ledger.accepted_movements(movements, *parents, dedupe=False),
+                      ledger.validate_movements(movements, *parents).filter("reject_reason IS NULL")):
+            found.explain()
+            plan = capsys.readouterr().out
+            assert plan.count("ShuffledHashJoin") == 2 and "SortMergeJoin" not in plan
+            assert sorted((r.movement_id, r.movement_type) for r in found.collect()) == [
+                (i, "sale") for i in (1, 2, 3, 6, 7)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_products_are_compared_with_each_moved_product_once(spark, capsys):
     products = spark.range(4).selectExpr("id AS product_id", "'s' AS sku", "'n' AS name")
     moved = spark.range(1000).selectExpr("IF(id = 5, 2L, 1L) AS product_id")
