@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from stockflow.functions.expressions import canonical_value, signed_quantity
 from stockflow.schemas import MOVEMENT_STATUSES, MOVEMENT_TYPES, STOCK_MOVEMENTS
-from stockflow.sources.tables import landed
+from stockflow.sources.tables import dealt, landed
 
 KEY = ["product_id", "warehouse_id"]
 MOVEMENT_COLUMNS = STOCK_MOVEMENTS.column_names
@@ -104,7 +104,12 @@ def accepted_movements(movements: DataFrame, products: DataFrame, warehouses: Da
     valid = _join_parent(valid, products, "product_id", "product_id", "left_semi")
     valid = _join_parent(valid, warehouses, "warehouse_id", "warehouse_id", "left_semi", few=True)
     valid = _join_parent(valid, users, "user_id", "created_by", "left_semi").select(*MOVEMENT_COLUMNS)
-    return valid.dropDuplicates(["movement_id"]) if dedupe else valid
+    return one_per_movement(valid) if dedupe else valid
+
+
+def one_per_movement(movements: DataFrame) -> DataFrame:
+    """One row per ``movement_id``. Copies are few, so rows are dealt out by id before any are sorted."""
+    return dealt(movements, "movement_id").dropDuplicates(["movement_id"])
 
 
 def rejected_movements(validated: DataFrame) -> DataFrame:
@@ -188,7 +193,7 @@ def keyed_scan(df: DataFrame, keys: list[str], order: str, value: str, how: str,
     """
     agg = {"sum": F.sum, "max": F.max}[how]
     combine = {"sum": lambda a, b: a + b, "max": lambda a, b: F.greatest(a, b)}[how]
-    bucketed = df.withColumn("_bucket", F.floor(F.col(order) / F.lit(bucket_width)))
+    bucketed = dealt(df.withColumn("_bucket", F.floor(F.col(order) / F.lit(bucket_width))), *keys, "_bucket")
     inner = Window.partitionBy(*keys, "_bucket").orderBy(order).rowsBetween(
         Window.unboundedPreceding, -1)
     local = bucketed.withColumn("_local", agg(value).over(inner))
@@ -212,7 +217,7 @@ def running_sums(df: DataFrame, keys: list[str], order: str, values: list[str],
     """
     place = [*keys, "_bucket"]
     earlier = Window.partitionBy(*place).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    rows = df.withColumn("_bucket", F.floor(F.col(order) / F.lit(bucket_width)))
+    rows = dealt(df.withColumn("_bucket", F.floor(F.col(order) / F.lit(bucket_width))), *place)
     rows = landed(rows.withColumns({f"_{v}": F.coalesce(F.sum(v).over(earlier), F.lit(0)) for v in values}), "sums")
     totals = rows.groupBy(*place).agg(*[F.sum(v).alias(v) for v in values])
     buckets = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -248,7 +253,7 @@ def last_known(df: DataFrame, keys: list[str], position: str, value: str, bucket
     """
     place = [*keys, "_bucket"]
     so_far = Window.partitionBy(*place).orderBy(position).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = df.withColumn("_bucket", F.floor(F.col(position) / F.lit(bucket_width)))
+    rows = dealt(df.withColumn("_bucket", F.floor(F.col(position) / F.lit(bucket_width))), *place)
     rows = landed(rows.withColumn(value, F.max(value).over(so_far)), "known")
     buckets = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     ends = rows.groupBy(*place).agg(F.max(value).alias("_end")).select(*place, F.max("_end").over(buckets).alias("_carried"))
@@ -264,8 +269,8 @@ def running_balance(valid: DataFrame, opening: DataFrame | None = None,
     Per-key constants (the first-row correction and the opening balance) travel on
     the per-bucket table, so raw rows are only ever shuffled by (key, bucket).
     """
-    df = (valid.withColumn("_delta", signed_quantity())
-          .withColumn("_bucket", F.floor(F.col("movement_id") / F.lit(bucket_width))))
+    df = dealt(valid.withColumn("_delta", signed_quantity())
+               .withColumn("_bucket", F.floor(F.col("movement_id") / F.lit(bucket_width))), *KEY, "_bucket")
     inner = Window.partitionBy(*KEY, "_bucket").orderBy("movement_id").rowsBetween(
         Window.unboundedPreceding, -1)
     local = df.withColumn("_local", F.sum("_delta").over(inner))

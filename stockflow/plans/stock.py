@@ -45,7 +45,7 @@ def valid_movements(t: Tables, dedupe: bool = True, dated_before: str | None = N
                                       dedupe=False)
     if only is not None:
         valid = valid.filter(only)
-    return valid.dropDuplicates(["movement_id"]) if dedupe else valid
+    return ledger.one_per_movement(valid) if dedupe else valid
 
 
 def valid_pending_transfers(t: Tables) -> DataFrame:

@@ -108,3 +108,12 @@ def landed(df: DataFrame, name: str) -> DataFrame:
     path = f"{work_dir(df.sparkSession)}/stockflow/steps/{name}-{uuid.uuid4().hex}"
     write_table(df, path)
     return read_written(df.sparkSession, path, df.schema)
+
+
+def dealt(df: DataFrame, *columns: str) -> DataFrame:
+    """Deal rows out by ``columns`` to as many tasks as ``spark.sql.shuffle.partitions`` says.
+
+    Spark merges the parts of a shuffle by their compressed size, so a task may get far more rows
+    than it should sort. It keeps a number of parts that is given, so a task's memory stays small.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)

@@ -111,6 +111,20 @@ def test_movements_are_not_sorted_to_find_products_and_users(spark, capsys):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
+def test_no_task_sorts_far_more_movements_than_others(spark):
+    movements = spark.range(8000).selectExpr(
+        "id AS movement_id", "id % 400 AS product_id", "3L AS warehouse_id", "2 AS quantity", "'sale' AS movement_type")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        for sorted_rows in (ledger.one_per_movement(movements.union(movements)), ledger.running_balance(movements),
+                            ledger.keyed_scan(movements, ["product_id"], "movement_id", "quantity", "sum", "earlier")):
+            by_task = [r["count"] for r in sorted_rows.groupBy(F.spark_partition_id()).count().collect()]
+            assert sum(by_task) == 8000 and max(by_task) < 1500
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def test_products_are_compared_with_each_moved_product_once(spark, capsys):
     products = spark.range(4).selectExpr("id AS product_id", "'s' AS sku", "'n' AS name")
     moved = spark.range(1000).selectExpr("IF(id = 5, 2L, 1L) AS product_id")
