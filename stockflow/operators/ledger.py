@@ -222,7 +222,7 @@ def running_sums(df: DataFrame, keys: list[str], order: str, values: list[str],
     totals = rows.groupBy(*place).agg(*[F.sum(v).alias(v) for v in values])
     buckets = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*place, *[F.coalesce(F.sum(v).over(buckets), F.lit(0)).alias(f"{v}_before") for v in values])
-    joined = rows.join(offsets, place)
+    joined = dealt(rows, *place).join(offsets, place)
     return joined.withColumns({f"{v}_before": F.col(f"{v}_before") + F.col(f"_{v}") for v in values}).drop(
         "_bucket", *[f"_{v}" for v in values])
 
@@ -252,12 +252,14 @@ def last_known(df: DataFrame, keys: list[str], position: str, value: str, bucket
     sorted by one task.
     """
     place = [*keys, "_bucket"]
-    so_far = Window.partitionBy(*place).orderBy(position).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    along = Window.partitionBy(*place).orderBy(position)
+    so_far = along.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     rows = dealt(df.withColumn("_bucket", F.floor(F.col(position) / F.lit(bucket_width))), *place)
-    rows = landed(rows.withColumn(value, F.max(value).over(so_far)), "known")
+    rows = landed(rows.withColumns({value: F.max(value).over(so_far), "_last": F.lead(F.lit(True)).over(along).isNull()}), "known")
     buckets = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    ends = rows.groupBy(*place).agg(F.max(value).alias("_end")).select(*place, F.max("_end").over(buckets).alias("_carried"))
-    return rows.join(ends, place).withColumn(value, F.coalesce(value, "_carried")).drop("_bucket", "_carried")
+    ends = rows.filter("_last").select(*place, F.max(value).over(buckets).alias("_carried"))
+    return dealt(rows.drop("_last"), *place).join(ends, place).withColumn(value, F.coalesce(value, "_carried")).drop(
+        "_bucket", "_carried")
 
 
 def running_balance(valid: DataFrame, opening: DataFrame | None = None,
