@@ -80,5 +80,7 @@ def list_prices(sales: DataFrame, audit_log: DataFrame, products: DataFrame) ->
     now = products.select("product_id", F.col("unit_price").alias("present")).dropDuplicates(["product_id"])
     price = (F.when(F.col("edit").isNotNull(), F.col("edit.price"))
              .when(F.col("first").isNotNull(), F.col("first.old_price")).otherwise(F.col("present")))
-    return (events.filter("movement_id IS NOT NULL").join(first, "product_id", "left").join(now, "product_id", "left")
+    # Products are hashed and sales stream past them, so no task sorts the sales of a product that sells much.
+    return (events.filter("movement_id IS NOT NULL").join(first.hint("shuffle_hash"), "product_id", "left")
+            .join(now.hint("shuffle_hash"), "product_id", "left")
             .select("movement_id", "product_id", "unit_price", price.alias("list_price")))
