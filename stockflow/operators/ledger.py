@@ -328,23 +328,24 @@ def backdated_movements(valid: DataFrame, bucket_width: int = DEFAULT_BUCKET_WID
 def monthly_statement(levels: DataFrame, valid: DataFrame) -> DataFrame:
     """Opening balance, units received and issued and closing balance per key and month.
 
-    The ledger is summed per key and month with map-side combine; only those sums, at most
-    one per month, are then put in order. A key without a stored balance receives its first
-    row whatever the type.
+    The ledger is dealt out and summed per key and month, without sorting it; only those sums,
+    at most one per month, are then put in order. A key without a stored balance receives its
+    first row whatever the type.
     """
     delta, quantity = signed_quantity(), F.col("quantity").cast("bigint")
     zero = F.lit(0).cast("bigint")
-    months = (valid.filter(F.col("movement_date").isNotNull())
-              .groupBy(*KEY, F.trunc(F.to_date("movement_date"), "month").alias("month"))
+    dated = (valid.filter(F.col("movement_date").isNotNull())
+             .withColumn("month", F.trunc(F.to_date("movement_date"), "month")))
+    months = (dealt(dated, *KEY, "month").groupBy(*KEY, "month")
               .agg(F.sum(F.when(delta > 0, quantity).otherwise(zero)).alias("received"),
                    F.sum(F.when(delta < 0, quantity).otherwise(zero)).alias("issued"),
-                   F.min(F.struct("movement_id", F.when(delta < 0, quantity).otherwise(zero).alias("turned")))
-                   .alias("first")))
+                   F.min("movement_id").alias("first"),
+                   F.min_by(F.when(delta < 0, quantity).otherwise(zero), "movement_id").alias("first_issued")))
     stored = levels.dropDuplicates(KEY).select(*KEY, F.col("quantity").alias("stored"))
     by_key = Window.partitionBy(*KEY)
     turned = F.when(F.col("stored").isNull() & (F.col("first") == F.min("first").over(by_key)),
-                    F.col("first.turned")).otherwise(zero)
-    months = (months.join(stored, KEY, "left").withColumn("turned", turned)
+                    F.col("first_issued")).otherwise(zero)
+    months = (dealt(months, *KEY).join(stored, KEY, "left").withColumn("turned", turned)
               .withColumns({"received": F.col("received") + F.col("turned"),
                             "issued": F.col("issued") - F.col("turned")}))
     so_far = by_key.orderBy("month")

@@ -125,6 +125,22 @@ def test_no_task_sorts_far_more_movements_than_others(spark):
         spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
+def test_no_task_gets_far_more_balances_than_others(spark):
+    movements = spark.range(8000).selectExpr(
+        "id AS movement_id", "id AS product_id", "id % 3 AS warehouse_id", "2 AS quantity", "'sale' AS movement_type",
+        "TIMESTAMP_NTZ '2025-01-01 00:00:00' AS movement_date")
+    levels = spark.range(10).selectExpr("id AS product_id", "id % 3 AS warehouse_id", "5L AS quantity",
+                                        "TIMESTAMP_NTZ '2025-01-01 00:00:00' AS last_updated")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        for balances in (ledger.monthly_statement(levels, movements),):
+            by_task = [r["count"] for r in balances.groupBy(F.spark_partition_id()).count().collect()]
+            assert sum(by_task) == 8000 and max(by_task) < 1500
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def test_products_are_compared_with_each_moved_product_once(spark, capsys):
     products = spark.range(4).selectExpr("id AS product_id", "'s' AS sku", "'n' AS name")
     moved = spark.range(1000).selectExpr("IF(id = 5, 2L, 1L) AS product_id")
