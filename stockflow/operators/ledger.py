@@ -141,6 +141,11 @@ def ledger_sums(valid: DataFrame) -> DataFrame:
             .agg(F.sum("_delta").alias("signed_sum"), _first_row_fix().alias("first_fix")))
 
 
+def one_per_key(levels: DataFrame) -> DataFrame:
+    """One balance per key. Balances are dealt out by key, so a join with sums of the ledger runs in as many tasks."""
+    return dealt(levels, *KEY).dropDuplicates(KEY)
+
+
 def refresh_levels(snapshot: DataFrame, batch: DataFrame, now: Column) -> DataFrame:
     """Merge a batch of movements into a balance snapshot without any guard.
 
@@ -148,8 +153,7 @@ def refresh_levels(snapshot: DataFrame, batch: DataFrame, now: Column) -> DataFr
     their first row at +quantity; keys without batch rows are unchanged.
     """
     sums = ledger_sums(batch)
-    snap = snapshot.dropDuplicates(KEY)
-    joined = snap.join(sums, KEY, "full_outer")
+    joined = one_per_key(snapshot).join(sums, KEY, "full_outer")
     has_batch = F.col("signed_sum").isNotNull()
     quantity = (F.when(~has_batch, F.col("quantity"))
                 .when(F.col("quantity").isNull(), F.col("signed_sum") + F.col("first_fix"))
@@ -175,7 +179,7 @@ def levels_as_of(levels: DataFrame, valid: DataFrame, as_of: Column) -> DataFram
     """Balances from opening levels plus the movements dated before ``as_of``."""
     used = valid.filter(F.col("movement_date").isNotNull() & (F.col("movement_date") < as_of))
     sums = ledger_sums(used)
-    opening = levels.dropDuplicates(KEY).select(*KEY, F.col("quantity").alias("opening"))
+    opening = one_per_key(levels).select(*KEY, F.col("quantity").alias("opening"))
     joined = opening.join(sums, KEY, "full_outer")
     quantity = (F.when(F.col("opening").isNull(), F.col("signed_sum") + F.col("first_fix"))
                 .otherwise(F.col("opening") + F.coalesce("signed_sum", F.lit(0))))
