@@ -167,7 +167,7 @@ def reconcile_levels(levels: DataFrame, valid: DataFrame) -> DataFrame:
     """Keys whose stored balance differs from the plain signed sum of the ledger."""
     sums = (valid.withColumn("_delta", signed_quantity()).groupBy(*KEY)
             .agg(F.sum("_delta").alias("ledger_quantity")))
-    stored = levels.dropDuplicates(KEY).select(*KEY, F.col("quantity").alias("stored_quantity"))
+    stored = one_per_key(levels).select(*KEY, F.col("quantity").alias("stored_quantity"))
     joined = stored.join(sums, KEY, "full_outer")
     return (joined.filter(~F.col("stored_quantity").eqNullSafe(F.col("ledger_quantity")))
             .select(*KEY, "stored_quantity", "ledger_quantity",

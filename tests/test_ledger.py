@@ -134,7 +134,7 @@ def test_no_task_gets_far_more_balances_than_others(spark):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "16")
     try:
-        for balances in (ledger.monthly_statement(levels, movements),
+        for balances in (ledger.monthly_statement(levels, movements), ledger.reconcile_levels(levels, movements),
                          ledger.refresh_levels(levels, movements, F.lit("2025-02-01").cast("timestamp_ntz"))):
             by_task = [r["count"] for r in balances.groupBy(F.spark_partition_id()).count().collect()]
             assert sum(by_task) == 8000 and max(by_task) < 1500
