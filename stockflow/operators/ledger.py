@@ -286,7 +286,7 @@ def running_balance(valid: DataFrame, opening: DataFrame | None = None,
         F.sum("_delta").alias("_total"), _first_row_fix().alias("_bfix"),
         F.min("movement_id").alias("_bmin"))
     by_key = Window.partitionBy(*KEY).orderBy("_bucket")
-    offsets = totals.select(
+    offsets = dealt(totals, *KEY).select(
         *KEY, "_bucket",
         F.sum("_total").over(by_key.rowsBetween(Window.unboundedPreceding, -1)).alias("_offset"),
         F.first("_bfix").over(by_key).alias("_fix"),
