@@ -253,11 +253,14 @@ def transfer_stream(movements: DataFrame, transfers: DataFrame, products: DataFr
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         arrived = landed(batch, "arrived")
-        moved = arrived.filter("movement IS NOT NULL").select("movement.*")
-        asked = arrived.filter("transfer IS NOT NULL").select("transfer.*")
+        # Both ids are always filled. Parquet keeps statistics of them, not of the structs, so each
+        # side skips the rows of the other.
+        moved = arrived.filter("movement.movement_id IS NOT NULL").select("movement.*")
+        asked = arrived.filter("transfer.transfer_id IS NOT NULL").select("transfer.*")
         # A transfer's destination counts too, so all balances of a product are at hand.
         touched = moved.select("product_id").union(asked.select("product_id")).distinct()
-        posted = posting.post_movements(moved, live_balances(opening, out, batch_id, touched))
+        before = landed(live_balances(opening, out, batch_id, touched), "before")
+        posted = posting.post_movements(moved, before)
         applied = landed(posting.apply_transfers(posting.final_balances(posted), asked), "applied")
         verdicts = applied.filter("kind = 'transfer'").select(
             F.col("id").alias("transfer_id"), "product_id", F.col("warehouse_id").alias("from_warehouse_id"),
@@ -265,8 +268,9 @@ def transfer_stream(movements: DataFrame, transfers: DataFrame, products: DataFr
             F.when(F.col("accepted"), "completed").otherwise("pending").alias("transfer_status"))
         legs = posting.transfer_legs(asked.join(verdicts.filter("accepted"), "transfer_id", "left_semi"), F.lit(now))
         legs = legs.withColumns({"movement_id": -2 * F.col("transfer_id") - F.col("leg"), "notes": F.lit(None).cast("string")})
-        accepted = posted.filter("kind = 'movement' AND accepted").select(F.col("id").alias("movement_id"))
-        entries = moved.join(accepted, "movement_id", "left_semi").select(*STOCK_MOVEMENTS.column_names)
+        # Each movement has one verdict. The refused ones are in few files, the accepted ones in all.
+        refused = posted.filter("kind = 'movement' AND NOT accepted").select(F.col("id").alias("movement_id"))
+        entries = moved.join(refused, "movement_id", "left_anti").select(*STOCK_MOVEMENTS.column_names)
         _write_all({f"{out}/transfers": verdicts, f"{out}/balances": posting.final_balances(applied),
                     f"{out}/ledger": entries.union(legs.select(*STOCK_MOVEMENTS.column_names))}, batch_id)
         _write_snapshot(opening, out, batch_id)

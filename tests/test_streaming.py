@@ -146,3 +146,25 @@ def test_overdue_transfers_do_not_depend_on_the_order_of_arrival(spark, tmp_path
     final = streams.stream_overdue_transfers(spark, str(src), **kwargs)
     want = streams.stream_overdue_transfers(spark, source)
     assert rows_of_spark(final) == rows_of_spark(want) and want.count() > 0
+
+
+def test_transfer_stream_stores_accepted_movements_without_reading_all_verdicts(spark, monkeypatch):
+    """The ledger leaves out refused movements, and only those are looked up among the verdicts."""
+    from stockflow.streaming import streams as running
+
+    stored, steps, write_all = [], set(), running._write_all
+
+    def seen(outputs, batch_id):
+        entries = next(df for folder, df in outputs.items() if folder.endswith("/ledger"))
+        steps.update(file.split("/steps/")[1].split("-")[0] for file in entries.inputFiles())
+        stored.extend(r[0] for r in entries.filter("movement_id >= 0").select("movement_id").collect())
+        write_all(outputs, batch_id)
+
+    monkeypatch.setattr(running, "_write_all", seen)
+    for source in map(data_dir, ("odd", "sf0.001")):
+        stored.clear()
+        streams.stream_process_transfers(spark, source)
+        verdicts = stock.post_movements(spark, source)
+        assert verdicts.filter("NOT accepted").count() > 0
+        assert sorted(stored) == sorted(r[0] for r in verdicts.filter("accepted").select("movement_id").collect())
+    assert "replayed" in steps and "movements" not in steps
