match_categories: count matches where they are found

Symptom: over 600,000 products in 60 shuffle partitions (local[6], 4 GB) the job spilled 905 MB to disk.
Evidence: each match was kept and shuffled twice as product, category and phrase, only so that products listed twice don't count a phrase twice; the spill was in the tasks that read products and held these matches.
Fix: deal the products' texts out by id, put texts that share an id together, and count matches per product and category in the same task.
Effect: at 1 GB of input CPU 1388 -> 586 s, shuffle 3.73 -> 0.15 GB, spill 1.48 -> 0.00 GB, read 0.21 -> 0.22 GB, longest task 58 -> 12 s, peak JVM execution memory of a task 1141 -> 302 MB; at 6 GB of input CPU 6612 -> 2070 s, shuffle 27.37 -> 2.09 GB, spill 8.95 -> 0.00 GB, read 1.27 -> 1.28 GB, longest task 161 -> 20 s, peak JVM execution memory of a task 1074 -> 1008 MB; with hot keys, at 1 GB of input CPU 1273 -> 547 s, shuffle 3.73 -> 0.15 GB, spill 1.48 -> 0.00 GB, read 0.21 -> 0.22 GB, longest task 52 -> 9 s, peak JVM execution memory of a task 1141 -> 302 MB.

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.functions.expressions import ci_ai
-from stockflow.sources.tables import landed
+from stockflow.sources.tables import dealt, landed
 
 WORD_PATTERN = r"[\p{L}\p{Nd}]+"
 
@@ -80,11 +80,20 @@ def match_categories(products: DataFrame, keywords: DataFrame, categories: DataF
     into the word n-grams of every keyword length in use; an equi-join with the
     keyword phrases finds matches. Score = distinct matching phrases per
     category; the highest wins, ties to the lower category id.
+
+    Products are dealt out by id before their texts are taken apart, so matches are counted
+    where they are found. Rows that share an id are put behind each other first: each phrase
+    is then met once for a product, and no task has to keep phrases to tell them apart.
     """
     phrases = keyword_phrases(keywords, categories)
     lengths = sorted(r[0] for r in phrases.select("words").distinct().collect())
     text = F.concat_ws(" ", F.col("name"), F.coalesce(F.col("description"), F.lit("")))
-    prod = products.select("product_id", normalized_words(text).alias("_w"))
+    texts = dealt(products.select("product_id", text.alias("_text")), "product_id").groupBy("product_id").agg(
+        F.collect_set("_text").alias("_texts"))
+    # The empty word after each text is in no phrase, so none reaches from one text into the next.
+    words = F.transform("_texts", lambda one: F.concat(normalized_words(one), F.array(F.lit(""))))
+    prod = texts.select("product_id", F.flatten(words).alias("_w"))
+
     def gram_of_length(n: int):
         return lambda i: F.array_join(F.slice(F.col("_w"), i, n), " ")
 
@@ -100,7 +109,7 @@ def match_categories(products: DataFrame, keywords: DataFrame, categories: DataF
         exploded = prod.select("product_id", F.lit(None).cast("string").alias("phrase")).limit(0)
     scores = (exploded.join(phrases.select("phrase", "category_id"), "phrase")
               .groupBy("product_id", "category_id")
-              .agg(F.count_distinct("phrase").alias("score")))
+              .agg(F.count("*").alias("score")))
     best = (scores.groupBy("product_id")
             .agg(F.max(F.struct(F.col("score"), (-F.col("category_id")).alias("neg")))
                  .alias("b"))

@@ -4,6 +4,7 @@ import pytest
 
 from compare import data_dir, duck
 from stockflow.operators import catalog
+from stockflow.plans.common import Tables
 
 CAT_SCHEMA = "category_id long, name string, parent_id long"
 
@@ -95,3 +96,26 @@ def test_products_take_defaults_on_insert(spark, scratch):
     row = spark.read.parquet(f"{scratch}/products").first()
     assert (str(row.unit_price), row.reorder_level, str(row.created_at)) == ("0.00", 5, "2026-07-01 00:00:00")
     assert {r.reason for r in spark.read.parquet(f"{scratch}/quarantine").collect()} == {"unique", "not_null"}
+
+
+def test_products_that_share_an_id_mention_each_phrase_once(spark):
+    """Their texts count together, and no phrase reaches from one into the next."""
+    products = spark.createDataFrame(
+        [(1, "Red pump", "steel"), (1, "Red pump", "steel"), (1, "hose red", None), (2, "cold", None), (2, None, None),
+         (3, "pump", "hose"), (None, "red", None)], "product_id bigint, name string, description string")
+    keywords = spark.createDataFrame(
+        [(10, "red"), (10, "pump"), (5, "hose"), (5, "RED"), (5, "red "), (20, "steel hose"), (20, "red red"), (20, "red"),
+         (30, "old"), (30, None), (30, " ")], "category_id bigint, keyword string")
+    categories = spark.createDataFrame([(5, None), (10, False), (20, False), (30, False)], "category_id bigint, is_delete boolean")
+    found = catalog.match_categories(products, keywords, categories)
+    assert sorted(map(tuple, found.filter("product_id IS NOT NULL").collect()), key=str) == [
+        (1, 5, 2), (1, 5, 2), (1, 5, 2), (2, None, None), (2, None, None), (3, 5, 1)]
+    assert [tuple(r) for r in found.filter("product_id IS NULL").collect()] == [(None, None, None)]
+    assert catalog.match_categories(products, keywords.limit(0), categories).filter("matched_keywords IS NOT NULL").isEmpty()
+
+
+def test_matches_are_counted_without_shuffling_phrases_of_products(spark, capsys):
+    t = Tables(spark, data_dir("sf0.001"))
+    catalog.match_categories(t["products"], t["category_keywords"], t["categories"]).explain()
+    shuffles = [line for line in capsys.readouterr().out.splitlines() if "hashpartitioning(product_id" in line]
+    assert shuffles and not [line for line in shuffles if "phrase" in line]
