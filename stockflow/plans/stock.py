@@ -74,8 +74,9 @@ def ingest_movements(spark: SparkSession, source_dir: str, out_dir: str | None =
                     .select(*STOCK_MOVEMENTS.column_names)
                     .repartitionByRange("movement_id").dropDuplicates(["movement_id"])
                     .withColumn("month", F.trunc(F.to_date("movement_date"), "month")))
-        store_many([(ledger.rejected_movements(checked).dropDuplicates(), f"{out}/quarantine"),
-                    (accepted, f"{out}/ledger", ["month"])])
+        # The first write fills the cache. Side by side, both would validate the same rows.
+        store_many([(accepted, f"{out}/ledger", ["month"])])
+        store_many([(ledger.rejected_movements(checked).dropDuplicates(), f"{out}/quarantine")])
     finally:
         checked.unpersist()
     return (spark.read.schema(STOCK_MOVEMENTS.schema).parquet(f"{out}/ledger")

@@ -63,6 +63,21 @@ def test_ingest_quarantines_every_invalid_row_once(spark, scratch):
         "not_null", "check", "enum", "too_long", "foreign_key"}
 
 
+def test_ingest_validates_movements_before_the_second_write(spark, scratch, monkeypatch):
+    """Both writes use the validated rows, so all of them must be cached when the second one starts."""
+    cached, store_many = [], stock.store_many
+
+    def seen(outputs):
+        if any(path.endswith("/quarantine") for _, path, *_ in outputs):
+            cached.extend(info.numCachedPartitions() == info.numPartitions() for info in spark.sparkContext._jsc.sc().getRDDStorageInfo())
+        return store_many(outputs)
+
+    spark.catalog.clearCache()
+    monkeypatch.setattr(stock, "store_many", seen)
+    stock.ingest_movements(spark, data_dir("odd"), out_dir=scratch)
+    assert cached and all(cached)
+
+
 def test_apply_defaults_fills_only_omitted_columns(spark):
     from stockflow.operators.mutations import apply_defaults
     from stockflow.schemas import USERS
